@@ -21,11 +21,13 @@ ROUTE_COLUMNS = ["key", "seq", "symbol", "price", "buySell", "quantity", "topic"
 AS_OF_CHECK_TIME = datetime(2026, 3, 4, 12, 0, 0, tzinfo=timezone.utc)
 
 
-def _trades(spark: SparkSession, folder: str) -> DataFrame:
+def read_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """The trade log stored in ``folder``."""
     return logs.read_trade_log(spark, logs.table_path(folder, "trade_log"))
 
 
-def _positions(spark: SparkSession, folder: str) -> DataFrame:
+def read_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The position log stored in ``folder``."""
     return logs.read_position_log(spark, logs.table_path(folder, "position_log"))
 
 
@@ -42,7 +44,7 @@ def write_by_topic(df: DataFrame, out: str, topic: str = "topic") -> None:
 
 def route_trades(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every valid trade with topic trades.stream.buy (side exactly 'B') or trades.stream.sell."""
-    routed, bad = route_trade_log(_trades(spark, folder))
+    routed, bad = route_trade_log(read_trades(spark, folder))
     if out:
         write_by_topic(routed, f"{out}/routed")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -51,12 +53,12 @@ def route_trades(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 def positions_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Current position per key, in log order, deleted keys removed."""
-    return tables.current_positions(_positions(spark, folder))
+    return tables.current_positions(read_positions(spark, folder))
 
 
 def compact_position_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Last valid record per key, deletes kept: the seed of live enrichment."""
-    compacted = tables.current_positions(_positions(spark, folder), keep_deleted=True)
+    compacted = tables.current_positions(read_positions(spark, folder), keep_deleted=True)
     if out:
         compacted.write.mode("overwrite").parquet(out)
     return compacted
@@ -64,37 +66,37 @@ def compact_position_log(spark: SparkSession, folder: str, out: str | None = Non
 
 def positions_as_of(spark: SparkSession, folder: str, at: datetime = AS_OF_CHECK_TIME) -> DataFrame:
     """The position table as it stood at ``at`` (default 2026-03-04 12:00 UTC)."""
-    return tables.positions_as_of(_positions(spark, folder), at)
+    return tables.positions_as_of(read_positions(spark, folder), at)
 
 
 def opportunities(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid keyed trade enriched with the current position under its key."""
-    return joins.opportunities_snapshot(_trades(spark, folder), _positions(spark, folder))
+    return joins.opportunities_snapshot(read_trades(spark, folder), read_positions(spark, folder))
 
 
 def opportunities_on_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid trade enriched with the current position keyed by the trade's symbol."""
-    return joins.opportunities_snapshot(_trades(spark, folder), _positions(spark, folder), on="symbol")
+    return joins.opportunities_snapshot(read_trades(spark, folder), read_positions(spark, folder), on="symbol")
 
 
 def opportunities_asof(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid keyed trade enriched with its key's position as of the trade's time."""
-    return joins.enrich_asof(_trades(spark, folder), _positions(spark, folder))
+    return joins.enrich_asof(read_trades(spark, folder), read_positions(spark, folder))
 
 
 def price_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """One price tick per valid trade record, keeping its record key."""
-    return prices.price_ticks(_trades(spark, folder))
+    return prices.price_ticks(read_trades(spark, folder))
 
 
 def prices_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest traded price per record key, in log order."""
-    return prices.prices_latest(_trades(spark, folder))
+    return prices.prices_latest(read_trades(spark, folder))
 
 
 def price_changelog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every update of the latest-price table, replayed from the trade log."""
-    changelog = prices.price_changelog(_trades(spark, folder))
+    changelog = prices.price_changelog(read_trades(spark, folder))
     if out:
         changelog.write.mode("overwrite").parquet(out)
     return changelog
@@ -102,13 +104,13 @@ def price_changelog(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def check_required_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Trade records that miss a required field: key, seq, errors."""
-    return records.required_field_errors(_trades(spark, folder), schemas.TRADE_FIELDS)
+    return records.required_field_errors(read_trades(spark, folder), schemas.TRADE_FIELDS)
 
 
 def check_required_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Position records, deletes exempt, that miss a required field: key, seq, errors."""
     return records.required_field_errors(
-        _positions(spark, folder), schemas.POSITION_FIELDS, exempt=F.col("tombstone")
+        read_positions(spark, folder), schemas.POSITION_FIELDS, exempt=F.col("tombstone")
     )
 
 
@@ -136,10 +138,10 @@ def app_outputs(routed: DataFrame, opportunities_df: DataFrame, changelog: DataF
 
 def replay_outputs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Backfill buy, sell, opportunities and the full price changelog with no lag."""
-    trades = _trades(spark, folder)
+    trades = read_trades(spark, folder)
     routed, bad = route_trade_log(trades)
     combined = app_outputs(
-        routed, joins.enrich_asof(trades, _positions(spark, folder)), prices.price_changelog(trades)
+        routed, joins.enrich_asof(trades, read_positions(spark, folder)), prices.price_changelog(trades)
     )
     if out:
         write_by_topic(combined, f"{out}/outputs")
