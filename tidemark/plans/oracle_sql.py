@@ -117,3 +117,20 @@ SELECT 'prices', key, seq, symbol, price, NULL, NULL, NULL, NULL FROM ({PRICE_CH
 LANDED_WIRE_LOG = """
 SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM wire_log
 """
+
+APP_FINAL_OUTPUTS = f"""
+SELECT topic, key, seq, symbol, price, buySell, quantity,
+       CAST(NULL AS DOUBLE) AS positionPrice, CAST(NULL AS INTEGER) AS positionQuantity
+FROM ({ROUTED_TRADES})
+UNION ALL
+SELECT 'trades.stream.opportunities', key, seq, symbol, tradePrice, buySell, NULL, positionPrice, positionQuantity
+FROM ({OPPORTUNITIES_ASOF})
+UNION ALL
+SELECT 'prices', key, seq, symbol, price, NULL, NULL, NULL, NULL FROM ({LATEST_PRICES})
+"""
+
+READ_TRADES = "SELECT DISTINCT seq, key, ts, symbol, price, buySell, quantity FROM trade_log"
+
+READ_POSITIONS = """
+SELECT DISTINCT seq, key, ts, tombstone, symbol, lastTradePrice, position, lastTradeTime FROM position_log
+"""
