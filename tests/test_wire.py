@@ -63,7 +63,7 @@ def test_encoding_matches_published_vectors(spark):
 def test_double_bits_round_trip(spark, value):
     bits = struct.unpack(">q", struct.pack(">d", value))[0]
     row = spark.createDataFrame([(value, bits)], "d double, bits bigint").select(
-        avro.double_bits_hex(F.col("d")).alias("h"), avro.double_from_bits(F.col("bits")).alias("back")
+        avro.double_bits_hex(F.col("d")).alias("h"), F.expr(avro.double_from_bits_sql("bits")).alias("back")
     ).collect()[0]
     expected = "7FF8000000000000" if math.isnan(value) else struct.pack(">d", value).hex().upper()
     assert row.h == expected

@@ -6,18 +6,21 @@ varints, ``float`` and ``double`` are IEEE 754 bits in little-endian order,
 ``string`` and ``bytes`` are a varint length followed by the bytes,
 ``boolean`` is one byte and ``null`` is nothing.
 
-Everything here runs inside the JVM and whole-stage code generation; no row
-goes through Python.  Bytes are handled as upper-case hex text (``hex`` and
-``unhex``) because Spark SQL has no byte-level functions on binary values.
-Doubles are converted exactly through Java's hexadecimal floating-point
-text (``format_string('%a')`` one way, a cast of ``0x1.<hex>p<exp>`` the
-other way), so NaN, infinities, subnormals and -0.0 keep their bits.
-
-Decoding walks the fields of the writer schema in order.  Step ``i`` reads
-the i-th field of whichever writer schema a row names, at the byte position
-the previous step left, and advances the position; a position of null means
-the body is broken.  Each step is a separate projection, so Spark evaluates
-every position once instead of re-deriving it inside later expressions.
+Everything here runs inside the JVM; no row goes through Python.  Encoding
+builds upper-case hex text (``hex``, ``lpad``) and ends with ``unhex``,
+because Spark SQL has no byte-level functions on binary values.  A double is
+encoded exactly from Java's hexadecimal floating-point text
+(``format_string('%a')``) and decoded exactly as
+(2^52 + fraction) * 2^(exponent - 1075), so NaN, infinities, subnormals and
+-0.0 keep their bits.
+
+Decoding turns a message into an array of byte values once and walks the
+fields of the writer schema in order.  Step ``i`` reads the i-th field of
+whichever writer schema a row names, at the byte position the previous step
+left, and advances the position; a null position means the body is broken.
+Each step is a few projections written as SQL text, so every position is
+evaluated once instead of being re-derived inside later expressions, and a
+plan for many writer schemas is built with a handful of calls.
 """
 
 from __future__ import annotations
@@ -62,8 +65,6 @@ PROMOTIONS = {
 # Step type codes, one per Avro primitive; 0 means the writer has no such field.
 _CODES = {"null": 1, "boolean": 2, "int": 3, "long": 4, "float": 5, "double": 6, "string": 7, "bytes": 8}
 
-_MIN_LONG = -(1 << 63)
-
 
 # ---------------------------------------------------------------- encoding
 
@@ -188,129 +189,118 @@ def byte_values(value: Column) -> Column:
     ).otherwise(F.array().cast("array<int>"))
 
 
-def _varint_length(look: Column) -> Column:
-    """Byte length of the varint starting a byte array; null when it does not end in it."""
-    end = F.array_position(F.transform(look, lambda x: x < 128), True)
-    return F.when(end > 0, end.cast("int"))
+# SQL text of the decoding steps.  Each step is a few projections written as
+# SQL, so building a plan for many writer schemas takes a handful of calls.
+
+_FRAC52 = (1 << 52) - 1
+_FRAC23 = (1 << 23) - 1
 
 
-def _varint_raw(look: str, length: str) -> Column:
-    """Unsigned value of the varint of ``length`` bytes starting array column ``look``.
+def double_from_bits_sql(bits: str) -> str:
+    """SQL: the double whose IEEE 754 bits are the long ``bits``, exactly (NaN, -0.0 and all).
 
-    Each byte gives 7 bits, least significant group first; bits past 64 are
-    dropped, as a 64-bit reader does.
+    (2^52 + fraction) * 2^(exponent - 1075) is exact: Java's pow is exact for
+    representable powers of two, and the product is representable.
     """
-    return F.expr(
-        f"aggregate(transform(slice({look}, 1, {length}), (x, i) -> shiftleft(cast(x & 127 AS BIGINT), i * 7)),"
-        f" CAST(0 AS BIGINT), (acc, g) -> acc | g)"
+    exp = f"(shiftrightunsigned({bits}, 52) & 2047)"
+    frac = f"({bits} & {_FRAC52})"
+    mag = (
+        f"(CASE WHEN {exp} = 2047 THEN (CASE WHEN {frac} = 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST('NaN' AS DOUBLE) END)"
+        f" WHEN {exp} = 0 THEN CAST({frac} AS DOUBLE) * pow(2.0D, -1074.0D)"
+        f" ELSE CAST({frac} + {1 << 52} AS DOUBLE) * pow(2.0D, CAST({exp} - 1075 AS DOUBLE)) END)"
     )
+    return f"(CASE WHEN shiftrightunsigned({bits}, 63) = 1 AND NOT isnan({mag}) THEN -{mag} ELSE {mag} END)"
+
 
+def float_from_bits_sql(bits: str) -> str:
+    """SQL: the float (as a double) whose IEEE 754 bits are the low 32 bits of ``bits``."""
+    exp = f"(shiftrightunsigned({bits}, 23) & 255)"
+    frac = f"({bits} & {_FRAC23})"
+    mag = (
+        f"(CASE WHEN {exp} = 255 THEN (CASE WHEN {frac} = 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST('NaN' AS DOUBLE) END)"
+        f" WHEN {exp} = 0 THEN CAST({frac} AS DOUBLE) * pow(2.0D, -149.0D)"
+        f" ELSE CAST({frac} + {1 << 23} AS DOUBLE) * pow(2.0D, CAST({exp} - 150 AS DOUBLE)) END)"
+    )
+    return f"(CASE WHEN (shiftrightunsigned({bits}, 31) & 1) = 1 AND NOT isnan({mag}) THEN -{mag} ELSE {mag} END)"
 
-def _unzigzag(raw: Column) -> Column:
-    return F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
 
+def _sql_fixed_le(look: str, n_bytes: int) -> str:
+    parts = [f"shiftleft(CAST(get({look}, {k}) AS BIGINT), {8 * k})" for k in range(n_bytes)]
+    return "(" + " | ".join(parts) + ")"
 
-def _unzigzag32(raw: Column) -> Column:
-    low = raw.bitwiseAND(F.lit(0xFFFFFFFF))
-    return F.shiftright(low, 1).bitwiseXOR(-(low.bitwiseAND(F.lit(1)))).cast("int")
 
+def _unzigzag_sql(raw: str) -> str:
+    return f"(shiftrightunsigned({raw}, 1) ^ -({raw} & 1))"
 
-def _fixed_le(look: Sequence[Column], n_bytes: int) -> Column:
-    """Unsigned little-endian integer of the first ``n_bytes`` bytes, as a long."""
-    word = F.lit(0).cast("bigint")
-    for k in range(n_bytes):
-        word = word.bitwiseOR(F.shiftleft(look[k].cast("bigint"), 8 * k))
-    return word
 
+def _unzigzag32_sql(raw: str) -> str:
+    low = f"({raw} & 4294967295)"
+    return f"CAST((shiftright({low}, 1) ^ -({low} & 1)) AS INT)"
 
-def _scaled(significand: Column, power: Column) -> Column:
-    """significand * 2^power, exact: Java's pow is exact for representable powers of two."""
-    return significand.cast("double") * F.pow(F.lit(2.0), power.cast("double"))
 
+def _step(df: DataFrame, i: int) -> DataFrame:
+    """Read field ``i`` of each row's writer schema at ``_p{i}`` and advance it.
 
-def double_from_bits(bits: Column) -> Column:
-    """The double whose IEEE 754 bits are the long ``bits``, exactly (NaN, -0.0 and all)."""
-    negative = F.shiftrightunsigned(bits, 63) == 1
-    biased = F.shiftrightunsigned(bits, 52).bitwiseAND(F.lit(0x7FF))
-    frac = bits.bitwiseAND(F.lit((1 << 52) - 1))
-    magnitude = (
-        F.when(biased == 0x7FF, F.when(frac == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-        .when(biased == 0, _scaled(frac, F.lit(-1074)))
-        .otherwise(_scaled(frac + F.lit(1 << 52), biased - 1075))
+    Step codes: 0 no field, 1 null, 2 boolean, 3 int, 4 long, 5 float,
+    6 double, 7 string, 8 bytes.
+    """
+    pos = f"_p{i}"
+    df = df.selectExpr(
+        "*",
+        f"coalesce(get(_types, {i}), 0) AS _t",
+        f"slice(_body, CAST({pos} + 1 AS INT), 10) AS _look",
     )
-    return F.when(negative & ~F.isnan(magnitude), -magnitude).otherwise(magnitude)
-
-
-def float_from_bits(bits: Column) -> Column:
-    """The float (as a double) whose IEEE 754 bits are the low 32 bits of ``bits``."""
-    negative = F.shiftrightunsigned(bits, 31).bitwiseAND(F.lit(1)) == 1
-    biased = F.shiftrightunsigned(bits, 23).bitwiseAND(F.lit(0xFF))
-    frac = bits.bitwiseAND(F.lit((1 << 23) - 1))
-    magnitude = (
-        F.when(biased == 0xFF, F.when(frac == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-        .when(biased == 0, _scaled(frac, F.lit(-149)))
-        .otherwise(_scaled(frac + F.lit(1 << 23), biased - 150))
+    df = df.selectExpr(
+        "*",
+        "CASE WHEN array_position(transform(_look, x -> x < 128), true) > 0"
+        " THEN CAST(array_position(transform(_look, x -> x < 128), true) AS INT) END AS _vlen",
     )
-    return F.when(negative & ~F.isnan(magnitude), -magnitude).otherwise(magnitude)
-
-
-def _step(df: DataFrame, i: int, body: Column, n: Column, pos_col: str) -> DataFrame:
-    """Read field ``i`` of each row's writer schema at ``pos_col`` and advance it."""
-    keep = [F.col(c) for c in df.columns]
-    pos = F.col(pos_col)
-    # Up to ten bytes at the position: enough for any varint or fixed-size value.
-    look_at = F.slice(body, (pos + 1).cast("int"), 10)
-    df = df.select(
-        *keep,
-        F.coalesce(F.get(F.col("_types"), i), F.lit(0)).alias("_t"),
-        look_at.alias("_look"),
-        _varint_length(look_at).alias("_vlen"),
+    df = df.selectExpr(
+        "*",
+        "CASE WHEN _vlen IS NOT NULL THEN aggregate(transform(slice(_look, 1, _vlen),"
+        " (x, k) -> shiftleft(CAST(x & 127 AS BIGINT), k * 7)), CAST(0 AS BIGINT), (acc, g) -> acc | g) END AS _raw",
+        f"CASE WHEN _t = 6 AND get(_look, 7) IS NOT NULL THEN {_sql_fixed_le('_look', 8)}"
+        f" WHEN _t = 5 AND get(_look, 3) IS NOT NULL THEN {_sql_fixed_le('_look', 4)} END AS _bits",
     )
-    t, vlen = F.col("_t"), F.col("_vlen")
-    look = [F.get(F.col("_look"), k) for k in range(10)]
-    df = df.select(
-        *keep, t, F.col("_look"), vlen,
-        F.when(vlen.isNotNull(), _varint_raw("_look", "_vlen")).alias("_raw"),
-        F.when((t == 6) & look[7].isNotNull(), _fixed_le(look, 8))
-        .when((t == 5) & look[3].isNotNull(), _fixed_le(look, 4)).alias("_bits"),
+    df = df.selectExpr(
+        "*",
+        f"{_unzigzag_sql('_raw')} AS _len",
+        f"CASE WHEN _t = 6 THEN {double_from_bits_sql('_bits')} WHEN _t = 5 THEN {float_from_bits_sql('_bits')} END AS _dbl",
     )
-    raw, bits = F.col("_raw"), F.col("_bits")
-    str_len = _unzigzag(raw)
-    str_ok = vlen.isNotNull() & (str_len >= 0) & (pos + vlen + str_len <= n)
-    str_bytes = F.substring(F.col("_value"), (pos + vlen + 1).cast("int"), str_len.cast("int"))
+    str_ok = f"(_vlen IS NOT NULL AND _len >= 0 AND {pos} + _vlen + _len <= _n)"
+    str_bytes = f"substring(_value, CAST({pos} + _vlen + 1 AS INT), CAST(_len AS INT))"
     new_pos = (
-        F.when((t == 0) | (t == 1), pos)
-        .when(t == 2, F.when(look[0].isNotNull(), pos + 1))
-        .when(t == 3, F.when(vlen <= 5, pos + vlen))
-        .when(t == 4, pos + vlen)
-        .when(t == 5, F.when(bits.isNotNull(), pos + 4))
-        .when(t == 6, F.when(bits.isNotNull(), pos + 8))
-        .when((t == 7) | (t == 8), F.when(str_ok, pos + vlen + str_len))
+        f"CASE WHEN _t IN (0, 1) THEN {pos}"
+        f" WHEN _t = 2 THEN CASE WHEN get(_look, 0) IS NOT NULL THEN {pos} + 1 END"
+        f" WHEN _t = 3 THEN CASE WHEN _vlen <= 5 THEN {pos} + _vlen END"
+        f" WHEN _t = 4 THEN {pos} + _vlen"
+        f" WHEN _t = 5 THEN CASE WHEN _bits IS NOT NULL THEN {pos} + 4 END"
+        f" WHEN _t = 6 THEN CASE WHEN _bits IS NOT NULL THEN {pos} + 8 END"
+        f" WHEN _t IN (7, 8) THEN CASE WHEN {str_ok} THEN {pos} + _vlen + _len END END"
     )
-    value = F.struct(
-        F.when(t == 3, _unzigzag32(raw).cast("bigint")).when(t == 4, _unzigzag(raw)).when(
-            t == 2, F.when(look[0] == 1, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-        ).alias("l"),
-        F.when(t == 6, double_from_bits(bits)).when(t == 5, float_from_bits(bits)).alias("d"),
-        F.when((t == 7) & str_ok, str_bytes.cast("string")).alias("s"),
-        F.when((t == 8) & str_ok, str_bytes).alias("b"),
+    value = (
+        "named_struct("
+        f"'l', CASE WHEN _t = 3 THEN CAST({_unzigzag32_sql('_raw')} AS BIGINT) WHEN _t = 4 THEN {_unzigzag_sql('_raw')}"
+        " WHEN _t = 2 THEN CAST(CASE WHEN get(_look, 0) = 1 THEN 1 ELSE 0 END AS BIGINT) END, "
+        "'d', _dbl, "
+        f"'s', CASE WHEN _t = 7 AND {str_ok} THEN CAST({str_bytes} AS STRING) END, "
+        f"'b', CASE WHEN _t = 8 AND {str_ok} THEN {str_bytes} END)"
     )
-    return df.select(*keep, value.alias(f"_v{i}"), new_pos.cast("bigint").alias(f"_p{i + 1}"))
+    keep = [c for c in df.columns if c not in ("_t", "_look", "_vlen", "_raw", "_bits", "_len", "_dbl")]
+    return df.selectExpr(*[f"`{c}`" for c in keep], f"{value} AS _v{i}", f"CAST({new_pos} AS BIGINT) AS _p{i + 1}")
+
+
+_SQL_TYPES = {"boolean": "BOOLEAN", "int": "INT", "long": "BIGINT", "float": "FLOAT",
+              "double": "DOUBLE", "bytes": "BINARY", "string": "STRING", "null": "STRING"}
 
 
-def _value_of(i: int, writer_type: str, target_type: str) -> Column:
-    """Step ``i``'s value as the reader's type, after an allowed promotion."""
-    v = F.col(f"_v{i}")
+def _value_sql(i: int, writer_type: str, target_type: str) -> str:
+    """SQL: step ``i``'s value as the reader's type, after an allowed promotion."""
     source = {
-        "boolean": v["l"] == 1,
-        "int": v["l"].cast("int"),
-        "long": v["l"],
-        "float": v["d"],
-        "double": v["d"],
-        "string": v["s"],
-        "bytes": v["b"],
+        "boolean": f"(_v{i}.l = 1)", "int": f"CAST(_v{i}.l AS INT)", "long": f"_v{i}.l",
+        "float": f"_v{i}.d", "double": f"_v{i}.d", "string": f"_v{i}.s", "bytes": f"_v{i}.b",
     }[writer_type]
-    return source.cast(AVRO_TO_SPARK[target_type])
+    return f"CAST({source} AS {_SQL_TYPES[target_type]})"
 
 
 def resolvable(writer: Sequence[tuple[str, str]], target: Sequence[tuple[str, str]]) -> bool:
@@ -351,34 +341,36 @@ def decode_bodies(
         writer.alias("_wid"),
         body_start.cast("bigint").alias("_p0"),
     )
-    body, n, wid = F.col("_body"), F.col("_n"), F.col("_wid")
-    # Each writer's field types as step codes, looked up once per row.
-    types = F.lit(None).cast("array<int>")
-    for w, fields in layouts.items():
-        types = F.when(wid == F.lit(w), F.array(*[F.lit(_CODES[t]) for _, t in fields])).otherwise(types)
-    base = base.withColumn("_types", types)
-    known = F.lit(False)
-    for w in layouts:
-        known = known | (wid == F.lit(w))
+    if layouts:
+        types = " ".join(
+            f"WHEN _wid = {w} THEN array({', '.join(str(_CODES[t]) for _, t in fields) or 'CAST(NULL AS INT)'})"
+            for w, fields in layouts.items()
+        )
+        known = f"_wid IN ({', '.join(str(w) for w in layouts)})"
+        base = base.selectExpr("*", f"CASE {types} END AS _types")
+    else:
+        known = "false"
+        base = base.selectExpr("*", "CAST(NULL AS ARRAY<INT>) AS _types")
     steps = max((len(f) for f in layouts.values()), default=0)
     out = base
     for i in range(steps):
-        out = _step(out, i, body, n, f"_p{i}")
-    decoded = known & F.coalesce(F.col(f"_p{steps}") == n, F.lit(False))
+        out = _step(out, i)
+    decoded = f"({known} AND coalesce(_p{steps} = _n, false))"
     outputs = []
     for name, t in target:
-        value_col = F.lit(None).cast(AVRO_TO_SPARK[t])
+        branches = []
         for w, fields in layouts.items():
-            if not readable.get(w, False):
-                continue
-            index = [f for f, _ in fields].index(name)
-            value_col = F.when(wid == F.lit(w), _value_of(index, fields[index][1], t)).otherwise(value_col)
-        outputs.append(F.when(decoded, value_col).alias(name))
+            if readable.get(w, False):
+                index = [f for f, _ in fields].index(name)
+                branches.append(f"WHEN _wid = {w} THEN {_value_sql(index, fields[index][1], t)}")
+        value_sql = f"CASE {' '.join(branches)} END" if branches else f"CAST(NULL AS {_SQL_TYPES[t]})"
+        outputs.append(f"CASE WHEN {decoded} THEN {value_sql} END AS `{name}`")
     # Every output depends on positions built step by step; a filter pushed
     # below this projection would inline all steps into itself, growing
     # exponentially.  The partition-id test is always true; being
     # non-deterministic, it keeps filters above this projection.
-    barrier = F.when(F.spark_partition_id() >= 0, decoded).alias("_decoded")
-    out = out.select(*[F.col(c) for c in out.columns if c not in set(target_names)], barrier, *outputs)
-    helpers = ["_value", "_body", "_n", "_p0", "_types"] + [f"_v{i}" for i in range(steps)] + [f"_p{i + 1}" for i in range(steps)]
-    return out.drop(*helpers)
+    barrier = f"CASE WHEN spark_partition_id() >= 0 THEN {decoded} END AS _decoded"
+    helpers = {"_value", "_body", "_n", "_p0", "_types", *[f"_v{i}" for i in range(steps)],
+               *[f"_p{i + 1}" for i in range(steps)], *target_names}
+    keep = [f"`{c}`" for c in out.columns if c not in helpers]
+    return out.selectExpr(*keep, barrier, *outputs)
