@@ -10,7 +10,6 @@ back as a batch DataFrame.  The same ``start_*`` functions of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import records
@@ -110,11 +109,12 @@ def opportunities_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decode_stream(spark: SparkSession, folder: str, topic: str, mode: str) -> DataFrame:
-    use_rocksdb_state(spark)
     work = fresh_folder(spark, f"decode-{topic}")
     stream = streams.read_wire_stream(spark, _wire_source(folder))
-    jobs.run_to_end(jobs.start_decoding(stream, catalog(spark, folder), topic, f"{work}/out", f"{work}/checkpoint", mode))
-    return spark.read.parquet(f"{work}/out/typed").drop("batch_id")
+    jobs.run_to_end(jobs.start_decoding(
+        stream, catalog(spark, folder), f"{work}/out", f"{work}/checkpoint", (topic,), mode
+    ))
+    return jobs.read_decoded(spark, f"{work}/out", topic)
 
 
 def decode_trades_stream(spark: SparkSession, folder: str, mode: str = records.QUARANTINE) -> DataFrame:
@@ -137,21 +137,18 @@ def market_fanout_job(spark: SparkSession, folder: str, start: str = streams.EAR
 
 
 def wire_market_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole app from raw bytes: decoded inputs, registry-framed outputs."""
-    from tidemark.operators import wire
+    """The whole app from raw bytes: decoded once into a typed log, outputs registry-framed.
 
+    The decoding query and the app's three queries form a chain through the
+    typed log folder, as topics would between services; here they run one
+    after the other to the end of the input.
+    """
     work = fresh_folder(spark, "wire-app")
     cat = catalog(spark, folder)
     raw = streams.read_wire_stream(spark, _wire_source(folder))
-    messages = raw.dropDuplicates(wire.MESSAGE_ID)
-    trades = wire._typed(
-        wire.classify(messages.filter(F.col("topic") == schemas.TRADES_TOPIC), cat, schemas.TRADE)
-        .filter(F.col("reason").isNull()), schemas.TRADE, False,
-    )
-    positions = wire._typed(
-        wire.classify(messages.filter(F.col("topic") == schemas.POSITIONS_TOPIC), cat, schemas.POSITION, True)
-        .filter(F.col("reason").isNull()), schemas.POSITION, True,
-    )
-    use_rocksdb_state(spark)
-    jobs.run_to_end(*jobs.start_app(trades, positions, work, framed=True))
-    return jobs.read_framed_app_outputs(spark, work, cat)
+    decoded = f"{work}/decoded"
+    jobs.run_to_end(jobs.start_decoding(raw, cat, decoded, f"{work}/_checkpoints/decoded"))
+    trades = jobs.read_decoded_stream(spark, decoded, schemas.TRADES_TOPIC)
+    positions = jobs.read_decoded_stream(spark, decoded, schemas.POSITIONS_TOPIC)
+    jobs.run_to_end(*jobs.start_app(trades, positions, f"{work}/app", framed=True))
+    return jobs.read_framed_app_outputs(spark, f"{work}/app", cat)

@@ -100,7 +100,7 @@ class LivePositionJoin(StatefulProcessor):
             last_index = np.maximum.accumulate(last_index)
         from_batch = last_index >= 0
         at = np.clip(last_index, 0, None)
-        tombs = events["tombstone"].fillna(False).astype(bool).to_numpy()
+        tombs = events["tombstone"].astype("boolean").fillna(False).to_numpy(dtype=bool)
         if last_seq is None:
             exists, tomb = from_batch, np.where(from_batch, tombs[at], True)
         else:

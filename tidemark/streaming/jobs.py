@@ -17,6 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from tidemark import schemas
 from tidemark.functions import avro
@@ -164,27 +174,93 @@ def start_live_enrichment(trades: DataFrame, positions: DataFrame, out: str, che
 
 # ---------------------------------------------------------------- decoding
 
-def start_decoding(wire_stream: DataFrame, catalog: WriterCatalog, topic: str, out: str, checkpoint: str,
+TYPED = "typed"
+QUARANTINED = "quarantine"
+DECODED = StructType([
+    StructField("topic", StringType()),
+    StructField("status", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("seq", LongType()),
+    StructField("ts", TimestampType()),
+    StructField("key", StringType()),
+    StructField("tombstone", BooleanType()),
+    *schemas.TRADE.fields,
+    *[f for f in schemas.POSITION.fields if f.name != "symbol"],
+    StructField("reason", StringType()),
+    StructField("raw_key", BinaryType()),
+    StructField("raw_value", BinaryType()),
+])
+
+
+def decoded_messages(wire_stream: DataFrame, catalog: WriterCatalog,
+                     topics: tuple[str, ...] = (schemas.TRADES_TOPIC, schemas.POSITIONS_TOPIC),
+                     mode: str = records.QUARANTINE) -> DataFrame:
+    """Raw messages of the trade and position topics as one typed log.
+
+    Good messages carry their record's fields with ``status = 'typed'``;
+    bad ones keep their bytes and a reason with ``status = 'quarantine'``.
+    Copies of a message (same topic, partition, offset) count once.
+    """
+    messages = wire_stream.filter(F.col("topic").isin(*topics)).dropDuplicates(wire.MESSAGE_ID)
+    parts = []
+    for topic in topics:
+        target, deletes = (schemas.TRADE, False) if topic == schemas.TRADES_TOPIC else (schemas.POSITION, True)
+        classified = wire.classify(messages.filter(F.col("topic") == topic), catalog, target, deletes)
+        if mode == records.FAIL:
+            classified = wire._fail_on_reason(classified)
+        good = F.col("reason").isNull()
+        parts.append(classified.select(*[
+            (F.when(good, F.lit(TYPED)).otherwise(F.lit(QUARANTINED)) if f.name == "status"
+             else F.col("offset") if f.name == "seq"
+             else F.col("timestamp") if f.name == "ts"
+             else F.col("key").cast("string") if f.name == "key"
+             else F.when(~good, F.col("key")) if f.name == "raw_key"
+             else F.when(~good, F.col("value")) if f.name == "raw_value"
+             else F.when(good, F.col(f.name)) if f.name in target.fieldNames()
+             else F.col(f.name) if f.name in ("topic", "partition", "reason", "tombstone")
+             else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in DECODED.fields
+        ]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def start_decoding(wire_stream: DataFrame, catalog: WriterCatalog, out: str, checkpoint: str,
+                   topics: tuple[str, ...] = (schemas.TRADES_TOPIC, schemas.POSITIONS_TOPIC),
                    mode: str = records.QUARANTINE, available_now: bool = True) -> StreamingQuery:
-    """Typed rows of one topic to ``out/typed``, bad messages with a reason to ``out/quarantine``."""
-    target, deletes = (schemas.TRADE, False) if topic == schemas.TRADES_TOPIC else (schemas.POSITION, True)
-    messages = wire_stream.filter(F.col("topic") == topic).dropDuplicates(wire.MESSAGE_ID)
-    classified = wire.classify(messages, catalog, target, deletes)
-    if mode == records.FAIL:
-        classified = wire._fail_on_reason(classified)
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            wire._typed(df.filter(F.col("reason").isNull()), target, deletes).write.mode("overwrite").parquet(
-                f"{out}/typed/batch_id={batch_id}")
-            df.filter(F.col("reason").isNotNull()).select(*wire.QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
-                f"{out}/quarantine/batch_id={batch_id}")
-        finally:
-            df.unpersist()
-
-    writer = classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    """Decode raw messages into a typed log at ``out``, partitioned by topic and status.
+
+    The file sink makes the output exactly-once; later queries can stream
+    from it (``read_decoded_stream``) without decoding again.
+    """
+    use_rocksdb_state(wire_stream.sparkSession)
+    decoded = decoded_messages(wire_stream, catalog, topics, mode)
+    writer = decoded.writeStream.format("parquet").partitionBy("topic", "status").option(
+        "checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, available_now).start(out)
+
+
+def _typed_columns(topic: str) -> list[str]:
+    if topic == schemas.TRADES_TOPIC:
+        return ["key", "seq", "ts", "partition", *schemas.TRADE_FIELDS]
+    return ["key", "seq", "ts", "partition", "tombstone", *schemas.POSITION_FIELDS]
+
+
+def read_decoded(spark: SparkSession, out: str, topic: str, status: str = TYPED) -> DataFrame:
+    """Rows of one topic from a decoded log, as a batch frame."""
+    df = spark.read.schema(DECODED).parquet(out).filter((F.col("topic") == topic) & (F.col("status") == status))
+    if status == QUARANTINED:
+        return df.select("topic", "partition", F.col("seq").alias("offset"), F.col("ts").alias("timestamp"),
+                         F.col("raw_key").alias("key"), F.col("raw_value").alias("value"), "reason")
+    return df.select(*_typed_columns(topic))
+
+
+def read_decoded_stream(spark: SparkSession, out: str, topic: str) -> DataFrame:
+    """Typed rows of one topic from a decoded log, as a stream."""
+    stream = spark.readStream.schema(DECODED).parquet(out)
+    return stream.filter((F.col("topic") == topic) & (F.col("status") == TYPED)).select(*_typed_columns(topic))
 
 
 # ---------------------------------------------------------------- the whole app
@@ -231,17 +307,16 @@ def read_framed_app_outputs(spark: SparkSession, out: str, catalog: WriterCatalo
     """The framed outputs of ``start_app`` decoded back to typed rows, tagged by topic."""
     def decode(df: DataFrame, target) -> DataFrame:
         msgs = df.select(
-            F.lit("out").alias("topic"), F.lit(0).alias("partition"), F.col("seq").alias("offset"),
+            (F.col("topic") if "topic" in df.columns else F.lit(None).cast("string")).alias("topic"),
+            F.lit(0).alias("partition"), F.col("seq").alias("offset"),
             F.lit(None).cast("timestamp").alias("timestamp"), "key", "value",
         )
         good = wire.classify(msgs, catalog, target)
         return good.filter(F.col("reason").isNull()).select(
-            F.col("key").cast("string").alias("key"), F.col("offset").alias("seq"), *target.fieldNames()
+            "topic", F.col("key").cast("string").alias("key"), F.col("offset").alias("seq"), *target.fieldNames()
         )
 
-    routed_raw = spark.read.parquet(f"{out}/routed")
-    routed = decode(routed_raw.filter(F.col("topic") != QUARANTINE_TOPIC), schemas.TRADE).join(
-        routed_raw.select("seq", "topic"), "seq")
-    opportunities = decode(spark.read.parquet(f"{out}/opportunities"), schemas.OPPORTUNITY)
-    prices = compacted_prices(decode(spark.read.parquet(f"{out}/prices"), schemas.PRICE))
+    routed = decode(spark.read.parquet(f"{out}/routed").filter(F.col("topic") != QUARANTINE_TOPIC), schemas.TRADE)
+    opportunities = decode(spark.read.parquet(f"{out}/opportunities"), schemas.OPPORTUNITY).drop("topic")
+    prices = compacted_prices(decode(spark.read.parquet(f"{out}/prices"), schemas.PRICE).drop("topic"))
     return batch.app_outputs(routed, opportunities, prices)
