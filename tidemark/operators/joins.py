@@ -56,7 +56,7 @@ def opportunities_snapshot(trades: DataFrame, positions: DataFrame, on: str = "k
     ``on="symbol"`` looks positions up by the trade's own symbol instead of
     its record key; the output still carries the trade's key.
     """
-    valid = records.one_per_seq(records.valid_trades(trades))
+    valid = records.one_per_seq(records.keyed(records.valid_trades(trades), on))
     return enrich(valid, tables.current_positions(positions), on=on)
 
 

@@ -26,4 +26,5 @@ def price_changelog(trades: DataFrame) -> DataFrame:
     An unchanged price is still an update.  The last row of each key is that
     key's row of ``prices_latest``.
     """
-    return records.keyed(price_ticks(trades))
+    keyed = records.keyed(records.valid_trades(trades))
+    return records.one_per_seq(keyed).select(*TICK_COLUMNS)

@@ -50,7 +50,8 @@ def current_positions(positions: DataFrame, keep_deleted: bool = False) -> DataF
     ignored.  With ``keep_deleted`` the result is the compacted log (deletes
     included, with ``tombstone``), the starting state for live enrichment.
     """
-    latest = latest_by_key(records.valid_positions(positions), keep_deleted=keep_deleted)
+    needed = records.valid_positions(positions).select("key", "seq", "tombstone", *POSITION_COLUMNS[2:])
+    latest = latest_by_key(needed, keep_deleted=keep_deleted)
     if keep_deleted:
         return latest.select("key", "seq", "tombstone", *POSITION_COLUMNS[2:])
     return latest.select(*POSITION_COLUMNS)
