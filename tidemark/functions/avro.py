@@ -192,36 +192,27 @@ def byte_values(value: Column) -> Column:
 # SQL text of the decoding steps.  Each step is a few projections written as
 # SQL, so building a plan for many writer schemas takes a handful of calls.
 
-_FRAC52 = (1 << 52) - 1
-_FRAC23 = (1 << 23) - 1
+def _magnitude_sql(bits: str, exp_bits: int, frac_bits: int) -> str:
+    """SQL: absolute value of an IEEE 754 number with the given field widths.
 
-
-def double_from_bits_sql(bits: str) -> str:
-    """SQL: the double whose IEEE 754 bits are the long ``bits``, exactly (NaN, -0.0 and all).
-
-    (2^52 + fraction) * 2^(exponent - 1075) is exact: Java's pow is exact for
-    representable powers of two, and the product is representable.
+    (2^f + fraction) * 2^(exponent - bias - f) is exact: Java's pow is exact
+    for representable powers of two, and the product is representable.
     """
-    exp = f"(shiftrightunsigned({bits}, 52) & 2047)"
-    frac = f"({bits} & {_FRAC52})"
-    mag = (
-        f"(CASE WHEN {exp} = 2047 THEN (CASE WHEN {frac} = 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST('NaN' AS DOUBLE) END)"
-        f" WHEN {exp} = 0 THEN CAST({frac} AS DOUBLE) * pow(2.0D, -1074.0D)"
-        f" ELSE CAST({frac} + {1 << 52} AS DOUBLE) * pow(2.0D, CAST({exp} - 1075 AS DOUBLE)) END)"
+    top = (1 << exp_bits) - 1
+    bias = (1 << (exp_bits - 1)) - 1
+    exp = f"(shiftrightunsigned({bits}, {frac_bits}) & {top})"
+    frac = f"({bits} & {(1 << frac_bits) - 1})"
+    return (
+        f"CASE WHEN {exp} = {top} THEN (CASE WHEN {frac} = 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST('NaN' AS DOUBLE) END)"
+        f" WHEN {exp} = 0 THEN CAST({frac} AS DOUBLE) * pow(2.0D, {float(1 - bias - frac_bits)}D)"
+        f" ELSE CAST({frac} + {1 << frac_bits} AS DOUBLE) * pow(2.0D, CAST({exp} - {bias + frac_bits} AS DOUBLE)) END"
     )
-    return f"(CASE WHEN shiftrightunsigned({bits}, 63) = 1 AND NOT isnan({mag}) THEN -{mag} ELSE {mag} END)"
 
 
-def float_from_bits_sql(bits: str) -> str:
-    """SQL: the float (as a double) whose IEEE 754 bits are the low 32 bits of ``bits``."""
-    exp = f"(shiftrightunsigned({bits}, 23) & 255)"
-    frac = f"({bits} & {_FRAC23})"
-    mag = (
-        f"(CASE WHEN {exp} = 255 THEN (CASE WHEN {frac} = 0 THEN CAST('Infinity' AS DOUBLE) ELSE CAST('NaN' AS DOUBLE) END)"
-        f" WHEN {exp} = 0 THEN CAST({frac} AS DOUBLE) * pow(2.0D, -149.0D)"
-        f" ELSE CAST({frac} + {1 << 23} AS DOUBLE) * pow(2.0D, CAST({exp} - 150 AS DOUBLE)) END)"
-    )
-    return f"(CASE WHEN (shiftrightunsigned({bits}, 31) & 1) = 1 AND NOT isnan({mag}) THEN -{mag} ELSE {mag} END)"
+def double_from_bits_sql(bits: str) -> str:
+    """SQL: the double whose IEEE 754 bits are the long ``bits``, exactly (NaN, -0.0 and all)."""
+    mag = f"({_magnitude_sql(bits, 11, 52)})"
+    return f"(CASE WHEN shiftrightunsigned({bits}, 63) = 1 AND NOT isnan({mag}) THEN -{mag} ELSE {mag} END)"
 
 
 def _sql_fixed_le(look: str, n_bytes: int) -> str:
@@ -250,24 +241,34 @@ def _step(df: DataFrame, i: int) -> DataFrame:
         f"coalesce(get(_types, {i}), 0) AS _t",
         f"slice(_body, CAST({pos} + 1 AS INT), 10) AS _look",
     )
-    df = df.selectExpr(
-        "*",
-        "CASE WHEN array_position(transform(_look, x -> x < 128), true) > 0"
-        " THEN CAST(array_position(transform(_look, x -> x < 128), true) AS INT) END AS _vlen",
+    # A varint ends at its first byte below 128 (null if cut short).
+    groups = " | ".join(
+        f"CASE WHEN _vlen > {k} THEN shiftleft(CAST(get(_look, {k}) & 127 AS BIGINT), {7 * k}) ELSE 0 END"
+        for k in range(10)
+    )
+    ends = " ".join(
+        f"WHEN get(_look, {k}) IS NULL THEN CAST(NULL AS INT) WHEN get(_look, {k}) < 128 THEN {k + 1}"
+        for k in range(10)
     )
+    df = df.selectExpr("*", f"CASE {ends} END AS _vlen")
     df = df.selectExpr(
         "*",
-        "CASE WHEN _vlen IS NOT NULL THEN aggregate(transform(slice(_look, 1, _vlen),"
-        " (x, k) -> shiftleft(CAST(x & 127 AS BIGINT), k * 7)), CAST(0 AS BIGINT), (acc, g) -> acc | g) END AS _raw",
+        f"CASE WHEN _vlen IS NOT NULL THEN ({groups}) END AS _raw",
         f"CASE WHEN _t = 6 AND get(_look, 7) IS NOT NULL THEN {_sql_fixed_le('_look', 8)}"
         f" WHEN _t = 5 AND get(_look, 3) IS NOT NULL THEN {_sql_fixed_le('_look', 4)} END AS _bits",
     )
     df = df.selectExpr(
         "*",
         f"{_unzigzag_sql('_raw')} AS _len",
-        f"CASE WHEN _t = 6 THEN {double_from_bits_sql('_bits')} WHEN _t = 5 THEN {float_from_bits_sql('_bits')} END AS _dbl",
+        f"CASE WHEN _t = 6 THEN {_magnitude_sql('_bits', 11, 52)} WHEN _t = 5 THEN {_magnitude_sql('_bits', 8, 23)} END AS _mag",
+        "CASE WHEN _t = 6 THEN shiftrightunsigned(_bits, 63) = 1 WHEN _t = 5 THEN (shiftrightunsigned(_bits, 31) & 1) = 1 END AS _neg",
+    )
+    df = df.selectExpr(
+        "*",
+        "CASE WHEN _neg AND NOT isnan(_mag) THEN -_mag ELSE _mag END AS _dbl",
+        f"(_vlen IS NOT NULL AND _len >= 0 AND {pos} + _vlen + _len <= _n) AS _str_ok",
     )
-    str_ok = f"(_vlen IS NOT NULL AND _len >= 0 AND {pos} + _vlen + _len <= _n)"
+    str_ok = "_str_ok"
     str_bytes = f"substring(_value, CAST({pos} + _vlen + 1 AS INT), CAST(_len AS INT))"
     new_pos = (
         f"CASE WHEN _t IN (0, 1) THEN {pos}"
@@ -286,7 +287,7 @@ def _step(df: DataFrame, i: int) -> DataFrame:
         f"'s', CASE WHEN _t = 7 AND {str_ok} THEN CAST({str_bytes} AS STRING) END, "
         f"'b', CASE WHEN _t = 8 AND {str_ok} THEN {str_bytes} END)"
     )
-    keep = [c for c in df.columns if c not in ("_t", "_look", "_vlen", "_raw", "_bits", "_len", "_dbl")]
+    keep = [c for c in df.columns if c not in ("_t", "_look", "_vlen", "_raw", "_bits", "_len", "_mag", "_neg", "_dbl", "_str_ok")]
     return df.selectExpr(*[f"`{c}`" for c in keep], f"{value} AS _v{i}", f"CAST({new_pos} AS BIGINT) AS _p{i + 1}")
 
 
