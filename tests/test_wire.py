@@ -175,3 +175,13 @@ def test_landing_is_idempotent(spark, small, tmp_path):
     again = land_messages(spark, wire_log.filter("offset >= 50000"), table)
     distinct = wire_log.select("topic", "partition", "offset").distinct().count()
     assert 0 < first < distinct == again.count()
+
+
+def test_routed_messages_land_in_topic_folders(spark, small, tmp_path):
+    from tidemark.streaming.sinks import write_routed
+
+    messages = wire_jobs.export_routed_topics(spark, small)
+    write_routed(messages, str(tmp_path / "bus"))
+    back = spark.read.parquet(str(tmp_path / "bus"))
+    assert back.groupBy("topic").count().collect() and back.count() == messages.count()
+    assert {r.topic for r in back.select("topic").distinct().collect()} == {schemas.BUY_TOPIC, schemas.SELL_TOPIC}

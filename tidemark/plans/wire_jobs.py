@@ -16,6 +16,7 @@ from tidemark.functions.framing import WriterCatalog
 from tidemark.operators import compatibility, joins, prices, records, wire
 from tidemark.plans import batch
 from tidemark.sources import logs
+from tidemark.streaming.sinks import write_routed, write_topic
 
 
 def _wire(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +98,7 @@ def export_routed_topics(spark: SparkSession, folder: str, out: str | None = Non
         avro.encode_message(avro.registry_header_hex(schemas.TRADE_ID), avro.record_hex(avro.record_fields(schemas.TRADE))).alias("value"),
     )
     if out:
-        # Within each topic folder, rows are written in log order per key.
-        messages.repartition("topic", "key").sortWithinPartitions("seq").write.mode("overwrite").partitionBy("topic").parquet(out)
+        write_routed(messages, out)
     return messages
 
 
@@ -107,7 +107,7 @@ def export_opportunities_topic(spark: SparkSession, folder: str, out: str | None
     opp = joins.enrich_asof(batch.read_trades(spark, folder), batch.read_positions(spark, folder))
     messages = wire.encode_records(opp, schemas.OPPORTUNITY, avro.registry_header_hex(schemas.OPPORTUNITY_ID))
     if out:
-        messages.write.mode("overwrite").parquet(out)
+        write_topic(messages, schemas.OPPORTUNITIES_TOPIC, out)
     return messages
 
 
@@ -116,7 +116,7 @@ def export_prices_topic(spark: SparkSession, folder: str, out: str | None = None
     changelog = prices.price_changelog(batch.read_trades(spark, folder))
     messages = wire.encode_records(changelog, schemas.PRICE, avro.registry_header_hex(schemas.PRICE_ID))
     if out:
-        messages.write.mode("overwrite").parquet(out)
+        write_topic(messages, schemas.PRICES_TOPIC, out)
     return messages
 
 
