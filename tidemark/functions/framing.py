@@ -50,6 +50,15 @@ class WriterCatalog:
                 catalog.layouts[r.schema_id] = layout
         return catalog
 
+    def only(self, schema_ids) -> WriterCatalog:
+        """The catalog restricted to ``schema_ids``: messages naming others count as unknown."""
+        keep = set(schema_ids)
+        return WriterCatalog(
+            {k: v for k, v in self.subjects.items() if k in keep},
+            {k: v for k, v in self.fingerprints.items() if v in keep},
+            {k: v for k, v in self.layouts.items() if k in keep},
+        )
+
     def readable(self, target: list[tuple[str, str]]) -> dict[int, bool]:
         """Writer id -> whether its data reads as ``target``."""
         return {w: avro.resolvable(fields, target) for w, fields in self.layouts.items()}

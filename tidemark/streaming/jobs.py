@@ -201,11 +201,12 @@ def decoded_messages(wire_stream: DataFrame, catalog: WriterCatalog,
     bad ones keep their bytes and a reason with ``status = 'quarantine'``.
     Copies of a message (same topic, partition, offset) count once.
     """
-    messages = wire_stream.filter(F.col("topic").isin(*topics)).dropDuplicates(wire.MESSAGE_ID)
     parts = []
     for topic in topics:
         target, deletes = (schemas.TRADE, False) if topic == schemas.TRADES_TOPIC else (schemas.POSITION, True)
-        classified = wire.classify(messages.filter(F.col("topic") == topic), catalog, target, deletes)
+        # Each topic keeps its own copy-removal state, holding only its messages.
+        messages = wire_stream.filter(F.col("topic") == topic).dropDuplicates(wire.MESSAGE_ID)
+        classified = wire.classify(messages, catalog, target, deletes)
         if mode == records.FAIL:
             classified = wire._fail_on_reason(classified)
         good = F.col("reason").isNull()
@@ -304,19 +305,27 @@ def read_app_outputs(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_framed_app_outputs(spark: SparkSession, out: str, catalog: WriterCatalog) -> DataFrame:
-    """The framed outputs of ``start_app`` decoded back to typed rows, tagged by topic."""
-    def decode(df: DataFrame, target) -> DataFrame:
+    """The framed outputs of ``start_app`` decoded back to typed rows, tagged by topic.
+
+    Each output was written under one known schema id, so only that writer
+    schema is looked up.
+    """
+    def decode(df: DataFrame, target, schema_id: int) -> DataFrame:
         msgs = df.select(
             (F.col("topic") if "topic" in df.columns else F.lit(None).cast("string")).alias("topic"),
             F.lit(0).alias("partition"), F.col("seq").alias("offset"),
             F.lit(None).cast("timestamp").alias("timestamp"), "key", "value",
         )
-        good = wire.classify(msgs, catalog, target)
+        good = wire.classify(msgs, catalog.only([schema_id]), target)
         return good.filter(F.col("reason").isNull()).select(
             "topic", F.col("key").cast("string").alias("key"), F.col("offset").alias("seq"), *target.fieldNames()
         )
 
-    routed = decode(spark.read.parquet(f"{out}/routed").filter(F.col("topic") != QUARANTINE_TOPIC), schemas.TRADE)
-    opportunities = decode(spark.read.parquet(f"{out}/opportunities"), schemas.OPPORTUNITY).drop("topic")
-    prices = compacted_prices(decode(spark.read.parquet(f"{out}/prices"), schemas.PRICE).drop("topic"))
+    routed = decode(spark.read.parquet(f"{out}/routed").filter(F.col("topic") != QUARANTINE_TOPIC),
+                    schemas.TRADE, schemas.TRADE_ID)
+    opportunities = decode(spark.read.parquet(f"{out}/opportunities"), schemas.OPPORTUNITY,
+                           schemas.OPPORTUNITY_ID).drop("topic")
+    prices = compacted_prices(
+        decode(spark.read.parquet(f"{out}/prices"), schemas.PRICE, schemas.PRICE_ID).drop("topic")
+    )
     return batch.app_outputs(routed, opportunities, prices)
