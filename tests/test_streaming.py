@@ -214,3 +214,33 @@ def test_stream_decoding_fail_mode_stops(spark, root, small):
                                 (schemas.TRADES_TOPIC,), records.FAIL)
     with pytest.raises(Exception, match="undecodable message"):
         jobs.run_to_end(query)
+
+
+def test_whole_app_over_growing_logs(spark, root, small):
+    trades_all = batch.read_trades(spark, small).orderBy("seq").collect()
+    positions_all = batch.read_positions(spark, small).orderBy("seq").collect()
+    trade_log, position_log = _logs(spark, root)
+    out = f"{root}/app"
+    for k in range(3):
+        trade_log.add([tuple(r) for r in trades_all[k * len(trades_all) // 3:(k + 1) * len(trades_all) // 3]])
+        position_log.add([tuple(r) for r in positions_all[k * len(positions_all) // 3:(k + 1) * len(positions_all) // 3]])
+        trades = streams.read_trades_stream(spark, trade_log.path, f"{out}/_checkpoints/trades", streams.EARLIEST)
+        positions = streams.read_positions_stream(spark, position_log.path)
+        jobs.run_to_end(*jobs.start_app(trades, positions, out))
+    got = jobs.read_app_outputs(spark, out)
+    cols = ["topic", "key", "seq", "symbol", "price", "buySell", "quantity"]
+    routed = got.filter(got.topic.isin(schemas.BUY_TOPIC, schemas.SELL_TOPIC))
+    want = batch.route_trades(spark, small)
+    assert spark_rows(routed, cols) == spark_rows(want, cols)
+    prices = got.filter(got.topic == schemas.PRICES_TOPIC)
+    want_prices = batch.prices_latest(spark, small)
+    assert spark_rows(prices, want_prices.columns) == spark_rows(want_prices, want_prices.columns)
+    # Every opportunity carries a real position row of its key, and no trade appears twice.
+    opp = got.filter(got.topic == schemas.OPPORTUNITIES_TOPIC)
+    assert opp.count() == opp.select("seq").distinct().count() > 0
+    valid = records.keyed(records.valid_positions(batch.read_positions(spark, small))).filter("NOT tombstone")
+    unmatched = opp.join(
+        valid.selectExpr("key", "lastTradePrice AS positionPrice", "position AS positionQuantity"),
+        ["key", "positionPrice", "positionQuantity"], "left_anti",
+    )
+    assert unmatched.count() == 0
