@@ -1,4 +1,4 @@
-"""Avro codec and framing: published byte vectors, round trips, failure reasons."""
+"""Avro codec and framing: byte vectors from the Apache Avro Java library, round trips, failure reasons."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ def _hex_of(spark, rows, record):
     return [r.h for r in df.select(avro.record_hex(avro.record_fields(record)).alias("h")).collect()]
 
 
-def test_encoding_matches_published_vectors(spark):
+def test_encoding_matches_avro_library_vectors(spark):
     trades = _hex_of(spark, [("AAA", 10.5, "B", 100), ("É", -0.0, "", -2147483648)], schemas.TRADE)
     assert trades == ["0641414100000000000025400242C801", "04C389000000000000008000FFFFFFFF0F"]
     assert _hex_of(spark, [("BBB", 20.0, -50, "09:00")], schemas.POSITION) == ["064242420000000000003440630A30393A3030"]
@@ -98,6 +98,7 @@ def test_writer_versions_resolve_by_name(spark, catalog):
 
 def test_failure_reasons(spark, catalog):
     body = "0641414100000000000025400242C801"
+    # Broken and poison messages, made up for the test.
     rows = [
         ("trades", 1, None),
         ("trades", 2, "01" + body),
