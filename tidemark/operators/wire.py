@@ -65,7 +65,7 @@ def classify(
     )
 
 
-def _typed(classified: DataFrame, target: StructType, with_tombstone: bool) -> DataFrame:
+def typed_rows(classified: DataFrame, target: StructType, with_tombstone: bool) -> DataFrame:
     envelope = [
         F.col("key").cast("string").alias("key"),
         F.col("offset").alias("seq"),
@@ -77,7 +77,7 @@ def _typed(classified: DataFrame, target: StructType, with_tombstone: bool) -> D
     return classified.select(*envelope, *target.fieldNames())
 
 
-def _fail_on_reason(classified: DataFrame) -> DataFrame:
+def fail_on_reason(classified: DataFrame) -> DataFrame:
     message = F.concat(
         F.lit("undecodable message "), F.col("topic"), F.lit("/"), F.col("partition").cast("string"),
         F.lit("@"), F.col("offset").cast("string"), F.lit(": "), F.col("reason"),
@@ -107,8 +107,8 @@ def decode_topic(
     classified = classify(messages, catalog, target, deletes_allowed)
     quarantine = classified.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     if mode == records.FAIL:
-        classified = _fail_on_reason(classified)
-    good = _typed(classified.filter(F.col("reason").isNull()), target, deletes_allowed)
+        classified = fail_on_reason(classified)
+    good = typed_rows(classified.filter(F.col("reason").isNull()), target, deletes_allowed)
     return good, quarantine
 
 

@@ -33,8 +33,7 @@ from tidemark.functions import avro
 from tidemark.functions.framing import WriterCatalog
 from tidemark.operators import joins, records, routing, tables, wire
 from tidemark.plans import batch
-from tidemark.session import fresh_folder, use_rocksdb_state
-from tidemark.sources import logs, streams
+from tidemark.session import use_rocksdb_state
 from tidemark.streaming import enrichment
 from tidemark.streaming.tables import KeyedTable
 
@@ -208,7 +207,7 @@ def decoded_messages(wire_stream: DataFrame, catalog: WriterCatalog,
         messages = wire_stream.filter(F.col("topic") == topic).dropDuplicates(wire.MESSAGE_ID)
         classified = wire.classify(messages, catalog, target, deletes)
         if mode == records.FAIL:
-            classified = wire._fail_on_reason(classified)
+            classified = wire.fail_on_reason(classified)
         good = F.col("reason").isNull()
         parts.append(classified.select(*[
             (F.when(good, F.lit(TYPED)).otherwise(F.lit(QUARANTINED)) if f.name == "status"
