@@ -8,11 +8,9 @@ varints, ``float`` and ``double`` are IEEE 754 bits in little-endian order,
 
 Everything here runs inside the JVM; no row goes through Python.  Encoding
 builds upper-case hex text (``hex``, ``lpad``) and ends with ``unhex``,
-because Spark SQL has no byte-level functions on binary values.  A double is
-encoded exactly from Java's hexadecimal floating-point text
-(``format_string('%a')``) and decoded exactly as
-(2^52 + fraction) * 2^(exponent - 1075), so NaN, infinities, subnormals and
--0.0 keep their bits.
+because Spark SQL has no byte-level functions on binary values.  Doubles are
+converted to and from their IEEE 754 bits with exact arithmetic on powers of
+two, so NaN, infinities, subnormals and -0.0 keep their bits.
 
 Decoding turns a message into an array of byte values once and walks the
 fields of the writer schema in order.  Step ``i`` reads the i-th field of
@@ -111,25 +109,41 @@ def _little_endian(hex_be: Column, n_bytes: int) -> Column:
     return F.concat(*[F.substring(hex_be, 2 * i + 1, 2) for i in reversed(range(n_bytes))])
 
 
-def double_bits_hex(d: Column) -> Column:
-    """IEEE 754 bits of a double as 16 big-endian hex digits, NaN as 7FF8000000000000."""
-    text = F.format_string("%a", d)
-    body = F.regexp_replace(text, "^-", "")
-    pattern = r"^0x([01])\.([0-9a-f]+)p(-?[0-9]+)$"
-    lead = F.regexp_extract(body, pattern, 1)
-    mantissa = F.upper(F.rpad(F.regexp_extract(body, pattern, 2), 13, "0"))
-    exponent = F.regexp_extract(body, pattern, 3).cast("int")
-    biased = F.when(lead == "1", exponent + 1023).otherwise(F.lit(0))
-    sign = F.when(F.startswith(text, F.lit("-")), F.lit(2048)).otherwise(F.lit(0))
-    top = F.lpad(F.hex(sign + biased), 3, "0")
+def double_bits(d: Column) -> Column:
+    """IEEE 754 bits of a double as a long, exactly; NaN as 0x7FF8000000000000.
+
+    The exponent starts from ``log2`` and is corrected against exact powers
+    of two (Java's pow is exact for them); dividing by that power and scaling
+    the fraction to 52 bits are exact too.  Subnormals scale by 2^1022 * 2^52.
+    """
+    a = F.abs(d)
+    guess = F.floor(F.log2(a)).cast("int")
+    exp = (
+        F.when(F.pow(F.lit(2.0), guess) > a, guess - 1)
+        .when(F.pow(F.lit(2.0), guess + 1) <= a, guess + 1)
+        .otherwise(guess)
+    )
+    normal_frac = ((a / F.pow(F.lit(2.0), exp) - F.lit(1.0)) * F.lit(float(1 << 52))).cast("bigint")
+    subnormal_frac = (a * F.lit(2.0 ** 1022) * F.lit(float(1 << 52))).cast("bigint")
+    magnitude = F.when(exp >= -1022, F.shiftleft((exp + 1023).cast("bigint"), 52).bitwiseOR(normal_frac)).otherwise(
+        subnormal_frac
+    )
+    negative = F.when(d == 0, d.cast("string").startswith("-")).otherwise(d < 0)
+    sign = F.when(negative, F.lit(-(1 << 63))).otherwise(F.lit(0).cast("bigint"))
     return (
-        F.when(F.isnan(d), F.lit("7FF8000000000000"))
-        .when(d == F.lit(float("inf")), F.lit("7FF0000000000000"))
-        .when(d == F.lit(float("-inf")), F.lit("FFF0000000000000"))
-        .otherwise(F.concat(top, mantissa))
+        F.when(F.isnan(d), F.lit(0x7FF8000000000000))
+        .when(d == F.lit(float("inf")), F.lit(0x7FF0000000000000))
+        .when(d == F.lit(float("-inf")), F.lit(-(1 << 63) | 0x7FF0000000000000))
+        .when(d == 0, sign)
+        .otherwise(sign.bitwiseOR(magnitude))
     )
 
 
+def double_bits_hex(d: Column) -> Column:
+    """IEEE 754 bits of a double as 16 big-endian hex digits."""
+    return F.lpad(F.hex(double_bits(d)), 16, "0")
+
+
 def double_hex(d: Column) -> Column:
     """A double's Avro encoding: its 8 IEEE 754 bytes, little-endian."""
     return _little_endian(double_bits_hex(d), 8)
