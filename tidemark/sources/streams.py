@@ -41,12 +41,23 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def read_log_stream(
-    spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stored log as a stream of new rows, under ``schema``."""
+    """A stored log as a stream of new rows, under ``schema``.
+
+    The two limits bound a micro-batch (in whole files).  Keyed state
+    operators handle all of a key's rows of one micro-batch in one task, so
+    a bounded micro-batch bounds that task however hot the key.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(stream_path(spark, source))
 
 
@@ -74,6 +85,7 @@ def read_trades_stream(
     checkpoint: str,
     start: str = LATEST,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The trade log as a stream: seq, key, ts and the Trade fields.
 
@@ -83,7 +95,7 @@ def read_trades_stream(
     """
     if start not in (EARLIEST, LATEST):
         raise ValueError(f"start must be {EARLIEST!r} or {LATEST!r}")
-    stream = read_log_stream(spark, source, schemas.TRADE_LOG, max_files_per_trigger)
+    stream = read_log_stream(spark, source, schemas.TRADE_LOG, max_files_per_trigger, max_bytes_per_trigger)
     if start == LATEST:
         end = recorded_start(spark, source, checkpoint)
         if end is not None:
@@ -92,15 +104,23 @@ def read_trades_stream(
 
 
 def read_positions_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The position log as a stream from its first row, deletes carried as ``tombstone``."""
-    return read_log_stream(spark, source, schemas.POSITION_LOG, max_files_per_trigger)
+    return read_log_stream(spark, source, schemas.POSITION_LOG, max_files_per_trigger, max_bytes_per_trigger)
 
 
-def read_wire_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_wire_stream(
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
     """Raw key/value messages as a stream, with topic, partition, offset and timestamp."""
-    return read_log_stream(spark, source, schemas.WIRE_LOG, max_files_per_trigger)
+    return read_log_stream(spark, source, schemas.WIRE_LOG, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def kafka_options(servers: str, topics: str, start: str = LATEST, **extra: str) -> dict[str, str]:
