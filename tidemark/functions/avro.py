@@ -243,65 +243,86 @@ def _unzigzag32_sql(raw: str) -> str:
     return f"CAST((shiftright({low}, 1) ^ -({low} & 1)) AS INT)"
 
 
-def _step(df: DataFrame, i: int) -> DataFrame:
+def _step(df: DataFrame, i: int, codes: set[int]) -> DataFrame:
     """Read field ``i`` of each row's writer schema at ``_p{i}`` and advance it.
 
     Step codes: 0 no field, 1 null, 2 boolean, 3 int, 4 long, 5 float,
-    6 double, 7 string, 8 bytes.
+    6 double, 7 string, 8 bytes.  Only the codes some writer schema has at
+    position ``i`` (``codes``) get decoding expressions, which keeps the
+    generated code small.
     """
     pos = f"_p{i}"
+    varint = codes & {3, 4, 7, 8}
+    fixed = codes & {5, 6}
+    texts = codes & {7, 8}
+    width = 10 if varint - {3} else 5 if varint else 8 if 6 in codes else 4 if 5 in codes else 1
+    temps = ["_t", "_look"]
     df = df.selectExpr(
         "*",
         f"coalesce(get(_types, {i}), 0) AS _t",
-        f"slice(_body, CAST({pos} + 1 AS INT), 10) AS _look",
+        f"slice(_body, CAST({pos} + 1 AS INT), {width}) AS _look",
     )
-    # A varint ends at its first byte below 128 (null if cut short).
-    groups = " | ".join(
-        f"CASE WHEN _vlen > {k} THEN shiftleft(CAST(get(_look, {k}) & 127 AS BIGINT), {7 * k}) ELSE 0 END"
-        for k in range(10)
-    )
-    ends = " ".join(
-        f"WHEN get(_look, {k}) IS NULL THEN CAST(NULL AS INT) WHEN get(_look, {k}) < 128 THEN {k + 1}"
-        for k in range(10)
-    )
-    df = df.selectExpr("*", f"CASE {ends} END AS _vlen")
-    df = df.selectExpr(
-        "*",
-        f"CASE WHEN _vlen IS NOT NULL THEN ({groups}) END AS _raw",
-        f"CASE WHEN _t = 6 AND get(_look, 7) IS NOT NULL THEN {_sql_fixed_le('_look', 8)}"
-        f" WHEN _t = 5 AND get(_look, 3) IS NOT NULL THEN {_sql_fixed_le('_look', 4)} END AS _bits",
-    )
-    df = df.selectExpr(
-        "*",
-        f"{_unzigzag_sql('_raw')} AS _len",
-        f"CASE WHEN _t = 6 THEN {_magnitude_sql('_bits', 11, 52)} WHEN _t = 5 THEN {_magnitude_sql('_bits', 8, 23)} END AS _mag",
-        "CASE WHEN _t = 6 THEN shiftrightunsigned(_bits, 63) = 1 WHEN _t = 5 THEN (shiftrightunsigned(_bits, 31) & 1) = 1 END AS _neg",
-    )
-    df = df.selectExpr(
-        "*",
-        "CASE WHEN _neg AND NOT isnan(_mag) THEN -_mag ELSE _mag END AS _dbl",
-        f"(_vlen IS NOT NULL AND _len >= 0 AND {pos} + _vlen + _len <= _n) AS _str_ok",
-    )
-    str_ok = "_str_ok"
+    if varint:
+        # A varint ends at its first byte below 128 (null if cut short).
+        ends = " ".join(
+            f"WHEN get(_look, {k}) IS NULL THEN CAST(NULL AS INT) WHEN get(_look, {k}) < 128 THEN {k + 1}"
+            for k in range(width)
+        )
+        groups = " | ".join(
+            f"CASE WHEN _vlen > {k} THEN shiftleft(CAST(get(_look, {k}) & 127 AS BIGINT), {7 * k}) ELSE 0 END"
+            for k in range(width)
+        )
+        df = df.selectExpr("*", f"CASE {ends} END AS _vlen")
+        df = df.selectExpr("*", f"CASE WHEN _vlen IS NOT NULL THEN ({groups}) END AS _raw")
+        temps += ["_vlen", "_raw"]
+    if fixed:
+        bits = " ".join(
+            f"WHEN _t = {c} AND get(_look, {n - 1}) IS NOT NULL THEN {_sql_fixed_le('_look', n)}"
+            for c, n in ((6, 8), (5, 4)) if c in fixed
+        )
+        mags = " ".join(
+            f"WHEN _t = {c} THEN {_magnitude_sql('_bits', e, f)}"
+            for c, e, f in ((6, 11, 52), (5, 8, 23)) if c in fixed
+        )
+        signs = " ".join(
+            f"WHEN _t = {c} THEN (shiftrightunsigned(_bits, {w - 1}) & 1) = 1"
+            for c, w in ((6, 64), (5, 32)) if c in fixed
+        )
+        df = df.selectExpr("*", f"CASE {bits} END AS _bits")
+        df = df.selectExpr("*", f"CASE {mags} END AS _mag", f"CASE {signs} END AS _neg")
+        df = df.selectExpr("*", "CASE WHEN _neg AND NOT isnan(_mag) THEN -_mag ELSE _mag END AS _dbl")
+        temps += ["_bits", "_mag", "_neg", "_dbl"]
+    if texts:
+        df = df.selectExpr("*", f"{_unzigzag_sql('_raw')} AS _len")
+        df = df.selectExpr("*", f"(_vlen IS NOT NULL AND _len >= 0 AND {pos} + _vlen + _len <= _n) AS _str_ok")
+        temps += ["_len", "_str_ok"]
     str_bytes = f"substring(_value, CAST({pos} + _vlen + 1 AS INT), CAST(_len AS INT))"
-    new_pos = (
-        f"CASE WHEN _t IN (0, 1) THEN {pos}"
-        f" WHEN _t = 2 THEN CASE WHEN get(_look, 0) IS NOT NULL THEN {pos} + 1 END"
-        f" WHEN _t = 3 THEN CASE WHEN _vlen <= 5 THEN {pos} + _vlen END"
-        f" WHEN _t = 4 THEN {pos} + _vlen"
-        f" WHEN _t = 5 THEN CASE WHEN _bits IS NOT NULL THEN {pos} + 4 END"
-        f" WHEN _t = 6 THEN CASE WHEN _bits IS NOT NULL THEN {pos} + 8 END"
-        f" WHEN _t IN (7, 8) THEN CASE WHEN {str_ok} THEN {pos} + _vlen + _len END END"
-    )
+    moves = {
+        2: f"CASE WHEN get(_look, 0) IS NOT NULL THEN {pos} + 1 END",
+        3: f"CASE WHEN _vlen <= 5 THEN {pos} + _vlen END",
+        4: f"{pos} + _vlen",
+        5: f"CASE WHEN _dbl IS NOT NULL THEN {pos} + 4 END",
+        6: f"CASE WHEN _dbl IS NOT NULL THEN {pos} + 8 END",
+        7: f"CASE WHEN _str_ok THEN {pos} + _vlen + _len END",
+        8: f"CASE WHEN _str_ok THEN {pos} + _vlen + _len END",
+    }
+    new_pos = f"CASE WHEN _t IN (0, 1) THEN {pos} " + " ".join(
+        f"WHEN _t = {c} THEN {moves[c]}" for c in sorted(codes) if c in moves
+    ) + " END"
+    longs = {
+        2: "CAST(CASE WHEN get(_look, 0) = 1 THEN 1 ELSE 0 END AS BIGINT)",
+        3: f"CAST({_unzigzag32_sql('_raw')} AS BIGINT)",
+        4: _unzigzag_sql("_raw"),
+    }
+    long_value = " ".join(f"WHEN _t = {c} THEN {longs[c]}" for c in sorted(codes) if c in longs)
     value = (
         "named_struct("
-        f"'l', CASE WHEN _t = 3 THEN CAST({_unzigzag32_sql('_raw')} AS BIGINT) WHEN _t = 4 THEN {_unzigzag_sql('_raw')}"
-        " WHEN _t = 2 THEN CAST(CASE WHEN get(_look, 0) = 1 THEN 1 ELSE 0 END AS BIGINT) END, "
-        "'d', _dbl, "
-        f"'s', CASE WHEN _t = 7 AND {str_ok} THEN CAST({str_bytes} AS STRING) END, "
-        f"'b', CASE WHEN _t = 8 AND {str_ok} THEN {str_bytes} END)"
+        f"'l', {f'CASE {long_value} END' if long_value else 'CAST(NULL AS BIGINT)'}, "
+        f"'d', {'_dbl' if fixed else 'CAST(NULL AS DOUBLE)'}, "
+        f"'s', {f'CASE WHEN _t = 7 AND _str_ok THEN CAST({str_bytes} AS STRING) END' if 7 in codes else 'CAST(NULL AS STRING)'}, "
+        f"'b', {f'CASE WHEN _t = 8 AND _str_ok THEN {str_bytes} END' if 8 in codes else 'CAST(NULL AS BINARY)'})"
     )
-    keep = [c for c in df.columns if c not in ("_t", "_look", "_vlen", "_raw", "_bits", "_len", "_mag", "_neg", "_dbl", "_str_ok")]
+    keep = [c for c in df.columns if c not in temps]
     return df.selectExpr(*[f"`{c}`" for c in keep], f"{value} AS _v{i}", f"CAST({new_pos} AS BIGINT) AS _p{i + 1}")
 
 
@@ -369,7 +390,8 @@ def decode_bodies(
     steps = max((len(f) for f in layouts.values()), default=0)
     out = base
     for i in range(steps):
-        out = _step(out, i)
+        codes = {_CODES[fields[i][1]] for fields in layouts.values() if i < len(fields)}
+        out = _step(out, i, codes)
     decoded = f"({known} AND coalesce(_p{steps} = _n, false))"
     outputs = []
     for name, t in target:
