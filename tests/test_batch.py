@@ -158,3 +158,16 @@ def test_asof_equals_snapshot_when_positions_precede_trades(spark, small):
     asof = joins.enrich_asof(trd, pos)
     snap = joins.opportunities_snapshot(trd, pos)
     assert spark_rows(asof, asof.columns) == spark_rows(snap, asof.columns)
+
+
+def test_position_history_matches_reference_sql(spark, small):
+    assert_same_rows(batch.position_history(spark, small), duck(small), oracle_sql.POSITION_HISTORY)
+
+
+@pytest.mark.parametrize("seconds", [0, 20, 35, 50, 62, 63, 64, 1000])
+def test_history_sliced_at_a_time_is_the_table_as_of_then(edge, seconds):
+    _, pos = edge
+    at = _ts(seconds)
+    history = tables.position_history(pos, seq_block=2)
+    sliced = history.filter((F.col("valid_from") <= F.lit(at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(at))))
+    assert spark_rows(sliced, tables.POSITION_COLUMNS) == spark_rows(tables.positions_as_of(pos, at), tables.POSITION_COLUMNS)

@@ -101,3 +101,41 @@ def visible_times(
         .drop("_blk", "_run", "_carry")
     )
 
+
+
+def position_history(positions: DataFrame, seq_block: int = 1 << 20) -> DataFrame:
+    """Every position row with the interval in which it was its key's current row.
+
+    ``valid_from`` is the row's visible time; ``valid_to`` is the visible time
+    of the key's next row in log order (an update or a delete), null while
+    the row is still current.  Intervals are half-open, so the table as of
+    time T is exactly the rows with ``valid_from <= T < valid_to``; rows that
+    share a visible time with a later row get an empty interval.  Deletes
+    only close intervals and give no row of their own.
+
+    The next row is found within (key, block of ``seq_block`` offsets); the
+    last row of a block takes the first row of the key's next block from a
+    per-block table, so a hot key is spread over its blocks.
+    """
+    valid = records.keyed(records.valid_positions(positions)).select(
+        "key", "seq", "ts", "tombstone", *POSITION_COLUMNS[2:]
+    )
+    # Copies share key, block and seq, so removing them reuses the
+    # (key, block) partitioning of the visible-time pass.
+    visible = visible_times(valid, seq_block=seq_block).withColumn(
+        "_blk", F.floor(F.col("seq") / F.lit(seq_block))
+    ).dropDuplicates(["key", "_blk", "seq"])
+    firsts = visible.groupBy("key", "_blk").agg(F.min("visible_at").alias("_first"))
+    following = Window.partitionBy("key").orderBy("_blk")
+    next_block = firsts.select("key", "_blk", F.lead("_first").over(following).alias("_next_block"))
+    in_block = Window.partitionBy("key", "_blk").orderBy("seq")
+    return (
+        visible.withColumn("_next", F.lead("visible_at").over(in_block))
+        .join(next_block, ["key", "_blk"])
+        .filter(~F.col("tombstone"))
+        .select(
+            *POSITION_COLUMNS,
+            F.col("visible_at").alias("valid_from"),
+            F.coalesce("_next", "_next_block").alias("valid_to"),
+        )
+    )

@@ -69,6 +69,11 @@ def positions_as_of(spark: SparkSession, folder: str, at: datetime = AS_OF_CHECK
     return tables.positions_as_of(read_positions(spark, folder), at)
 
 
+def position_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each position row with the interval [valid_from, valid_to) in which it was current."""
+    return tables.position_history(read_positions(spark, folder))
+
+
 def opportunities(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid keyed trade enriched with the current position under its key."""
     return joins.opportunities_snapshot(read_trades(spark, folder), read_positions(spark, folder))

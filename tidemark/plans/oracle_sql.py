@@ -134,3 +134,11 @@ READ_TRADES = "SELECT DISTINCT seq, key, ts, symbol, price, buySell, quantity FR
 READ_POSITIONS = """
 SELECT DISTINCT seq, key, ts, tombstone, symbol, lastTradePrice, position, lastTradeTime FROM position_log
 """
+
+POSITION_HISTORY = f"""
+SELECT key, seq, symbol, lastTradePrice, position, lastTradeTime, valid_from, valid_to
+FROM (SELECT *, visible_at AS valid_from,
+             lead(visible_at) OVER (PARTITION BY key ORDER BY seq) AS valid_to
+      FROM ({VISIBLE_POSITIONS}))
+WHERE NOT tombstone
+"""
