@@ -81,6 +81,7 @@ def visible_times(
     ts: str = "ts",
     out: str = "visible_at",
     seq_block: int = 1 << 20,
+    block: str | None = None,
 ) -> DataFrame:
     """Add each row's visible time: the greatest ``ts`` of its key up to its ``seq``.
 
@@ -88,6 +89,8 @@ def visible_times(
     landing in one task, the log is cut into blocks of ``seq_block`` offsets:
     the running maximum is taken within each (key, block) and the maximum of
     all earlier blocks of the key is carried in from a small per-block table.
+    With ``block`` set, the block number is kept under that name; the rows
+    are then partitioned by (key, block) for later steps to reuse.
     """
     blocked = positions.withColumn("_blk", F.floor(F.col(seq) / F.lit(seq_block)))
     per_block = blocked.groupBy(key, "_blk").agg(F.max(ts).alias("_blk_max"))
@@ -98,7 +101,9 @@ def visible_times(
         blocked.withColumn("_run", F.max(ts).over(running))
         .join(carry, [key, "_blk"])
         .withColumn(out, F.greatest(F.col("_run"), F.col("_carry")))
-        .drop("_blk", "_run", "_carry")
+        .drop("_run", "_carry")
+        .withColumnRenamed("_blk", block or "_blk")
+        .drop(*([] if block else ["_blk"]))
     )
 
 
@@ -122,9 +127,7 @@ def position_history(positions: DataFrame, seq_block: int = 1 << 20) -> DataFram
     )
     # Copies share key, block and seq, so removing them reuses the
     # (key, block) partitioning of the visible-time pass.
-    visible = visible_times(valid, seq_block=seq_block).withColumn(
-        "_blk", F.floor(F.col("seq") / F.lit(seq_block))
-    ).dropDuplicates(["key", "_blk", "seq"])
+    visible = visible_times(valid, seq_block=seq_block, block="_blk").dropDuplicates(["key", "_blk", "seq"])
     firsts = visible.groupBy("key", "_blk").agg(F.min("visible_at").alias("_first"))
     following = Window.partitionBy("key").orderBy("_blk")
     next_block = firsts.select("key", "_blk", F.lead("_first").over(following).alias("_next_block"))
