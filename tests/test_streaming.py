@@ -244,3 +244,12 @@ def test_whole_app_over_growing_logs(spark, root, small):
         ["key", "positionPrice", "positionQuantity"], "left_anti",
     )
     assert unmatched.count() == 0
+
+
+def test_replayed_price_batch_leaves_output_unchanged(spark, root, small):
+    updates = batch.prices_latest(spark, small)
+    out = f"{root}/prices"
+    jobs.publish_price_updates(updates, 0, out)
+    before = spark_rows(jobs.read_changelog(spark, out), ["batch_id", *updates.columns])
+    jobs.publish_price_updates(updates, 0, out)
+    assert spark_rows(jobs.read_changelog(spark, out), ["batch_id", *updates.columns]) == before

@@ -123,15 +123,22 @@ def start_price_changelog(trades: DataFrame, out: str, checkpoint: str, framed:
         F.max_by(F.struct("seq", "symbol", "price"), "seq").alias("_last")
     ).select("key", "_last.seq", "_last.symbol", "_last.price")
 
-    def publish(df: DataFrame, batch_id: int) -> None:
-        if framed:
-            df = wire.encode_records(df, schemas.PRICE, avro.registry_header_hex(schemas.PRICE_ID))
-        df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = latest.writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: publish_price_updates(df, batch_id, out, framed)
+    ).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def publish_price_updates(updates: DataFrame, batch_id: int, out: str, framed: bool = False) -> None:
+    """Write one micro-batch of price updates to ``out/batch_id=<id>``.
+
+    The folder is overwritten, so a replayed batch leaves the output as it was.
+    """
+    if framed:
+        updates = wire.encode_records(updates, schemas.PRICE, avro.registry_header_hex(schemas.PRICE_ID))
+    updates.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+
 def read_changelog(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
