@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark import schemas
 from tidemark.operators import records
 from tidemark.plans import batch
-from tidemark.session import fresh_folder, use_rocksdb_state
+from tidemark.session import fresh_folder, streaming_session, use_rocksdb_state
 from tidemark.sources import logs, streams
 from tidemark.streaming import jobs
 from tidemark.streaming.tables import KeyedTable
@@ -35,6 +35,7 @@ def _wire_source(folder: str) -> str:
 
 def read_trades_stream(spark: SparkSession, folder: str, start: str = streams.EARLIEST) -> DataFrame:
     """The trade log read as a stream (from its start by default), copies once."""
+    spark = streaming_session(spark)
     use_rocksdb_state(spark)
     work = fresh_folder(spark, "trades-stream")
     stream = streams.read_trades_stream(spark, _trade_source(folder), f"{work}/checkpoint", start)
@@ -44,6 +45,7 @@ def read_trades_stream(spark: SparkSession, folder: str, start: str = streams.EA
 
 def read_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The position log read as a stream from its start, copies once."""
+    spark = streaming_session(spark)
     use_rocksdb_state(spark)
     work = fresh_folder(spark, "positions-stream")
     stream = streams.read_positions_stream(spark, _position_source(folder))
@@ -53,6 +55,7 @@ def read_positions_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_trades_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Routing of the trade stream to buy and sell folders, exactly once."""
+    spark = streaming_session(spark)
     use_rocksdb_state(spark)
     work = fresh_folder(spark, "route-stream")
     stream = streams.read_trades_stream(spark, _trade_source(folder), f"{work}/checkpoint", streams.EARLIEST)
@@ -62,6 +65,7 @@ def route_trades_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def positions_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The current-position table, upserted and deleted per micro-batch."""
+    spark = streaming_session(spark)
     work = fresh_folder(spark, "positions-table")
     table = KeyedTable(spark, f"{work}/table", tombstone="tombstone")
     stream = jobs.position_changes(streams.read_positions_stream(spark, _position_source(folder)))
@@ -72,6 +76,7 @@ def positions_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def prices_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The latest-price table, upserted per micro-batch."""
+    spark = streaming_session(spark)
     work = fresh_folder(spark, "prices-table")
     table = KeyedTable(spark, f"{work}/table")
     stream = jobs.price_changes(streams.read_trades_stream(spark, _trade_source(folder), f"{work}/checkpoint", streams.EARLIEST))
@@ -82,6 +87,7 @@ def prices_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch, one row per touched key with its newest price, tagged with the batch id."""
+    spark = streaming_session(spark)
     use_rocksdb_state(spark)
     work = fresh_folder(spark, "price-changelog")
     stream = streams.read_trades_stream(spark, _trade_source(folder), f"{work}/checkpoint", streams.EARLIEST)
@@ -91,6 +97,7 @@ def price_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def opportunities_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The trade stream enriched against the position table loaded at the start."""
+    spark = streaming_session(spark)
     use_rocksdb_state(spark)
     work = fresh_folder(spark, "snapshot-enrichment")
     stream = streams.read_trades_stream(spark, _trade_source(folder), f"{work}/checkpoint", streams.EARLIEST)
@@ -101,6 +108,7 @@ def opportunities_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame
 
 def opportunities_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Trades enriched live with the position of their key while both logs stream in."""
+    spark = streaming_session(spark)
     work = fresh_folder(spark, "live-enrichment")
     trades = streams.read_trades_stream(spark, _trade_source(folder), f"{work}/checkpoint", streams.EARLIEST)
     positions = streams.read_positions_stream(spark, _position_source(folder))
@@ -119,16 +127,19 @@ def _decode_stream(spark: SparkSession, folder: str, topic: str, mode: str) -> D
 
 def decode_trades_stream(spark: SparkSession, folder: str, mode: str = records.QUARANTINE) -> DataFrame:
     """The raw trades topic decoded continuously; poison goes to the quarantine output."""
+    spark = streaming_session(spark)
     return _decode_stream(spark, folder, schemas.TRADES_TOPIC, mode)
 
 
 def decode_positions_stream(spark: SparkSession, folder: str, mode: str = records.QUARANTINE) -> DataFrame:
     """The raw positions topic decoded continuously into updates and deletes."""
+    spark = streaming_session(spark)
     return _decode_stream(spark, folder, schemas.POSITIONS_TOPIC, mode)
 
 
 def market_fanout_job(spark: SparkSession, folder: str, start: str = streams.EARLIEST) -> DataFrame:
     """The whole app over the two stored logs: buy, sell, opportunities, compacted prices."""
+    spark = streaming_session(spark)
     work = fresh_folder(spark, "market-app")
     trades = streams.read_trades_stream(spark, _trade_source(folder), f"{work}/_checkpoints/trades", start)
     positions = streams.read_positions_stream(spark, _position_source(folder))
@@ -143,6 +154,7 @@ def wire_market_job(spark: SparkSession, folder: str) -> DataFrame:
     typed log folder, as topics would between services; here they run one
     after the other to the end of the input.
     """
+    spark = streaming_session(spark)
     work = fresh_folder(spark, "wire-app")
     cat = catalog(spark, folder)
     raw = streams.read_wire_stream(spark, _wire_source(folder))
