@@ -171,3 +171,15 @@ def test_history_sliced_at_a_time_is_the_table_as_of_then(edge, seconds):
     history = tables.position_history(pos, seq_block=2)
     sliced = history.filter((F.col("valid_from") <= F.lit(at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(at))))
     assert spark_rows(sliced, tables.POSITION_COLUMNS) == spark_rows(tables.positions_as_of(pos, at), tables.POSITION_COLUMNS)
+
+
+def test_outputs_go_to_topic_folders_and_never_replace_a_folder(spark, small, tmp_path):
+    import os
+
+    out = str(tmp_path / "replay")
+    batch.replay_outputs(spark, small, out=out)
+    topics = sorted(d for d in os.listdir(os.path.join(out, "outputs")) if d.startswith("topic="))
+    assert topics == sorted(f"topic={t}" for t in (
+        schemas.BUY_TOPIC, schemas.SELL_TOPIC, schemas.OPPORTUNITIES_TOPIC, schemas.PRICES_TOPIC))
+    with pytest.raises(Exception, match="already exists"):
+        batch.replay_outputs(spark, small, out=out)

@@ -38,8 +38,8 @@ def route_trade_log(trades: DataFrame, mode: str = records.QUARANTINE) -> tuple[
 
 
 def write_by_topic(df: DataFrame, out: str, topic: str = "topic") -> None:
-    """Write each row to the folder ``out/topic=<destination>``."""
-    df.write.mode("overwrite").partitionBy(topic).parquet(out)
+    """Write each row to the folder ``out/topic=<destination>``; ``out`` must not exist yet."""
+    df.write.mode("errorifexists").partitionBy(topic).parquet(out)
 
 
 def route_trades(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def route_trades(spark: SparkSession, folder: str, out: str | None = None) -> Da
     routed, bad = route_trade_log(read_trades(spark, folder))
     if out:
         write_by_topic(routed, f"{out}/routed")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+        bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return routed
 
 
@@ -60,7 +60,7 @@ def compact_position_log(spark: SparkSession, folder: str, out: str | None = Non
     """Last valid record per key, deletes kept: the seed of live enrichment."""
     compacted = tables.current_positions(read_positions(spark, folder), keep_deleted=True)
     if out:
-        compacted.write.mode("overwrite").parquet(out)
+        compacted.write.mode("errorifexists").parquet(out)
     return compacted
 
 
@@ -103,7 +103,7 @@ def price_changelog(spark: SparkSession, folder: str, out: str | None = None) ->
     """Every update of the latest-price table, replayed from the trade log."""
     changelog = prices.price_changelog(read_trades(spark, folder))
     if out:
-        changelog.write.mode("overwrite").parquet(out)
+        changelog.write.mode("errorifexists").parquet(out)
     return changelog
 
 
@@ -150,5 +150,5 @@ def replay_outputs(spark: SparkSession, folder: str, out: str | None = None) ->
     )
     if out:
         write_by_topic(combined, f"{out}/outputs")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+        bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return combined

@@ -47,7 +47,7 @@ def quarantine_wire_log(spark: SparkSession, folder: str, out: str | None = None
     """Every raw message that cannot become a current Trade or Position, with its reason."""
     bad = wire.quarantine_messages(_wire(spark, folder), catalog(spark, folder))
     if out:
-        bad.write.mode("overwrite").partitionBy("topic").parquet(out)
+        bad.write.mode("errorifexists").partitionBy("topic").parquet(out)
     return bad.select("topic", "partition", "offset", "reason")
 
 

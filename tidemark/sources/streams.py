@@ -74,7 +74,7 @@ def recorded_start(spark: SparkSession, source: str, checkpoint: str) -> int | N
     marker = start_marker(checkpoint)
     if not path_exists(spark, marker):
         end = spark.read.schema(schemas.TRADE_LOG).parquet(source).agg(F.max("seq").alias("end"))
-        end.coalesce(1).write.mode("overwrite").json(marker)
+        end.coalesce(1).write.mode("errorifexists").json(marker)
     row = spark.read.schema("end bigint").json(marker).first()
     return None if row is None else row.end
 
