@@ -21,6 +21,11 @@ from tidemark.streaming.tables import KeyedTable
 from tidemark.plans.wire_jobs import catalog
 
 
+# Row shapes of the keyed tables, for a table that has received nothing yet.
+CURRENT_POSITION = "key string, seq bigint, symbol string, lastTradePrice double, position int, lastTradeTime string"
+LATEST_PRICE = "key string, seq bigint, symbol string, price double"
+
+
 def _trade_source(folder: str) -> str:
     return logs.table_path(folder, "trade_log")
 
@@ -71,7 +76,9 @@ def positions_latest_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = jobs.position_changes(streams.read_positions_stream(spark, _position_source(folder)))
     jobs.run_to_end(jobs.start_keyed_table(stream, table, f"{work}/checkpoint"))
     result = table.read()
-    return result.select(*batch.tables.POSITION_COLUMNS) if result is not None else batch.positions_latest(spark, folder).limit(0)
+    if result is None:
+        return spark.createDataFrame([], CURRENT_POSITION)
+    return result.select(*batch.tables.POSITION_COLUMNS)
 
 
 def prices_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +89,9 @@ def prices_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = jobs.price_changes(streams.read_trades_stream(spark, _trade_source(folder), f"{work}/checkpoint", streams.EARLIEST))
     jobs.run_to_end(jobs.start_keyed_table(stream, table, f"{work}/checkpoint"))
     result = table.read()
-    return result.select("key", "seq", "symbol", "price") if result is not None else batch.prices_latest(spark, folder).limit(0)
+    if result is None:
+        return spark.createDataFrame([], LATEST_PRICE)
+    return result.select("key", "seq", "symbol", "price")
 
 
 def price_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
