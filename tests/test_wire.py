@@ -186,3 +186,20 @@ def test_routed_messages_land_in_topic_folders(spark, small, tmp_path):
     back = spark.read.parquet(str(tmp_path / "bus"))
     assert back.groupBy("topic").count().collect() and back.count() == messages.count()
     assert {r.topic for r in back.select("topic").distinct().collect()} == {schemas.BUY_TOPIC, schemas.SELL_TOPIC}
+
+
+def test_position_fail_modes(spark, catalog):
+    from tidemark.operators import records as recs
+
+    # A position record missing a field, made up for the test; deletes are exempt.
+    df = spark.createDataFrame(
+        [(1, "A", None, False, "A", None, 1, "t"), (2, "A", None, True, None, None, None, None)],
+        schemas.POSITION_LOG,
+    )
+    good, bad = recs.check_required(df, schemas.POSITION_FIELDS, recs.FAIL, exempt=F.col("tombstone"))
+    assert [r.seq for r in bad.collect()] == [1]
+    with pytest.raises(Exception, match="missing required field"):
+        good.collect()
+    decoded, _ = wire.decode_positions(_messages(spark, [("positions", 1, "C3")]), catalog, mode=records.FAIL)
+    with pytest.raises(Exception, match="bad_magic"):
+        decoded.collect()
