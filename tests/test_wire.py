@@ -203,3 +203,9 @@ def test_position_fail_modes(spark, catalog):
     decoded, _ = wire.decode_positions(_messages(spark, [("positions", 1, "C3")]), catalog, mode=records.FAIL)
     with pytest.raises(Exception, match="bad_magic"):
         decoded.collect()
+
+
+def test_stored_registry_compatibility(spark, small):
+    flags = {r.schema_id: r.readable for r in wire_jobs.schema_compatibility(spark, small).collect()}
+    assert {k for k, v in flags.items() if not v} == {105, 106, 107}
+    assert all(flags[k] for k in (101, 102, 103, 104, 201, 202, 301, 401))
