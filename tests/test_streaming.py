@@ -104,10 +104,8 @@ def _live(spark, root, trade_log, position_log, seed=None):
     trades = streams.read_trades_stream(spark, trade_log.path, cp, start=streams.EARLIEST, max_files_per_trigger=1)
     positions = streams.read_positions_stream(spark, position_log.path, max_files_per_trigger=1)
     jobs.run_to_end(jobs.start_live_enrichment(trades, positions, out, cp, seed=seed))
-    try:
-        return {r.seq: r.positionPrice for r in spark.read.parquet(out).collect()}
-    except Exception:
-        return {}
+    output = spark.read.schema("key string, seq bigint, positionPrice double").parquet(out)
+    return {r.seq: r.positionPrice for r in output.collect()}
 
 
 def _logs(spark, root):
