@@ -2,16 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import simhash
+from tidemark.llm import decontamination, pieces, secret_scan, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """A fixed third of the documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, one row for each pair, with the item's covered share."""
+    found = decontamination.benchmark_leaks(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score; the model learns from labelled documents that are not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out()))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's piece numbers, for the tokenizer in the folder that TOKENIZER_DIR names, and whether they decode to the text."""
+    model = pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = pieces.decode(pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    same = F.coalesce("text", F.lit("")).eqNullSafe(F.col("decoded"))
+    return coded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), same.alias("restored"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key-like string in the documents, by place and length, and whether the forest takes it for a secret."""
+    forest = secret_scan.fit(secret_scan.starter_findings())
+    found = secret_scan.scan(_table(spark, folder, "documents").select("doc_id", "text"), forest)
+    return found.select("doc_id", F.inline("candidates")).withColumn("secret", F.col("score") >= 0.5)
+
+
 def simhash_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint (three-word shingles) and its group of near copies (3 bits)."""
     found = simhash.near_copies(_table(spark, folder, "documents"), words=3, radius=3)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 from tidemark.session import fresh_folder
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = fresh_folder(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def widened(df: DataFrame, name: str, kind: str) -> StructType:
+    """The columns of ``df`` and one more, for functions that add a column to every batch."""
+    return StructType([*df.schema, StructField(name, StructType.fromDDL(f"x {kind}")[0].dataType)])
