@@ -26,7 +26,7 @@ from tidemark.llm.storage import widened
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 17
 DIMENSIONS = 4
-TELLING = 10.0
+TELLING = 0.3
 GAIN = 30.0
 RATE = 0.1
 KEPT_WORDS = 400_000
@@ -86,8 +86,9 @@ def train(texts: list[str], toxic: list[int], share: float, steps: int = 60) ->
 
     ``share`` is the share of toxic texts among all labelled ones; the start
     value of the softmax refers to it.  Subwords that are about as frequent in
-    either class (within ``TELLING`` standard deviations) are left out, which
-    keeps rare ones from being learned by heart.  Without texts of both classes the model scores every text with ``share``.
+    either class are left out, which keeps rare ones from being learned by
+    heart: the gap must exceed ``TELLING`` standard deviations times the root of
+    the number of toxic texts, 3 at least.  Without texts of both classes the model scores every text with ``share``.
     """
     counts = [Counter(words(text)) for text in texts]
     rows = [i for i, c in enumerate(counts) if c]
@@ -105,7 +106,8 @@ def train(texts: list[str], toxic: list[int], share: float, steps: int = 60) ->
     owner, grams = np.repeat(np.arange(len(index)), sizes), np.fromiter((g for gs in grams for g in gs), np.int32, sizes.sum())
     in_class = [np.bincount(grams, np.bincount(used, pairs, len(index))[owner], BUCKETS) for pairs in (None, np.repeat(label, sizes_of))]
     mean = in_class[0] * (in_class[1].sum() / in_class[0].sum())
-    telling = (np.abs(in_class[1] - mean) > TELLING * np.sqrt(mean + 1))[grams]
+    apart = max(3.0, TELLING * np.sqrt(label.sum())) * np.sqrt(mean + 1)
+    telling = (np.abs(in_class[1] - mean) > apart)[grams]
     made = _Sums(owner[telling], grams[telling], (1 / sizes)[owner[telling]], (len(index), BUCKETS))
     del counts, owner, index
 
