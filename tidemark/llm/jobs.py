@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, pieces, secret_scan, simhash, toxicity
+from tidemark.llm import decontamination, pieces, repeats, secret_scan, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,17 @@ def simhash_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint (three-word shingles) and its group of near copies (3 bits)."""
     found = simhash.near_copies(_table(spark, folder, "documents"), words=3, radius=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's number of near vectors under its label, its group, and whether it stands for the group."""
+    found = vectors.near_vectors(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once all 200-byte strings that occur elsewhere too are cut out, as sizes and a digest."""
+    found = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=200)
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -34,7 +34,8 @@ MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 NORMAL, UNKNOWN, USER_DEFINED, UNUSED, BYTE = 1, 2, 4, 5, 6
 BPE = 2
-KEPT = 400_000
+TOGETHER = 1 << 20
+KEPT = 200_000
 
 
 class PieceModel:
@@ -56,7 +57,9 @@ class PieceModel:
         self.unknown = next(k for k, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.of_byte = {int(p.piece[1:-1], 16): k for k, p in enumerate(proto.pieces) if p.type == BYTE}
         self.lowest = min(score for _, score in self.pieces.values()) - 10
-        self.longest = max(map(len, self.pieces))
+        #: Every ending of a piece: its score if it is a piece itself, else 1 (scores are at most 0).
+        self.tails = {piece[i:]: 1.0 for piece in self.pieces for i in range(1, len(piece))}
+        self.tails |= {piece: min(score, 0.0) for piece, (_, score) in self.pieces.items()}
         self.bytes = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(MARK, " ").encode() if p.type in (NORMAL, UNUSED)
                       else " ⁇ ".encode() if p.type == UNKNOWN else b"" for p in proto.pieces]
         self.known: dict[str, tuple[int, ...]] = {}
@@ -122,24 +125,28 @@ class PieceModel:
 
     def _best(self, word: str, end: int, ends: list[tuple[float, str]]) -> tuple[float, str]:
         """Forward score of the best path to ``word[:end]``, and its last piece."""
-        best, pieces, pairs = None, self.pieces, self.pairs
-        for start in range(max(0, end - self.longest), end):
+        best, tails, pairs, merges = None, self.tails, self.pairs, self.merges
+        for start in range(end - 1, -1, -1):
             piece = word[start:end]
-            if piece in pieces or start == end - 1:
+            own = tails.get(piece)
+            if start == end - 1 and (own is None or own > 0):
+                own = self.lowest
+            elif own is None:
+                break  # no piece ends like this
+            if own <= 0:
                 before, last = ends[start]
-                if self.merges and start:
-                    joins = pairs.get((last, piece))
-                    if joins is None:
-                        if len(pairs) >= KEPT:
-                            pairs.clear()
-                        joins = pairs[last, piece] = not self._open(last, piece)
-                    if joins:
-                        continue
-                score = before + (pieces[piece][1] if piece in pieces else self.lowest)
-                if self.merges:
-                    return score, piece
-                if best is None or score > best[0]:
-                    best = score, piece
+                if merges:
+                    if start:
+                        joins = pairs.get((last, piece))
+                        if joins is None:
+                            if len(pairs) >= KEPT:
+                                pairs.clear()
+                            joins = pairs[last, piece] = not self._open(last, piece)
+                        if joins:
+                            continue
+                    return before + own, piece
+                if best is None or before + own > best[0]:
+                    best = before + own, piece
         return best
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
@@ -171,15 +178,14 @@ class PieceModel:
                 yield self.unknown
             lost = piece not in self.pieces
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The numbers of the text's pieces; none for a null or empty text."""
-        words = WORD.findall(self.normalize(text or ""))
-        if new := {word for word in words if word not in self.known}:
-            if len(self.known) + len(new) > KEPT:
-                self.known.clear()
-                new = set(words)
-            self.known.update((word, tuple(self._ids(pieces))) for word, pieces in self.segment(new))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+    def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The numbers of each text's pieces; none for a null or empty text."""
+        found = [WORD.findall(self.normalize(text or "")) for text in texts]
+        if len(self.known) > KEPT:
+            self.known.clear()
+        new = {word for words in found for word in words if word not in self.known}
+        self.known.update((word, tuple(self._ids(pieces))) for word, pieces in self.segment(new))
+        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in found]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece numbers; bytes that are no UTF-8 come out as replacement characters."""
@@ -195,7 +201,11 @@ def load(path: str) -> PieceModel:
 def _encoded(batches: Iterator[pa.RecordBatch], shared: Broadcast, text: int) -> Iterator[pa.RecordBatch]:
     model = shared.value  # one per worker process, so words segmented by earlier tasks stay known
     for batch in batches:
-        found = [model.encode(batch.column(text)[i].as_py()) for i in range(batch.num_rows)]
+        texts, found, at = batch.column(text), [], 0
+        for end in range(1, batch.num_rows + 1):  # many texts at once share more prefixes
+            if end == batch.num_rows or texts.slice(at, end - at).nbytes > TOGETHER:
+                found += model.encode_all(texts.slice(at, end - at).to_pylist())
+                at = end
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
         yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*map(str, range(batch.num_columns + 1))])

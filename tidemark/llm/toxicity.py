@@ -29,7 +29,7 @@ DIMENSIONS = 4
 TELLING = 0.3
 GAIN = 30.0
 RATE = 0.1
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 
 def words(text: str | None) -> list[str]:
