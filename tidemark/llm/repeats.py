@@ -21,11 +21,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tidemark.llm.grouped import groups
-from tidemark.llm.storage import stored, widened
+from tidemark.llm.storage import stored
 
 ANCHOR = 32
 PART = 1 << 20
@@ -148,21 +150,48 @@ def _repeat_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
         yield solve(held)
 
 
+def _packed(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one: they are most of what the joins below send between machines."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        texts = batch.column(text)
+        found = pa.array([None if (x := texts[i].as_buffer()) is None else pack(x) for i in range(batch.num_rows)], pa.binary())
+        yield batch.set_column(text, batch.schema.names[text], found)
+
+
+def _unpacked(value: pa.Scalar) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(value.as_py()) if value.is_valid else b""
+
+
+def _parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of the wanted fragments of each text."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            text, wanted = _unpacked(batch.column(2)[i]), batch.column(3)[i].values
+            start, windows, anchor = wanted.flatten()
+            found = [text[a : a + n + length - 1] for a, n in zip(start.to_pylist(), windows.to_pylist(), strict=True)]
+            own = batch.select([0, 1]).take(pa.array([i] * len(found)))
+            yield pa.RecordBatch.from_arrays([anchor, *own.columns, start, windows, pa.array(found, pa.binary())], ["anchor", *KEY, "start", "windows", "part"])
+
+
 def _without(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
-        removed, kept = [], []
+        texts, removed, kept = [], [], []
         for i in range(batch.num_rows):
-            whole, spans = (batch.column(text)[i].as_py() or "").encode(), []
+            whole, spans = _unpacked(batch.column(text)[i]), []
             for span in sorted((s["start"], s["end"]) for s in batch.column(batch.num_columns - 1)[i].as_py() or ()):
                 if spans and span[0] <= spans[-1][1]:
                     spans[-1] = spans[-1][0], max(span[1], spans[-1][1])
                 else:
                     spans.append(span)
             edges = [0, *(x for span in spans for x in span), len(whole)]
+            texts.append(whole if batch.column(text)[i].is_valid else None)
             kept.append(b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             removed.append([{"start": a, "end": b} for a, b in spans])
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(removed, kind), pa.array(kept, pa.binary())], [*map(str, range(batch.num_columns + 1))])
+        columns = [*batch.columns[:-1], pa.array(removed, kind), pa.array(kept, pa.binary())]
+        columns[text] = pa.array(texts, pa.binary()).cast(pa.string())
+        yield pa.RecordBatch.from_arrays(columns, [*map(str, range(len(columns)))])
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -173,23 +202,37 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     their text goes if it has ``length`` bytes.  Columns of ``docs`` named
     ``removed`` or ``kept`` are replaced.
     """
-    docs = docs.drop("removed", "kept")
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("bytes"))
+    docs, key = docs.drop("removed", "kept"), F.xxhash64("text").alias("text_key")
     kind = dict(docs.dtypes)["doc_id"]
-    rows = stored(keyed.mapInArrow(partial(_fragment_rows, length=length), f"doc_id {kind}, text_key long, start long, windows int, anchor long, content long"), "fragments")
-    one = F.min(F.struct(*KEY, "start", "windows")).alias("one")
-    distinct = stored(rows.groupBy("anchor", "content").agg(F.count("*").alias("times"), one), "contents")
-    shared = distinct.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
-    edges = distinct.join(shared, "anchor").select("anchor", "one.*")
-    same = [F.col(f"e.{k}").eqNullSafe(F.col(f"d.{k}")) for k in KEY]
-    cut = F.substring("bytes", (F.col("start") + 1).cast("int"), F.col("windows") + length - 1).alias("part")
-    edges = edges.alias("e").join(keyed.alias("d"), same).select("anchor", *(f"e.{k}" for k in KEY), "start", "windows", cut)
+    texts = docs.select("doc_id", key, F.col("text").cast("binary"))
+    rows = texts.mapInArrow(partial(_fragment_rows, length=length), f"doc_id {kind}, text_key long, start long, windows int, anchor long, content long")
+    rows = stored(rows, "fragments")
+
+    anchors = rows.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed"))
+    shared = stored(rows.join(anchors.where("times > 1").drop("times"), "anchor"), "shared")
+    mixed = shared.where("mixed").groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct(*KEY, "start", "windows")).alias("one"))
+    mixed = stored(mixed, "mixed")
+    whole = shared.where("not mixed").drop("mixed").unionByName(
+        shared.where("mixed").drop("mixed").join(mixed.where("times > 1").select("anchor", "content"), ["anchor", "content"]))
+    whole = whole.select(*KEY, "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+
+    wanted = mixed.select("anchor", "one.*").groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("wanted"))
+    packed = texts.mapInArrow(partial(_packed, text=2), texts.schema)
+    edges = _with_key(packed, wanted, "inner").mapInArrow(
+        partial(_parts, length=length), f"anchor long, doc_id {kind}, text_key long, start long, windows int, part binary")
     found = edges.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         partial(_repeat_rows, length=length), f"doc_id {kind}, text_key long, start long, end long")
-    whole = rows.join(distinct.where("times > 1").select("anchor", "content"), ["anchor", "content"])
-    whole = whole.select(*KEY, "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    spans = found.union(whole).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("removed"))
-    same = [F.col(f"s.{k}").eqNullSafe(F.col(f"d.{k}")) for k in KEY]
-    joined = docs.withColumn("text_key", F.xxhash64("text")).alias("d").join(spans.alias("s"), same, "left").select(*(f"d.`{c}`" for c in docs.columns), "s.removed")
-    schema = widened(joined, "kept", "binary")
-    return joined.mapInArrow(partial(_without, text=docs.columns.index("text")), schema)
+
+    spans = stored(found.union(whole), "spans").groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("removed"))
+    place = docs.columns.index("text")
+    packed = docs.withColumn("text_key", key).withColumn("text", F.col("text").cast("binary"))
+    packed = packed.mapInArrow(partial(_packed, text=place), packed.schema)
+    joined = _with_key(packed, spans, "left").drop("text_key")
+    result = StructType([*docs.schema, joined.schema["removed"], StructField("kept", BinaryType())])
+    return joined.mapInArrow(partial(_without, text=place), result)
+
+
+def _with_key(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join on id and text, null ids included."""
+    same = [F.col(f"d.{k}").eqNullSafe(F.col(f"f.{k}")) for k in KEY]
+    return docs.alias("d").join(found.alias("f"), same, how).select("d.*", *(f"f.{c}" for c in found.columns if c not in KEY))
