@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, pieces, repeats, secret_scan, simhash, toxicity, vectors
+from tidemark.llm import decontamination, html_text, pieces, quality, repeats, secret_scan, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return found.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract(_table(spark, folder, "pages").select("page_id", "html")).select("page_id", "text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score and whether to keep it; held-out documents' labels are not learned from."""
+    docs = _table(spark, folder, "documents")
+    scored = quality.score(docs, quality.fit(docs, _table(spark, folder, "labels").where(~held_out())))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).alias("keep"))
