@@ -10,6 +10,7 @@ import uuid
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from tidemark import schemas
@@ -76,6 +77,15 @@ def test_latest_start_is_recorded_once(spark, root):
     assert sorted(r.seq for r in spark.read.parquet(out).collect()) == [3, 4]
 
 
+def test_half_written_start_is_recorded_again(spark, root):
+    log = Log(spark, root, schemas.TRADE_LOG)
+    log.add([trade(1, "A", 1), trade(2, "A", 2)])
+    os.makedirs(f"{streams.start_marker(root + '/cp')}/_temporary")
+    assert streams.recorded_start(spark, log.path, f"{root}/cp") == 2
+    log.add([trade(3, "A", 3)])
+    assert streams.recorded_start(spark, log.path, f"{root}/cp") == 2
+
+
 def test_positions_always_start_from_the_beginning(spark, root):
     log = Log(spark, root, schemas.POSITION_LOG)
     log.add([position(1, "A", 1), position(2, "A", 2, tombstone=True)])
@@ -122,6 +132,33 @@ def test_live_table_moves_and_never_revises(spark, root):
     assert _live(spark, root, trades, positions) == {100: 10.0, 101: 11.0}
 
 
+def test_live_trades_may_arrive_out_of_order_and_repeated(spark, root):
+    trades, positions = _logs(spark, root)
+    positions.add([position(1, "A", 1, price=10.0)])
+    trades.add([trade(100, "A", 5)])
+    assert _live(spark, root, trades, positions) == {100: 10.0}
+    trades.add([trade(90, "A", 4), trade(101, "A", 7), trade(100, "A", 5)])
+    assert _live(spark, root, trades, positions) == {90: 10.0, 100: 10.0, 101: 10.0}
+    assert spark.read.parquet(f"{root}/out").count() == 3
+
+
+def test_live_key_need_not_be_utf8(spark, root):
+    trades, positions = _logs(spark, root)
+    for log, row in ((positions, position(1, "A", 1, price=10.0)), (trades, trade(100, "A", 5))):
+        frame = spark.createDataFrame([row], log.schema).withColumn("key", F.unhex(F.lit("FFFE")).cast("string"))
+        frame.write.mode("append").parquet(log.path)
+    assert _live(spark, root, trades, positions) == {100: 10.0}
+
+
+def test_live_starts_from_a_compacted_log(spark, root, small):
+    trades, positions = _logs(spark, root)
+    positions.add([position(0, "Z", 0)])
+    compacted = batch.compact_position_log(spark, small)
+    held = compacted.where("not tombstone and key is not null").orderBy("seq").first()
+    trades.add([trade(100, held.key, 5)])
+    assert _live(spark, root, trades, positions, enrichment.seed_state(compacted)) == {100: held.lastTradePrice}
+
+
 def test_live_delete_gives_nothing(spark, root):
     trades, positions = _logs(spark, root)
     positions.add([position(1, "A", 1), position(2, "A", 2, tombstone=True)])

@@ -96,6 +96,15 @@ def test_writer_versions_resolve_by_name(spark, catalog):
     assert bad.count() == 0
 
 
+@pytest.mark.parametrize("ids", [(1,), (1, 4), (1, 2, 4), (3, 4)])
+def test_messages_decode_whichever_other_writers_are_registered(spark, ids):
+    some = WriterCatalog.load(spark.createDataFrame([r for r in REGISTRY if r[0] in ids], schemas.SCHEMA_REGISTRY))
+    value = f"{ids[0]:010d}" + "0641414100000000000025400242C801" + ("0258" if ids[0] == 3 else "")
+    good, bad = wire.decode_trades(_messages(spark, [("trades", 1, value)]), some)
+    assert [(r.symbol, r.price, r.buySell, r.quantity) for r in good.collect()] == [("AAA", 10.5, "B", 100)]
+    assert bad.count() == 0
+
+
 def test_failure_reasons(spark, catalog):
     body = "0641414100000000000025400242C801"
     # Broken and poison messages, made up for the test.

@@ -255,7 +255,8 @@ def _step(df: DataFrame, i: int, codes: set[int]) -> DataFrame:
     varint = codes & {3, 4, 7, 8}
     fixed = codes & {5, 6}
     texts = codes & {7, 8}
-    width = 10 if varint - {3} else 5 if varint else 8 if 6 in codes else 4 if 5 in codes else 1
+    sizes = {3: 5, 4: 10, 5: 4, 6: 8, 7: 10, 8: 10}
+    width = max(sizes.get(code, 1) for code in codes | {0})
     temps = ["_t", "_look"]
     df = df.selectExpr(
         "*",

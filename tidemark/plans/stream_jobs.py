@@ -171,5 +171,5 @@ def wire_market_job(spark: SparkSession, folder: str) -> DataFrame:
     jobs.run_to_end(jobs.start_decoding(raw, cat, decoded, f"{work}/_checkpoints/decoded"))
     trades = jobs.read_decoded_stream(spark, decoded, schemas.TRADES_TOPIC)
     positions = jobs.read_decoded_stream(spark, decoded, schemas.POSITIONS_TOPIC)
-    jobs.run_to_end(*jobs.start_app(trades, positions, f"{work}/app", framed=True))
+    jobs.run_to_end(*jobs.start_app(trades, positions, f"{work}/app", framed=True, copies=False))
     return jobs.read_framed_app_outputs(spark, f"{work}/app", cat)

@@ -63,17 +63,15 @@ def streaming_session(spark: SparkSession, partitions: int | None = None) -> Spa
     """A session for this library's streaming jobs, sharing ``spark``'s context.
 
     Keyed state is split into ``spark.sql.shuffle.partitions`` parts, fixed
-    when a query first starts.  The child session sets that number from the
-    cluster's parallelism (twice the default parallelism unless
-    ``partitions`` is given) and the RocksDB state store, leaving the
-    caller's session settings untouched.
+    when a query first starts.  The child session takes the caller's number
+    unless ``partitions`` is given, and sets the RocksDB state store, leaving
+    the caller's session settings untouched.
     """
     child = spark.newSession()
     checkpoint_root(spark)
     root = spark.conf.get(CHECKPOINT_DIR, None)
     if root and not child.conf.get(CHECKPOINT_DIR, None):
         child.conf.set(CHECKPOINT_DIR, root)
-    n = partitions or max(2 * spark.sparkContext.defaultParallelism, 1)
-    child.conf.set("spark.sql.shuffle.partitions", str(n))
+    child.conf.set("spark.sql.shuffle.partitions", str(partitions or spark.conf.get("spark.sql.shuffle.partitions")))
     use_rocksdb_state(child)
     return child

@@ -14,6 +14,8 @@ position table must know every key.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,9 +71,11 @@ def start_marker(checkpoint: str) -> str:
 def recorded_start(spark: SparkSession, source: str, checkpoint: str) -> int | None:
     """The greatest seq of the log when the query first started; recorded once.
 
-    None means the log was empty then, so every row counts.
+    None means the log was empty then, so every row counts.  A record that a
+    crash left half-written does not count: the next free name is taken.
     """
-    marker = start_marker(checkpoint)
+    tries = (start_marker(checkpoint) + (f"-{k}" if k else "") for k in count())
+    marker = next(m for m in tries if path_exists(spark, f"{m}/_SUCCESS") or not path_exists(spark, m))
     if not path_exists(spark, marker):
         end = spark.read.schema(schemas.TRADE_LOG).parquet(source).agg(F.max("seq").alias("end"))
         end.coalesce(1).write.mode("errorifexists").json(marker)

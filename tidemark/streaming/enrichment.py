@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     IntegerType,
     LongType,
@@ -42,10 +43,9 @@ STATE = StructType([
     StructField("lastTradePrice", StringType()),
     StructField("position", IntegerType()),
     StructField("visible_at", LongType()),
-    StructField("trade_seq", LongType()),
 ])
 MATCHES = StructType([
-    StructField("key", StringType()),
+    StructField("key", BinaryType()),
     StructField("seq", LongType()),
     StructField("symbol", StringType()),
     StructField("positionPrice", StringType()),
@@ -68,14 +68,14 @@ class LivePositionJoin(StatefulProcessor):
         row = initialState.sort_values("seq").iloc[-1]
         self._state.update((
             int(row["seq"]), bool(row["tombstone"]), _text(row["lastTradePrice"]),
-            _int(row["position"]), int(row["visible_at"]), None,
+            _int(row["position"]), int(row["visible_at"]),
         ))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
         state = self._state.get() if self._state.exists() else None
-        last_seq, last_tomb, last_price, last_pos, last_visible, last_trade = (
-            state if state is not None else (None, None, None, None, None, None)
+        last_seq, last_tomb, last_price, last_pos, last_visible = (
+            state if state is not None else (None, None, None, None, None)
         )
 
         positions = batch[batch["side"] == POSITION_SIDE].drop_duplicates("seq").sort_values("seq")
@@ -86,9 +86,7 @@ class LivePositionJoin(StatefulProcessor):
             visible = np.maximum(visible, last_visible)
         positions = positions.assign(at=visible)
 
-        trades = batch[batch["side"] == TRADE_SIDE].drop_duplicates("seq")
-        if last_trade is not None:
-            trades = trades[trades["seq"] > last_trade]
+        trades = batch[batch["side"] == TRADE_SIDE]
 
         events = pd.concat([positions, trades], ignore_index=True).sort_values(
             ["at", "side", "seq"], kind="mergesort"
@@ -123,11 +121,8 @@ class LivePositionJoin(StatefulProcessor):
             last_seq, last_tomb = int(newest["seq"]), bool(newest["tombstone"])
             last_price, last_pos = _text(newest["lastTradePrice"]), _int(newest["position"])
             last_visible = int(newest["at"])
-        if len(trades):
-            top = int(trades["seq"].max())
-            last_trade = top if last_trade is None else max(last_trade, top)
-        if last_seq is not None or last_trade is not None:
-            self._state.update((last_seq, last_tomb, last_price, last_pos, last_visible, last_trade))
+        if last_seq is not None:
+            self._state.update((last_seq, last_tomb, last_price, last_pos, last_visible))
         yield out
 
     def close(self) -> None:
@@ -142,17 +137,23 @@ def _int(v):
     return None if v is None or pd.isna(v) else int(v)
 
 
-def _events(trades: DataFrame, positions: DataFrame) -> DataFrame:
-    """Valid keyed trades and positions as one stream of keyed events."""
+def _events(trades: DataFrame, positions: DataFrame, copies: bool) -> DataFrame:
+    """Valid keyed trades and positions as one stream of keyed events.
+
+    Keys travel as bytes, as not every record key is valid UTF-8.  Copies of a
+    trade, if there can be any, are told by key and exact seq: a trade may well
+    arrive after later ones of its key.
+    """
     from tidemark.operators import records
 
-    t = records.keyed(records.valid_trades(trades)).select(
-        "key", "seq", F.unix_micros("ts").alias("at"), F.lit(TRADE_SIDE).alias("side"),
+    valid = records.keyed(records.valid_trades(trades))
+    t = (valid.dropDuplicates(["key", "seq"]) if copies else valid).select(
+        F.col("key").cast("binary").alias("key"), "seq", F.unix_micros("ts").alias("at"), F.lit(TRADE_SIDE).alias("side"),
         F.lit(None).cast("boolean").alias("tombstone"), F.lit(None).cast("string").alias("lastTradePrice"),
         F.lit(None).cast("int").alias("position"), "symbol", F.col("price").cast("string").alias("price"), "buySell",
     )
     p = records.keyed(records.valid_positions(positions)).select(
-        "key", "seq", F.unix_micros("ts").alias("at"), F.lit(POSITION_SIDE).alias("side"),
+        F.col("key").cast("binary").alias("key"), "seq", F.unix_micros("ts").alias("at"), F.lit(POSITION_SIDE).alias("side"),
         "tombstone", F.col("lastTradePrice").cast("string").alias("lastTradePrice"), "position",
         F.lit(None).cast("string").alias("symbol"), F.lit(None).cast("string").alias("price"),
         F.lit(None).cast("string").alias("buySell"),
@@ -162,29 +163,34 @@ def _events(trades: DataFrame, positions: DataFrame) -> DataFrame:
 
 def seed_state(position_log: DataFrame) -> DataFrame:
     """Starting state from a stored position log: the last valid row per key,
-    deletes and seq kept, with the key's greatest ts as its visible time."""
+    deletes and seq kept, with the key's greatest ts as its visible time.
+
+    A compacted log without ``ts`` serves as well: what it holds is visible to
+    every trade that comes later.
+    """
     from tidemark.operators import records
 
     valid = records.keyed(records.valid_positions(position_log))
     return valid.groupBy("key").agg(
         F.max_by(F.struct("seq", "tombstone", "lastTradePrice", "position"), "seq").alias("_last"),
-        F.max(F.unix_micros("ts")).alias("visible_at"),
+        (F.max(F.unix_micros("ts")) if "ts" in position_log.columns else F.lit(0).cast("long")).alias("visible_at"),
     ).select(
-        "key", "_last.seq", "_last.tombstone",
+        F.col("key").cast("binary").alias("key"), "_last.seq", "_last.tombstone",
         F.col("_last.lastTradePrice").cast("string").alias("lastTradePrice"), "_last.position", "visible_at",
     )
 
 
-def enrich_stream(trades: DataFrame, positions: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+def enrich_stream(trades: DataFrame, positions: DataFrame, seed: DataFrame | None = None, copies: bool = True) -> DataFrame:
     """Opportunities of a trade stream against a position stream, as a stream.
 
     ``seed`` (from ``seed_state``) loads existing positions before the first
     trade; it is applied only when the query starts on a new checkpoint.
+    ``copies=False`` is for trades that hold each record once.
     """
     # Ship this module's code with the processor, so Python workers need not
     # have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    grouped = _events(trades, positions).groupBy("key")
+    grouped = _events(trades, positions, copies).groupBy("key")
     matched = grouped.transformWithStateInPandas(
         statefulProcessor=LivePositionJoin(),
         outputStructType=MATCHES,
@@ -193,6 +199,6 @@ def enrich_stream(trades: DataFrame, positions: DataFrame, seed: DataFrame | Non
         initialState=seed.groupBy("key") if seed is not None else None,
     )
     return matched.select(
-        "key", "seq", "symbol", F.col("positionPrice").cast("double").alias("positionPrice"),
+        F.col("key").cast("string").alias("key"), "seq", "symbol", F.col("positionPrice").cast("double").alias("positionPrice"),
         F.col("tradePrice").cast("double").alias("tradePrice"), "buySell", "positionQuantity",
     )

@@ -64,9 +64,13 @@ def start_copy(stream: DataFrame, out: str, checkpoint: str, key_columns: list[s
 
 # ---------------------------------------------------------------- routing
 
-def routed_stream(trades: DataFrame, mode: str = records.QUARANTINE) -> DataFrame:
-    """Trades with their destination: buy, sell, or the quarantine for broken records."""
-    unique = trades.dropDuplicates(["seq"])
+def routed_stream(trades: DataFrame, mode: str = records.QUARANTINE, copies: bool = True) -> DataFrame:
+    """Trades with their destination: buy, sell, or the quarantine for broken records.
+
+    Rows sharing a ``seq`` are copies; ``copies=False`` is for trades that hold
+    each record once, where partitions may share a ``seq``.
+    """
+    unique = trades.dropDuplicates(["seq"]) if copies else trades
     if mode == records.FAIL:
         good, _ = records.check_required(unique, schemas.TRADE_FIELDS, records.FAIL)
         return routing.route(good).withColumn("errors", F.lit(None).cast("array<string>"))
@@ -77,9 +81,9 @@ def routed_stream(trades: DataFrame, mode: str = records.QUARANTINE) -> DataFram
 
 
 def start_routing(trades: DataFrame, out: str, checkpoint: str, mode: str = records.QUARANTINE,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, copies: bool = True) -> StreamingQuery:
     """Buy, sell and quarantine outputs as folders ``out/topic=<destination>``."""
-    routed = routed_stream(trades, mode).select(*TRADE_COLUMNS, "errors", "topic")
+    routed = routed_stream(trades, mode, copies).select(*TRADE_COLUMNS, "errors", "topic")
     writer = routed.writeStream.format("parquet").partitionBy("topic").option(
         "checkpointLocation", checkpoint
     ).outputMode("append")
@@ -168,10 +172,11 @@ def start_snapshot_enrichment(trades: DataFrame, position_log: DataFrame, out: s
 
 def start_live_enrichment(trades: DataFrame, positions: DataFrame, out: str, checkpoint: str,
                           seed: DataFrame | None = None, framed: bool = False,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          copies: bool = True) -> StreamingQuery:
     """Trades enriched live with their key's position; see ``tidemark.streaming.enrichment``."""
     use_rocksdb_state(trades.sparkSession)
-    matched = enrichment.enrich_stream(trades, positions, seed)
+    matched = enrichment.enrich_stream(trades, positions, seed, copies)
     if framed:
         matched = wire.encode_records(matched, schemas.OPPORTUNITY, avro.registry_header_hex(schemas.OPPORTUNITY_ID))
     writer = matched.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
@@ -273,18 +278,20 @@ def read_decoded_stream(spark: SparkSession, out: str, topic: str) -> DataFrame:
 # ---------------------------------------------------------------- the whole app
 
 def start_app(trades: DataFrame, positions: DataFrame, out: str, mode: str = records.QUARANTINE,
-              seed: DataFrame | None = None, framed: bool = False, available_now: bool = True) -> list[StreamingQuery]:
+              seed: DataFrame | None = None, framed: bool = False, available_now: bool = True,
+              copies: bool = True) -> list[StreamingQuery]:
     """Start the app's three queries: routing, live enrichment, price changelog.
 
     Outputs: ``out/routed`` (buy, sell and quarantine folders),
     ``out/opportunities`` and ``out/prices`` (updates per micro-batch; the
     prices topic is compacted by key).  Each query has its own checkpoint
     under ``out/_checkpoints`` and reads its inputs itself, so the three
-    advance independently.
+    advance independently.  ``copies=False`` is for logs whose copies are
+    already removed, as the decoding query does by partition and offset.
     """
     cp = f"{out}/_checkpoints"
     if framed:
-        routed = routed_stream(trades, mode)
+        routed = routed_stream(trades, mode, copies)
         good = routed.filter(F.col("topic") != QUARANTINE_TOPIC)
         messages = good.select(
             "topic", "seq", F.col("key").cast("binary").alias("key"),
@@ -294,10 +301,10 @@ def start_app(trades: DataFrame, positions: DataFrame, out: str, mode: str = rec
             "checkpointLocation", f"{cp}/routed").outputMode("append")
         routing_query = _trigger(writer, available_now).start(f"{out}/routed")
     else:
-        routing_query = start_routing(trades, f"{out}/routed", f"{cp}/routed", mode, available_now)
+        routing_query = start_routing(trades, f"{out}/routed", f"{cp}/routed", mode, available_now, copies)
     return [
         routing_query,
-        start_live_enrichment(trades, positions, f"{out}/opportunities", f"{cp}/opportunities", seed, framed, available_now),
+        start_live_enrichment(trades, positions, f"{out}/opportunities", f"{cp}/opportunities", seed, framed, available_now, copies),
         start_price_changelog(trades, f"{out}/prices", f"{cp}/prices", framed, available_now),
     ]
 
