@@ -50,6 +50,9 @@ def page_view(lang: str | None, source: str | None, size: int | None) -> list[fl
     return [*row, np.log1p(max(0, size or 0)) / 10]
 
 
+WIDTHS = len(text_view(None)), len(page_view(None, None, None))
+
+
 @dataclass
 class View:
     """A logistic classifier on scaled features and their squares, with its calibration."""
@@ -126,9 +129,9 @@ def co_train(rows: list[np.ndarray], label: np.ndarray, rounds: int = 5, sure: f
 
 def _rows(batch: pa.RecordBatch, names: list[str]) -> list[np.ndarray]:
     text, lang, source, size = (batch.column(names.index(c)) for c in ("text", "lang", "source", "n_chars"))
-    texts = np.array([text_view(text[i].as_py()) for i in range(batch.num_rows)]).reshape(batch.num_rows, -1)
+    texts = [text_view(text[i].as_py()) for i in range(batch.num_rows)]
     pages = [page_view(*row) for row in zip(lang.to_pylist(), source.to_pylist(), size.to_pylist(), strict=True)]
-    return [texts, np.array(pages).reshape(batch.num_rows, -1)]
+    return [np.array(x, float).reshape(-1, width) for x, width in zip((texts, pages), WIDTHS, strict=True)]
 
 
 def _features(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +153,8 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Model:
     sample = docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(F.broadcast(picked[0].union(picked[1])), "doc_id").select(*names)
     found = sample.mapInArrow(partial(_features, names=names), "doc_id long, quality long, text_view array<double>, page_view array<double>").collect()
     found.sort(key=lambda r: (crc32(str(r.doc_id).encode()), r.doc_id, r.text_view))
-    rows = [np.array([r[k] for r in found]).reshape(len(found), -1) for k in ("text_view", "page_view")]
-    return co_train(rows, np.array([-1 if r.quality is None else r.quality for r in found]))
+    rows = [np.array([r[k] for r in found], float).reshape(-1, width) for k, width in zip(("text_view", "page_view"), WIDTHS, strict=True)]
+    return co_train(rows, np.array([-1 if r.quality is None else r.quality for r in found], int))
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model, names: list[str]) -> Iterator[pa.RecordBatch]:

@@ -192,8 +192,10 @@ def _judged(batches: Iterator[pa.RecordBatch], forest: list[Tree], text: int) ->
     for batch in batches:
         texts = batch.column(text)
         found = [(i, *c) for i in range(len(texts)) for c in candidates(texts[i].as_py())]
-        rows = np.array([c[3] for c in found]).reshape(len(found), -1)
-        scores = np.mean([tree.predict(rows) for tree in forest], axis=0) if found else []
+        scores = []
+        if found:
+            rows = np.array([c[3] for c in found])
+            scores = np.mean([tree.predict(rows) for tree in forest], axis=0)
         lists = [[] for _ in range(len(texts))]
         for (i, start, length, _), score in zip(found, scores, strict=True):
             lists[i].append({"start": start, "length": length, "score": float(score)})

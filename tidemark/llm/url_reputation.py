@@ -64,7 +64,7 @@ def _levels(host: Column) -> list[Column]:
 
 def _strength() -> Column:
     """One row: the beta prior's strength, by the moments of the children's shares around their parent's."""
-    n, total = F.col("pages"), F.col("all_pages")
+    n, total = F.col("pages"), F.nullif(F.col("all_pages"), F.lit(0.0))
     share, mean = F.col("bad") / n, F.col("all_bad") / total
     even = mean * (1 - mean)
     spread, free, room = (F.sum(x) for x in (n * (share - mean) ** 2, even * (1 - n / total), even * (n - 1) * (1 - n / total)))
