@@ -105,7 +105,9 @@ def near_vectors(rows: DataFrame, limit: float = 0.93, passes: int = 10, window:
     dealt = dealt.select("component", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "own", "id", "copies", "embedding")
     links = dealt.repartition("component", "first", "second").sortWithinPartitions("component", "first", "second").mapInArrow(
         partial(_counted, limit=limit), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-    groups_of = members.select("id", "component").join(links, "id")
-    classes = classes.join(groups_of, "id", "left").select("label", "embedding", F.coalesce("links", "copies").alias("links"), F.coalesce("component", "id").alias("component"))
-    joined = rows.where("usable").join(classes, ["label", "embedding"]).select("vec_id", (F.col("links") - 1).alias("n_links"), F.col("component").alias("component_id"))
-    return joined.union(rows.where("not usable").select("vec_id", F.lit(0).cast("long"), F.col("vec_id").cast("long")))
+    groups_of = members.select("id", "component").join(stored(links, "counts"), "id")
+    classes = stored(classes.join(groups_of, "id", "left"), "groups").select("label", "embedding", F.coalesce("links", "copies").alias("links"), F.coalesce("component", "id").alias("component"))
+    usable = F.col("usable")
+    return rows.join(classes, ["label", "embedding"], "left").select(
+        "vec_id", F.when(usable, F.col("links") - 1).otherwise(0).alias("n_links"),
+        F.when(usable, F.col("component")).otherwise(F.col("vec_id").cast("long")).alias("component_id"))
