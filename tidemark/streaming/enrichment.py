@@ -1,8 +1,8 @@
 """Live stream-table enrichment: each trade sees its key's position as it streams in.
 
 Trades and position updates of a key meet in one keyed state processor.
-State is one row per key (the latest applied position, its visible time and
-the greatest trade seq already handled) with no timeout.  Within a
+State is one row per key (the latest applied position and its visible time)
+with no timeout.  Within a
 micro-batch a key's rows are ordered by (time, side, seq), positions before
 trades at equal times, with a position's time being its visible time (the
 greatest ts of its key up to its seq), so log order beats late timestamps.
