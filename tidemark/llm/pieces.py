@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding of whole texts.
 
-No piece reaches over the start of a marked word, so each distinct word is
-segmented once.  A Viterbi pass finds the best last piece for every prefix of
-a word.  Words are taken in sorted order, which walks the trie they form depth
-first: where a word shares a prefix with the one before, the forward scores of
+No piece reaches over the start of a marked word, nor over a border between a
+letter and another sign that no piece holds side by side.  Texts are cut there
+and each distinct part is segmented once.  A Viterbi pass finds the best last piece for every prefix of
+a part.  Parts are taken in sorted order, which walks the trie they form depth
+first: where one shares a prefix with the one before, the forward scores of
 that prefix are kept and only the rest is computed.
 
 Unigram models choose the path with the greatest sum of scores.  BPE models
@@ -18,8 +19,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import chain
-from os.path import commonprefix
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -62,13 +62,25 @@ class PieceModel:
         self.tails |= {piece: min(score, 0.0) for piece, (_, score) in self.pieces.items()}
         self.bytes = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(MARK, " ").encode() if p.type in (NORMAL, UNUSED)
                       else " ⁇ ".encode() if p.type == UNKNOWN else b"" for p in proto.pieces]
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.border = self._borders()
+        #: Numbers, as 32-bit integers, of the words met lately, and of those met before them.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.edges: dict[tuple[str, bool], list[tuple[str, float, float]]] = {}
 
     def __reduce__(self):
         return PieceModel, (self.model,)
 
+    def _borders(self) -> re.Pattern[str]:
+        """Finds places between a letter and another sign, in either order, that no piece reaches over."""
+        letters = {piece for piece in self.pieces if len(piece) == 1 and piece.isalpha()}
+        inside = set(chain.from_iterable(map(pairwise, self.pieces)))
+        after = letters | {b for a, b in inside if a in letters} | {MARK}
+        before = letters | {a for a, b in inside if b in letters} | {MARK}
+        one, follows, leads = ("".join(map(re.escape, sorted(x))) for x in (letters, after, before))
+        return re.compile(f"(?<=[{one}])(?=[^{follows}])|(?<=[^{leads}])(?=[{one}])")
+
     def merged(self, text: str) -> tuple[list[str], tuple[str, str]]:
         """The pieces that merging leaves, best-scored neighbours first, of equals the leftmost; and the last merge."""
         last = "", ""
@@ -156,7 +168,7 @@ class PieceModel:
             if self.merges and word.startswith(MARK * 2):  # merges of marks have equal scores: only their order decides
                 yield word, self.merged(word)[0]
                 continue
-            shared = len(commonprefix((before, word)))
+            shared = next((i for i, (a, b) in enumerate(zip(before, word, strict=False)) if a != b), min(len(before), len(word)))
             del ends[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 ends.append(self._best(word, end, ends))
@@ -181,11 +193,21 @@ class PieceModel:
     def encode_all(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The numbers of each text's pieces; none for a null or empty text."""
         found = [WORD.findall(self.normalize(text or "")) for text in texts]
-        if len(self.known) > KEPT:
-            self.known.clear()
-        new = {word for words in found for word in words if word not in self.known}
-        self.known.update((word, tuple(self._ids(pieces))) for word, pieces in self.segment(new))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in found]
+        if len(self.known) > KEPT // 2:
+            self.known, self.older = {}, self.known
+        cut = {word: self.border.split(word) for word in self._unknown(chain.from_iterable(found))}
+        for part, pieces in self.segment(self._unknown(chain.from_iterable(cut.values()))):
+            self.known[part] = np.fromiter(self._ids(pieces), np.int32).tobytes()
+        for word, parts in cut.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in found]
+
+    def _unknown(self, words: Iterable[str]) -> set[str]:
+        """The words not in ``known``, after taking over those that ``older`` has."""
+        new = set(words).difference(self.known)
+        kept = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in kept)
+        return new - kept
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece numbers; bytes that are no UTF-8 come out as replacement characters."""
@@ -211,7 +233,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], shared: Broadcast, text: int) ->
         yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*map(str, range(batch.num_columns + 1))])
 
 
-def _decoded(batches: Iterator[pa.RecordBatch], model: PieceModel, ids: int) -> Iterator[pa.RecordBatch]:
+def _decoded(batches: Iterator[pa.RecordBatch], shared: Broadcast, ids: int) -> Iterator[pa.RecordBatch]:
+    model = shared.value
     for batch in batches:
         texts = [None if (x := batch.column(ids)[i]).values is None else model.decode(x.values.to_pylist()) for i in range(batch.num_rows)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*map(str, range(batch.num_columns + 1))])
@@ -235,4 +258,5 @@ def decode(rows: DataFrame, model: PieceModel, pieces: str = "pieces", into: str
     back, except that the word mark U+2581 comes back as a space.
     """
     rows = rows.drop(into)
-    return rows.mapInArrow(partial(_decoded, model=model, ids=rows.columns.index(pieces)), widened(rows, into, "string"))
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+    return rows.mapInArrow(partial(_decoded, shared=shared, ids=rows.columns.index(pieces)), widened(rows, into, "string"))
