@@ -81,9 +81,10 @@ def enrich_asof(
     The search is a sort of positions and trades by time within
     (key, time bucket): each trade takes the last position before it in its
     bucket or, if there is none, the last position of the key's earlier
-    buckets, carried in from a small per-bucket table.  A hot key is thereby
-    spread over many tasks, and the trades are shuffled exactly once; copies
-    of a trade meet in the same sort and are dropped there.
+    buckets, carried in from a table with one row per key and bucket that
+    holds trades.  A hot key is thereby spread over as many tasks as there are
+    buckets; longer ones make the carried table smaller.  Copies of a trade
+    meet in the same sort and are dropped there.
     """
     bucket_micros = int(bucket_seconds * 1_000_000)
     pos = records.keyed(records.valid_positions(positions)).select(

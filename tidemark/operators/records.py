@@ -106,6 +106,10 @@ def check_required(
 def required_field_errors(
     df: DataFrame, fields: Sequence[str], exempt: Column | None = None, key: str = "key", seq: str = "seq"
 ) -> DataFrame:
-    """One row per record with a null required field: key, seq, errors."""
-    _, bad = check_required(one_per_seq(df, seq), fields, QUARANTINE, exempt, seq)
-    return bad.select(key, seq, "errors")
+    """One row per record with a null required field: key, seq, errors.
+
+    Copies are identical, so they are removed among the few bad rows only and
+    the log itself is never shuffled.
+    """
+    _, bad = check_required(df, fields, QUARANTINE, exempt, seq)
+    return one_per_seq(bad.select(key, seq, "errors"), seq)
