@@ -1,6 +1,7 @@
 """Near embeddings against an all-pairs comparison."""
 
 import numpy as np
+import pytest
 
 from tests.llm.test_simhash import plain_components
 from tidemark.llm.vectors import near_vectors
@@ -23,3 +24,21 @@ def test_links_and_groups_equal_all_pairs(spark, monkeypatch):
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")
     assert {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()} == expected
     assert near_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("pairs, passes, window, least", [(12, 1, 24, 1.0), (3000, 10, 1, 0.98)])
+def test_lone_pairs_are_found_across_partitions_and_in_large_labels(spark, pairs, passes, window, least):
+    rng = np.random.default_rng(8)
+    one, other = rng.normal(size=(2, pairs, 64))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (other * one).sum(axis=1)[:, None] * one
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    near = 0.931 * one + np.sqrt(1 - 0.931**2) * other
+    rows = [(2 * i + k, v.tolist(), 0) for i in range(pairs) for k, v in enumerate((one[i], near[i]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = near_vectors(table, passes=passes, window=window).where("n_links = 1 and component_id = vec_id - vec_id % 2").count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found >= least * len(rows)
