@@ -47,3 +47,28 @@ def test_odd_rows(spark):
     got = sorted((r.doc_id or 0, bytes(r.kept)) for r in repeats.without_repeats(docs, length=80).collect())
     assert got == [(0, b""), (7, b"!"), (7, b"other")]
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_passage_with_very_many_surroundings(spark, monkeypatch):
+    solve = repeats._repeat_rows
+
+    def watched(batches, length):
+        rows = list(batches)
+        sizes = Counter()
+        for batch in rows:
+            for anchor, windows in zip(batch.column(0).to_pylist(), batch.column(4).to_pylist(), strict=True):
+                sizes[anchor] += windows
+        assert max(sizes.values(), default=0) <= 50_000, "too much for one task"
+        yield from solve(iter(rows), length)
+
+    monkeypatch.setattr(repeats, "_repeat_rows", watched)
+    rng = random.Random(5)
+
+    def noise(n):
+        return "".join(rng.choice("abcdefgh") for _ in range(n))
+
+    footer, short = noise(230), noise(150)
+    texts = [noise(150) + (footer if i % 2 else short) + noise(150) for i in range(2400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == plain(texts, 200)

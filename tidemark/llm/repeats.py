@@ -12,11 +12,15 @@ windows are sorted as an enhanced suffix array, and a stack scan over the
 common prefixes walks the tree of prefix intervals.  An interval whose members
 have different bytes before them is a maximal repeat, with all its occurrences;
 the others are part of a longer one.
+
+A short string in very many texts with different surroundings gives its anchor
+more fragments than one task can hold.  Their windows are hashed whole and
+counted instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -32,6 +36,7 @@ from tidemark.llm.storage import stored
 ANCHOR = 32
 PART = 1 << 20
 TOGETHER = 20_000
+CROWDED = 50_000
 BASE = 0x9E3779B97F4A7C15
 KEY = ["doc_id", "text_key"]
 
@@ -174,6 +179,28 @@ def _parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([anchor, *own.columns, start, windows, pa.array(found, pa.binary())], ["anchor", *KEY, "start", "windows", "part"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """A hash of every window of the wanted fragments, as one list for each fragment."""
+    powers = _powers(BASE, 2 * length), _powers(pow(BASE, -1, 1 << 64), 2 * length)
+    for batch in _parts(batches, length):
+        found = []
+        for part in batch.column(5).to_pylist():
+            codes = np.frombuffer(part, np.uint8).astype(np.uint64) + np.uint64(1)
+            sums = np.r_[np.uint64(0), np.cumsum(codes * powers[0][: len(codes)])]
+            found.append(((sums[length:] - sums[:-length]) * powers[1][: len(sums) - length]).view(np.int64))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.list_(pa.int64()))], ["anchor", *KEY, "start", "hashes"])
+
+
+def _joined(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The spans that the repeated windows of each fragment cover together."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            at = np.sort(batch.column(2)[i].values.to_numpy())
+            cuts = np.flatnonzero(np.diff(at) > length)
+            own = batch.select([0, 1]).take(pa.array(np.full(len(cuts) + 1, i)))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(at[np.r_[0, cuts + 1]]), pa.array(at[np.r_[cuts, len(at) - 1]] + length)], [*KEY, "start", "end"])
+
+
 def _without(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
@@ -216,12 +243,22 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         shared.where("mixed").drop("mixed").join(mixed.where("times > 1").select("anchor", "content"), ["anchor", "content"]))
     whole = whole.select(*KEY, "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
-    wanted = mixed.select("anchor", "one.*").groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("wanted"))
     packed = texts.mapInArrow(partial(_packed, text=2), texts.schema)
-    edges = _with_key(packed, wanted, "inner").mapInArrow(
-        partial(_parts, length=length), f"anchor long, doc_id {kind}, text_key long, start long, windows int, part binary")
-    found = edges.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        partial(_repeat_rows, length=length), f"doc_id {kind}, text_key long, start long, end long")
+    span = f"doc_id {kind}, text_key long, start long, end long"
+
+    def cut_out(those: DataFrame, step: Callable, columns: str) -> DataFrame:
+        wanted = those.select("anchor", "one.*").groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("wanted"))
+        return _with_key(packed, wanted, "inner").mapInArrow(partial(step, length=length), f"anchor long, doc_id {kind}, text_key long, start long, {columns}")
+
+    crowded = stored(mixed.groupBy("anchor").agg(F.sum("one.windows").alias("windows")).where(F.col("windows") > CROWDED).select("anchor"), "crowded")
+    edges = cut_out(mixed.join(crowded, "anchor", "left_anti"), _parts, "windows int, part binary")
+    found = edges.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_repeat_rows, length=length), span)
+    if not crowded.isEmpty():
+        hashes = stored(cut_out(mixed.join(crowded, "anchor", "left_semi"), _windows, "hashes array<long>"), "windows")
+        windows = hashes.select("anchor", *KEY, "start", F.posexplode("hashes").alias("offset", "window"))
+        again = windows.groupBy("anchor", "window").agg(F.count("*").alias("times")).where("times > 1").drop("times")
+        hits = windows.join(again, ["anchor", "window"]).groupBy(*KEY, "start").agg(F.collect_list(F.col("start") + F.col("offset")).alias("at"))
+        found = found.union(hits.select(*KEY, "at").mapInArrow(partial(_joined, length=length), span))
 
     spans = stored(found.union(whole), "spans").groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("removed"))
     place = docs.columns.index("text")
