@@ -16,6 +16,8 @@ from tidemark.llm.html_text import extract, visible_text
     ("<div hidden><p>x<div>y</div></div>z<!-- no --></p></b>", "z"),
     ("<td>loose</td> text", "loose text"), ("a&nbsp;&nbsp;b", "a  b"), ("<div>" * 3000 + "deep", "deep"), ("<a <b> c", "c"),
     ("<table><tr><td><table><tr><td>in</table><td>out</table>", "in  out"),
+    ("<head><title>T</title><p>Hello", "Hello"), ("<html><head><meta charset=utf-8>\n<title>T</title>\nHello <b>you</b>", "Hello you"),
+    ("<head><noscript><img src=x>no</noscript><style>p{}</style><link href=x><h1>Top</h1></head>rest", "Top\n\nrest"),
 ])
 def test_layout(html, text):
     assert visible_text(html) == text

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 
 from tidemark.llm.storage import widened
 
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("head script style template noscript title iframe object audio video canvas svg math datalist".split())
+#: What a head can hold; any other start tag ends it.
+IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template".split())
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 BLOCKS = SPACED | set("address article aside body center dd details dialog div dt figcaption footer form header hgroup html legend li main menu nav option section summary tr caption".split())
@@ -107,6 +109,10 @@ class _Page(HTMLParser):
         return GAP if tag in SPACED and not (tag in ("ul", "ol") and self._around("li")) else BREAK
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            if tag in ("html", "head"):
+                return
+            self._close()
         if tag in BLOCKS and tag not in ("html", "body"):
             self._end({"p"}, SCOPE)
         if tag in ENDS:
@@ -169,6 +175,8 @@ class _Page(HTMLParser):
             around.parts.append(self._gap(element.tag))
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip(" \t\r\n\f"):
+            self._close()
         element = self.open[-1]
         if element.seen:
             data = data.translate(MARKS).replace("\xa0", SPACE)
