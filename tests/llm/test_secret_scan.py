@@ -23,3 +23,12 @@ def test_secrets_are_blanked_and_the_rest_stays(spark):
     assert texts == ['é set token = "[SECRET]" now, password=[SECRET]', rows[1][1], None, ""]
     assert [len(r.found) for r in found.collect()] == [2, 1, 0, 0]
     assert scan.scan(docs.limit(0), forest).count() == 0
+
+
+def test_values_of_any_signs_and_length_are_found(spark):
+    # All credentials here are made up for the test.
+    texts = ['login password="S3cure!Pass#24" ok', "db_password: k9#x, next", "api_key = QwJrTzLmXvBnPkHsGdFc", "The password is Tr0ub4dor&3.",
+             "Note: the secret garden opens at 10:30, see https://a.org/b", "password: required, token = None"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = scan.redacted(scan.scan(docs, scan.fit(scan.starter_findings()))).orderBy("doc_id")
+    assert [r.text for r in clean.collect()] == ['login password="[SECRET]" ok', "db_password: [SECRET], next", "api_key = [SECRET]", "The password is [SECRET].", *texts[4:]]

@@ -1,7 +1,8 @@
 """Secrets in documents: candidate strings judged by a random forest.
 
 Every run of 12 or more key-like characters with letters and digits is a
-candidate.  The forest reads its length, the changes between kinds of
+candidate, and so is every whole value after an assignment or a word such as
+"password", whatever its signs and length.  The forest reads its length, the changes between kinds of
 characters, how much of it is made of dictionary words, whether it is part of
 a path, and the words next to it, and removes the false positives: digests,
 identifiers, file names, placeholders.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +30,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import widened
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{12,}={0,2}")
+#: Where a value starts, and the value itself: in quotes, or up to white space or the next assignment.
+GIVEN = re.compile(r"(?:[=:]+>?(?!//)|(?:passw(?:or)?d|passphrase|pwd|secret|token|api.?key|access.?key|private.?key|credential|bearer)\w*[\"']?(?:\s+(?:is|was)\b)?)\s*", re.I)
+VALUE = re.compile(r"""\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|[\"']?([^\s\"'=:][^\s\"]*?)(?=[\"']?[,;.]?(?:[\s\"]|$)|[&,;|][\w.-]+[=:])""")
 BEFORE, AFTER = 48, 24
+LIKELY = 0.5
 FOUND = "array<struct<start:int,length:int,score:double>>"
 
 #: Words that tend to stand next to secrets, next to digests and identifiers, and next to made-up values.
@@ -36,6 +42,9 @@ SECRET_WORDS = re.compile(r"passw|pwd|secret|token|api.?key|access.?key|private.
 NAME_WORDS = re.compile(r"commit|sha-?\d|md5|digest|checksum|hash|etag|uuid|guid|revision|build|order|invoice|session.?id|version|file|image", re.I)
 SAMPLE_WORDS = re.compile(r"example|sample|dummy|placeholder|your|changeme|fake|xxxx|1234567|abcdef", re.I)
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
+NAMED = re.compile(r"(?:passw(?:or)?d|passphrase|pwd|secret(?!ar)|token|api.?key|access.?key|private.?key|credential)(?:s|[_-]\w+)?[\"']?\s*(?:[=:]+>?|\b(?:is|was)\b)\s*[\"']?$", re.I)
+#: What stands in the place of a value: types, states, references to variables, calls, masks.
+STAND_IN = re.compile(r"(?:null|none|nil|true|false|undefined|required|optional|string|str|text|bytes|int|hidden|missing|empty|invalid|expired|wrong|not|the|an?|your|my|no|yes|in|to|for)\W*|[*x.\-_•]+|<.*>|\[.*\]|\$.*|%\w+%|\{.*\}|[\w.]+[(\[].*|(?:self|os|process|config|settings|env|args)\..*", re.I)
 PATH = re.compile(r"/[\w.\-]*/|^/|\.\w{2,4}$")
 
 #: Common words and parts of identifiers, for dictionary coverage.
@@ -58,7 +67,7 @@ DICTIONARY = """access account action address admin agent alpha apple applicatio
     widget window world""".split()
 KNOWN = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 VOWELS = np.frombuffer(b"aeiou", np.uint8)
-KINDS = np.array([3 if c in b"+/_-=" else 0 if 48 <= c < 58 else 1 if 65 <= c < 91 else 2 for c in range(256)])
+KINDS = np.array([0 if 48 <= c < 58 else 1 if 65 <= c < 91 else 2 if 97 <= c < 123 or c > 127 else 3 for c in range(256)])
 
 
 def features(value: str, before: str, after: str) -> list[float]:
@@ -70,8 +79,8 @@ def features(value: str, before: str, after: str) -> list[float]:
     words = KNOWN.findall(value.lower())
     return [
         float(len(value)),
-        float((np.diff(kinds) != 0).mean()),
-        float((np.diff(vowels) != 0).mean()),
+        float((np.diff(kinds) != 0).sum() / max(1, len(kinds) - 1)),
+        float((np.diff(vowels) != 0).sum() / max(1, len(kinds) - 1)),
         *shares.tolist(),
         len(np.unique(codes)) / min(len(codes), 40),
         float(re.fullmatch(r"[0-9a-fA-F\-]+", value) is not None),
@@ -81,17 +90,30 @@ def features(value: str, before: str, after: str) -> list[float]:
         float(NAME_WORDS.search(before) is not None),
         float(SAMPLE_WORDS.search(value) is not None or SAMPLE_WORDS.search(near) is not None),
         float(ASSIGNED.search(before) is not None),
+        float(NAMED.search(before) is not None),
+        float(STAND_IN.fullmatch(value) is not None),
+        float(" " in value),
     ]
 
 
 def candidates(text: str | None) -> Iterator[tuple[int, int, list[float]]]:
-    """``(start, length, features)`` of every candidate, offsets in characters."""
+    """``(start, length, features)`` of every candidate, offsets in characters; some may overlap."""
     text = text or ""
-    for m in CANDIDATE.finditer(text):
-        value = m.group()
-        if re.search("[0-9]", value) and re.search("[A-Za-z]", value):
-            around = text[max(0, m.start() - BEFORE) : m.start()], text[m.end() : m.end() + AFTER]
-            yield m.start(), len(value), features(value, *around)
+    spans = {m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m.group()) and re.search("[A-Za-z]", m.group())}
+    spans |= {m.span(m.lastindex) for start in GIVEN.finditer(text) if (m := VALUE.match(text, start.end()))}
+    for start, end in sorted(spans):
+        around = text[max(0, start - BEFORE) : start], text[end : end + AFTER]
+        yield start, end - start, features(text[start:end], *around)
+
+
+def apart(found: list[dict]) -> list[dict]:
+    """Candidates that do not overlap, in order: likely secrets first, then longer ones."""
+    kept: list[dict] = []
+    for c in sorted(found, key=lambda c: (c["score"] < LIKELY, -c["length"], c["start"])):
+        at = bisect_left(kept, c["start"], key=lambda k: k["start"])
+        if (at == 0 or kept[at - 1]["start"] + kept[at - 1]["length"] <= c["start"]) and (at == len(kept) or c["start"] + c["length"] <= kept[at]["start"]):
+            kept.insert(at, c)
+    return kept
 
 
 @dataclass
@@ -166,7 +188,22 @@ def starter_findings(each: int = 120, seed: int = 29) -> list[tuple[str, str, st
     def name(*names):
         return rng.choice(names) + rng.choice(["=", ": ", " = \"", "=\"", "\": \""])
 
+    def password():
+        signs = list(some(mixed, 3, 14) + some("!#$%&*+?@^~.:-=", 1, 4))
+        rng.shuffle(signs)
+        return rng.choice(["".join(signs), some(mixed, 5, 11), word(5, 9) + some("0123456789", 1, 4), word(6, 14), some(mixed[:52], 16, 40)])
+
+    named = "password", "passwd", "pwd", "db_password", "secret", "api_key", "Password", "token"
     shapes = [
+        (1, lambda: (prose() + name(*named), password())),
+        (1, lambda: (prose() + name(*named), password())),
+        (1, lambda: (prose() + rng.choice(["password is ", "the password was ", "passphrase: "]), password())),
+        (1, lambda: (prose() + f"postgres://{word()}:", password() + "@" + word())),
+        (0, lambda: (prose() + rng.choice(["secret ", "token ", "password ", "bearer ", "secrets "]), rng.choice([word(), rng.choice(DICTIONARY)]))),
+        (0, lambda: (prose() + word() + rng.choice([": ", " = ", "=", ":", ": \""]), rng.choice([word(), rng.choice(DICTIONARY), word().capitalize(), some("0123456789", 1, 6)]))),
+        (0, lambda: (prose() + word() + rng.choice([": ", " = ", "=", ": \""]), rng.choice([word() + "(" + word() + ")", word() + "." + word(), " ".join(word() for _ in range(4)), password()]))),
+        (0, lambda: (prose() + some("0123456789", 1, 2) + ":", some("012345", 2))),
+        (0, lambda: (prose() + name(*named), rng.choice(["null", "None", "string", "required", "********", "<password>", "${PASSWORD}", "$TOKEN", "get_secret()", "os.environ", "the", "your"]))),
         (1, lambda: (prose(), rng.choice(["AKIA", "ASIA"]) + some(upper, 16))),
         (1, lambda: (prose() + name("aws_key", "access_key", "key"), rng.choice(["AKIA", "ASIA"]) + some(upper, 16))),
         (1, lambda: (prose() + name("password", "passwd", "pwd", "db_password"), some(rng.choice([hexa, mixed]), 12, 24))),
@@ -199,7 +236,7 @@ def _judged(batches: Iterator[pa.RecordBatch], forest: list[Tree], text: int) ->
         lists = [[] for _ in range(len(texts))]
         for (i, start, length, _), score in zip(found, scores, strict=True):
             lists[i].append({"start": start, "length": length, "score": float(score)})
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, kind)], [*map(str, range(batch.num_columns)), "found"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([apart(x) for x in lists], kind)], [*map(str, range(batch.num_columns)), "found"])
 
 
 def scan(docs: DataFrame, forest: list[Tree], into: str = "candidates") -> DataFrame:
