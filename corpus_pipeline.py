@@ -28,10 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of SimHash near copies.
 
-    Rows without an id stay: nothing could name them.
+    Where that id is stored more than once, one of its rows stays.  Rows
+    without an id all stay: nothing could name them.
     """
-    copies = stored(simhash.near_copies(docs, words=3, radius=3), "copies").where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = stored(simhash.near_copies(docs, words=3, radius=3), "copies")
+    copies = groups.where("doc_id != component_id").select("doc_id")
+    again = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.join(again, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(copies.union(again), "doc_id", "left_anti").select(*docs.columns).union(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
