@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, html_text, pieces, quality, repeats, secret_scan, simhash, toxicity, vectors
+from tidemark.llm import chat, decontamination, html_text, pieces, quality, repeats, secret_scan, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scored = quality.score(docs, quality.fit(docs, _table(spark, folder, "labels").where(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).alias("keep"))
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Sizes and digests of formatted chats ``(conv_id, record)``, taken from what the training text and its loss mask hold."""
+    parts = chat.canonical_turns(records).select("conv_id", chat.segments(F.col("turns")).alias("parts"))
+    read = parts.select("conv_id", "parts", chat.whole_text(F.col("parts")).alias("formatted"))
+    read = read.withColumn("turns", chat.turns_of(F.col("formatted")))
+    learned = F.array_join(F.transform(F.filter("parts", lambda p: p.loss), lambda p: chat.unescaped(p.text)), "")
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
