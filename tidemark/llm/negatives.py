@@ -26,7 +26,7 @@ from tidemark.llm.storage import stored
 
 ROWS = 8192
 SEGMENTS = 4, 16
-SEEDS = 64
+AT_ONCE = 64
 #: Scores below this size are exact in double precision.
 EXACT = 2.0**52
 #: Squared lengths below this size keep all scores within 64 bits.
@@ -43,85 +43,96 @@ def summary(vectors: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]
 
 
 class Block:
-    """Vectors of one length with the summaries that bound their scores."""
+    """Vectors of one length, by id, with the summaries that bound their scores."""
 
-    def __init__(self, rows: pa.RecordBatch):
-        self.ids = rows.column("id").to_numpy()
-        self.labels = rows.column("label").to_numpy(zero_copy_only=False)
-        whole = rows.column("vector").flatten().to_numpy().reshape(len(rows), -1)
+    def __init__(self, rows: pa.RecordBatch, by: str):
+        self.rows = rows.sort_by(by)
+        self.ids = self.rows.column("id").to_numpy()
+        self.labels = self.rows.column("label").to_numpy(zero_copy_only=False)
+        whole = self.rows.column("vector").combine_chunks().flatten().to_numpy().reshape(len(self.ids), -1)
         vectors = whole.astype(float)
         self.lengths = np.linalg.norm(vectors, axis=1)
         self.vectors = vectors if (self.lengths**2 < EXACT).all() else whole
         self.levels = [summary(vectors, n) for n in SEGMENTS]
 
-    def bounds(self, anchors: Block, a: int, among: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """No score of anchor ``a`` with the rows ``among`` lies outside of these two."""
-        (mean, spread), (own_mean, own_spread) = self.levels[level], anchors.levels[level]
-        middle, reach = mean[among] @ own_mean[a], spread[among] @ own_spread[a]
-        reach += 0.5 + 1e-12 * anchors.lengths[a] * self.lengths[among]  # rounding
+    def bounds(self, own: slice, rows: Block, those: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """No score of the vectors ``own`` with ``those`` of ``rows`` lies outside of these two."""
+        (mean, spread), (other_mean, other_spread) = self.levels[level], rows.levels[level]
+        middle, reach = mean[own] @ other_mean[those].T, spread[own] @ other_spread[those].T
+        reach += 0.5 + 1e-12 * np.outer(self.lengths[own], rows.lengths[those])  # rounding
         return middle - reach, middle + reach
 
-    def scores(self, anchors: Block, a: int, among: np.ndarray) -> np.ndarray:
-        kind = np.result_type(self.vectors, anchors.vectors) if self.vectors.dtype == anchors.vectors.dtype else np.int64
-        return (self.vectors[among].astype(kind) @ anchors.vectors[a].astype(kind)).astype(np.int64)
+    def scores(self, own: slice, rows: Block, those: np.ndarray) -> np.ndarray:
+        a, b = self.vectors[own], rows.vectors[those]
+        if a.dtype != b.dtype:
+            a, b = a.astype(np.int64), b.astype(np.int64)
+        return (a @ b.T).astype(np.int64)
 
-    def best(self, anchors: Block, a: int, among: np.ndarray, windows: list[tuple[int, int]], count: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window of scores: the ``count`` best rows ``among`` those within it, and their scores.
 
-        The rows of greatest upper bound are scored first; they tell how good
-        the others must be.
-        """
-        def chosen(rows: np.ndarray, scores: np.ndarray) -> Iterator[np.ndarray]:
-            order = np.lexsort((self.ids[rows], -scores))
-            for least, most in windows:
-                yield order[(scores[order] >= least) & (scores[order] <= most)][:count]
+def _best(anchors: Block, rows: Block, same: bool, windows: list[list[tuple[int, int]]], count: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each anchor and each of its windows of scores: the ``count`` best rows within, and their scores.
 
-        least, most = min(w[0] for w in windows), max(w[1] for w in windows)
+    Rows have the anchor's label if ``same``, else another one.  For a few
+    anchors at once, rows that the bounds rule out for all of them are dropped
+    level by level; the rest is scored.
+    """
+    for at in range(0, len(anchors.ids), AT_ONCE):
+        own = slice(at, at + AT_ONCE)
+        asking = [a for a in range(at, min(at + AT_ONCE, len(anchors.ids))) if windows[a]]
+        least = np.array([min((w[0] for w in windows[a]), default=np.inf) for a in range(at, at + AT_ONCE) if a < len(anchors.ids)], float)
+        most = np.array([max((w[1] for w in windows[a]), default=-np.inf) for a in range(at, at + AT_ONCE) if a < len(anchors.ids)], float)
+        those = np.flatnonzero(np.isin(rows.labels, anchors.labels[own])) if same else np.arange(len(rows.ids))
+        fits = ((anchors.labels[own, None] == rows.labels[those]) == same) & (anchors.ids[own, None] != rows.ids[those])
         for level in range(len(SEGMENTS)):
-            low, high = self.bounds(anchors, a, among, level)
-            open_ = (high >= least) & (low <= most)
-            among, high = among[open_], high[open_]
-            if len(among) > SEEDS:
-                seeds = among[np.argpartition(high, -SEEDS)[-SEEDS:]]
-                scores = self.scores(anchors, a, seeds)
-                least = min(int(scores[hit[-1]]) if len(hit) == count else w[0] for w, hit in zip(windows, chosen(seeds, scores), strict=True))
-                among = among[high >= least]
-        scores = self.scores(anchors, a, among)
-        return [(among[hit], scores[hit]) for hit in chosen(among, scores)]
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Block, pa.RecordBatch]]:
+            low, high = anchors.bounds(own, rows, those, level)
+            if same and len(those) > count:  # as many rows score at least this
+                sure = np.partition(np.where(fits, low, -np.inf), -count, axis=1)[:, -count]
+                least = np.maximum(least, sure)
+            open_ = (fits & (high >= least[:, None]) & (low <= most[:, None])).any(axis=0)
+            those, fits = those[open_], fits[:, open_]
+        scores = anchors.scores(own, rows, those)
+        for a in asking:
+            near = np.flatnonzero(fits[a - at] & (scores[a - at] >= least[a - at]))
+            near = near[np.argsort(-scores[a - at, near], kind="stable")]  # rows are in order of id
+            ranked = scores[a - at, near]
+            for k, (lowest, highest) in enumerate(windows[a]):
+                first = np.searchsorted(-ranked, -highest)
+                hit = slice(first, min(first + count, np.searchsorted(-ranked, -lowest, "right")))
+                yield a, k, rows.ids[those[near[hit]]], ranked[hit]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, Block]]:
     """The anchors and rows of each pair of blocks that has both."""
     for part in groups(batches, 3):
-        asks = part.column("asks")
-        anchors, rows = part.filter(asks), part.filter(pc.invert(asks))
+        part = pa.Table.from_batches([part])
+        anchors, rows = part.filter(pc.field("asks")), part.filter(~pc.field("asks"))
         if len(anchors) and len(rows):
-            yield Block(anchors), Block(rows), anchors
+            yield Block(anchors, "label"), Block(rows, "id")
+
+
+def _table(columns: list[str], found: list[tuple]) -> pa.RecordBatch:
+    """One row for each id found, beside what it was found for."""
+    sizes = [len(ids) for *_, ids, _ in found]
+    keys = [np.repeat(np.array(x, np.int64), sizes) for x in zip(*(f[:-2] for f in found), strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (*keys, *(np.concatenate([f[k] for f in found]) for k in (-2, -1)))], columns)
 
 
 def _positives(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
     """The best rows of each anchor's own label."""
-    everything = [(-(1 << 63), (1 << 63) - 1)]
-    for anchors, rows, _ in _blocks(batches):
-        for label in np.unique(anchors.labels):
-            same = np.flatnonzero(rows.labels == label)
-            for a in np.flatnonzero(anchors.labels == label):
-                (found, scores), = rows.best(anchors, a, same[rows.ids[same] != anchors.ids[a]], everything, count)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), anchors.ids[a])), pa.array(rows.ids[found]), pa.array(scores)], ["anchor_id", "id", "score"])
+    everything = [(1 - (1 << 63), (1 << 63) - 1)]
+    for anchors, rows in _blocks(batches):
+        found = _best(anchors, rows, True, [everything] * len(anchors.ids), count)
+        yield _table(["anchor_id", "id", "score"], [(anchors.ids[a], ids, scores) for a, _, ids, scores in found])
 
 
 def _negatives(batches: Iterator[pa.RecordBatch], count: int, low: int, high: int) -> Iterator[pa.RecordBatch]:
     """The best rows of other labels whose score lies in the window below each positive's."""
-    for anchors, rows, given in _blocks(batches):
-        for label in np.unique(anchors.labels):
-            others = np.flatnonzero(rows.labels != label)
-            for a in np.flatnonzero(anchors.labels == label):
-                positives = [(p, -(-low * p["score"] // 100), high * p["score"] // 100) for p in given.column("positives")[int(a)].as_py() or ()]
-                positives = [p for p in positives if p[1] <= p[2]]
-                if positives:
-                    for (p, *_), (found, scores) in zip(positives, rows.best(anchors, a, others, [p[1:] for p in positives], count), strict=True):
-                        same = (pa.array(np.full(len(found), x)) for x in (anchors.ids[a], p["id"], p["score"]))
-                        yield pa.RecordBatch.from_arrays([*same, pa.array(rows.ids[found]), pa.array(scores)], ["anchor_id", "positive_id", "positive_score", "id", "score"])
+    for anchors, rows in _blocks(batches):
+        given = [[p for p in found if p["score"] >= 0] for found in anchors.rows.column("positives").to_pylist()]
+        windows = [[(-(-low * p["score"] // 100), high * p["score"] // 100) for p in found] for found in given]
+        found = [(anchors.ids[a], given[a][k]["id"], given[a][k]["score"], ids, scores) for a, k, ids, scores in _best(anchors, rows, False, windows, count)]
+        if found:
+            yield _table(["anchor_id", "positive_id", "positive_score", "id", "score"], found)
 
 
 def hard_negatives(rows: DataFrame, anchors: Column, positives: int = 5, negatives: int = 3, low: int = 50, high: int = 95, scale: int = 256) -> DataFrame:
