@@ -17,7 +17,7 @@ from tidemark import schemas
 from tidemark.operators import records, tables
 from tidemark.plans import batch
 from tidemark.sources import streams
-from tidemark.streaming import enrichment, jobs
+from tidemark.streaming import jobs
 from tidemark.streaming.tables import KeyedTable
 
 EPOCH = 1772438400  # 2026-03-02 08:00:00 UTC
@@ -146,7 +146,7 @@ def test_live_key_need_not_be_utf8(spark, root):
     trades, positions = _logs(spark, root)
     for log, row in ((positions, position(1, "A", 1, price=10.0)), (trades, trade(100, "A", 5))):
         frame = spark.createDataFrame([row], log.schema).withColumn("key", F.unhex(F.lit("FFFE")).cast("string"))
-        frame.write.mode("append").parquet(log.path)
+        frame.coalesce(1).write.mode("append").parquet(log.path)
     assert _live(spark, root, trades, positions) == {100: 10.0}
 
 
@@ -156,7 +156,7 @@ def test_live_starts_from_a_compacted_log(spark, root, small):
     compacted = batch.compact_position_log(spark, small)
     held = compacted.where("not tombstone and key is not null").orderBy("seq").first()
     trades.add([trade(100, held.key, 5)])
-    assert _live(spark, root, trades, positions, enrichment.seed_state(compacted)) == {100: held.lastTradePrice}
+    assert _live(spark, root, trades, positions, compacted) == {100: held.lastTradePrice}
 
 
 def test_live_delete_gives_nothing(spark, root):
@@ -177,7 +177,7 @@ def test_live_no_back_fill(spark, root):
 
 
 def _seed(spark, rows):
-    return enrichment.seed_state(spark.createDataFrame(rows, schemas.POSITION_LOG))
+    return tables.current_positions(spark.createDataFrame(rows, schemas.POSITION_LOG), keep_deleted=True)
 
 
 def test_live_stale_update_is_ignored(spark, root):
@@ -213,19 +213,35 @@ def test_live_equals_asof_over_whole_logs(spark, small):
     assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
 
 
-def test_keyed_table_replay_is_harmless(spark, root, small):
-    table = KeyedTable(spark, f"{root}/table", tombstone="tombstone")
+@pytest.mark.parametrize("merge_every", [1, 2, 16])
+def test_keyed_table_replay_is_harmless(spark, root, small, merge_every):
+    table = KeyedTable(spark, f"{root}/table", tombstone="tombstone", buckets=4, merge_every=merge_every)
     changes = jobs.position_changes(batch.read_positions(spark, small))
-    first, second = changes.filter("seq < 45000"), changes.filter("seq >= 45000")
-    table.merge(first, 0)
-    table.merge(second, 1)
+    parts = [changes.filter(f"seq % 5 = {k}") for k in range(5)]
+    for k, part in enumerate(parts):
+        table.merge(part, k)
     before = spark_rows(table.read(), tables.POSITION_COLUMNS)
-    table.merge(second, 1)
-    assert spark_rows(table.read(), tables.POSITION_COLUMNS) == before
+    table.merge(parts[-1], 4)
+    reopened = KeyedTable(spark, f"{root}/table", tombstone="tombstone", buckets=9)
+    assert spark_rows(reopened.read(), tables.POSITION_COLUMNS) == before
     want = batch.positions_latest(spark, small)
     assert before == spark_rows(want, tables.POSITION_COLUMNS)
 
 
+def test_keyed_table_rewrites_only_what_changed(spark, root, small):
+    table = KeyedTable(spark, f"{root}/table", tombstone="tombstone", buckets=8, merge_every=2)
+    changes = jobs.position_changes(batch.read_positions(spark, small))
+    table.merge(changes, 0)
+    table.merge(changes.limit(0), 1)
+    key = changes.first().key
+    for k in (2, 3):
+        table.merge(changes.filter(F.col("key") == key), k)
+    assert len(glob.glob(f"{table.path}/merged/1/bucket=*")) == 8
+    assert len(glob.glob(f"{table.path}/*/[23]/bucket=*")) == 3  # two change sets and one merged bucket
+    want = batch.positions_latest(spark, small)
+    assert spark_rows(table.read(), tables.POSITION_COLUMNS) == spark_rows(want, tables.POSITION_COLUMNS)
+
+
 def test_changelog_last_row_per_key_is_latest_price(spark, root, small):
     full = batch.read_trades(spark, small).orderBy("seq").collect()
     log = Log(spark, root, schemas.TRADE_LOG)

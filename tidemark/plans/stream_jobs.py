@@ -16,7 +16,7 @@ from tidemark.operators import records
 from tidemark.plans import batch
 from tidemark.session import fresh_folder, streaming_session, use_rocksdb_state
 from tidemark.sources import logs, streams
-from tidemark.streaming import jobs
+from tidemark.streaming import enrichment, jobs
 from tidemark.streaming.tables import KeyedTable
 from tidemark.plans.wire_jobs import catalog
 
@@ -122,7 +122,7 @@ def opportunities_stream(spark: SparkSession, folder: str) -> DataFrame:
     trades = streams.read_trades_stream(spark, _trade_source(folder), f"{work}/checkpoint", streams.EARLIEST)
     positions = streams.read_positions_stream(spark, _position_source(folder))
     jobs.run_to_end(jobs.start_live_enrichment(trades, positions, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    return enrichment.read_opportunities(spark, f"{work}/out")
 
 
 def _decode_stream(spark: SparkSession, folder: str, topic: str, mode: str) -> DataFrame:

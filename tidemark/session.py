@@ -59,6 +59,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the running job itself has written."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def streaming_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
     """A session for this library's streaming jobs, sharing ``spark``'s context.
 

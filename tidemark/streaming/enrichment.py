@@ -1,204 +1,101 @@
-"""Live stream-table enrichment: each trade sees its key's position as it streams in.
-
-Trades and position updates of a key meet in one keyed state processor.
-State is one row per key (the latest applied position and its visible time)
-with no timeout.  Within a
-micro-batch a key's rows are ordered by (time, side, seq), positions before
-trades at equal times, with a position's time being its visible time (the
-greatest ts of its key up to its seq), so log order beats late timestamps.
-Across micro-batches arrival order rules: a later position never revises an
-earlier trade's output.  A position update whose seq is not newer than the
-state's is ignored, and so is a trade seq already handled (a copy).
-
-The state can be seeded from the compacted position log (deletes and seq
-kept); on restart the checkpointed state is resumed and the seed is not
-applied again.  Doubles travel through Python as their exact decimal text,
-since a pandas float column cannot tell NaN from null.
+"""Live enrichment: each trade sees its key's position as both logs stream in.
+
+A trade sees, among its key's positions, the one with the greatest ``seq`` that
+came in an earlier micro-batch, or in its own and visible at or before the
+trade's time.  The visible time of a position is the greatest ``ts`` of its key
+up to its ``seq``, so log order beats late timestamps.  Later positions never
+revise earlier output.
+
+The current position of each key is kept in a ``KeyedTable`` beside the
+checkpoint.  Every micro-batch is an as-of join of its trades to that table and
+to its own positions, cut by key and time, so no task holds a hot key.  Table
+and output are filed by batch number: a replayed batch writes the same again,
+and a restart goes on from the table without the seed.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-STATE = StructType([
-    StructField("seq", LongType()),
-    StructField("tombstone", BooleanType()),
-    StructField("lastTradePrice", StringType()),
-    StructField("position", IntegerType()),
-    StructField("visible_at", LongType()),
-])
-MATCHES = StructType([
-    StructField("key", BinaryType()),
-    StructField("seq", LongType()),
-    StructField("symbol", StringType()),
-    StructField("positionPrice", StringType()),
-    StructField("tradePrice", StringType()),
-    StructField("buySell", StringType()),
-    StructField("positionQuantity", IntegerType()),
-])
-EVENT_COLUMNS = ["key", "seq", "at", "side", "tombstone", "lastTradePrice", "position", "symbol", "price", "buySell"]
-POSITION_SIDE = 0
-TRADE_SIDE = 1
-
-
-class LivePositionJoin(StatefulProcessor):
-    """Keyed processor joining each trade to the key's current position."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("position", STATE)
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.sort_values("seq").iloc[-1]
-        self._state.update((
-            int(row["seq"]), bool(row["tombstone"]), _text(row["lastTradePrice"]),
-            _int(row["position"]), int(row["visible_at"]),
-        ))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        state = self._state.get() if self._state.exists() else None
-        last_seq, last_tomb, last_price, last_pos, last_visible = (
-            state if state is not None else (None, None, None, None, None)
-        )
-
-        positions = batch[batch["side"] == POSITION_SIDE].drop_duplicates("seq").sort_values("seq")
-        if last_seq is not None:
-            positions = positions[positions["seq"] > last_seq]
-        visible = positions["at"].cummax()
-        if last_visible is not None:
-            visible = np.maximum(visible, last_visible)
-        positions = positions.assign(at=visible)
-
-        trades = batch[batch["side"] == TRADE_SIDE]
-
-        events = pd.concat([positions, trades], ignore_index=True).sort_values(
-            ["at", "side", "seq"], kind="mergesort"
-        ).reset_index(drop=True)
-        # Index of the last position at or before each event (-1: none in this batch).
-        is_position = (events["side"] == POSITION_SIDE).to_numpy()
-        last_index = np.where(is_position, np.arange(len(events)), -1)
-        if len(events):
-            last_index = np.maximum.accumulate(last_index)
-        from_batch = last_index >= 0
-        at = np.clip(last_index, 0, None)
-        tombs = events["tombstone"].astype("boolean").fillna(False).to_numpy(dtype=bool)
-        if last_seq is None:
-            exists, tomb = from_batch, np.where(from_batch, tombs[at], True)
-        else:
-            exists, tomb = np.ones(len(events), dtype=bool), np.where(from_batch, tombs[at], bool(last_tomb))
-        emit = ~is_position & exists & ~tomb
-        price = np.where(from_batch, events["lastTradePrice"].to_numpy(dtype=object)[at], last_price)
-        size = np.where(from_batch, events["position"].to_numpy(dtype=object)[at], last_pos)
-        out = pd.DataFrame({
-            "key": events["key"][emit],
-            "seq": events["seq"][emit],
-            "symbol": events["symbol"][emit],
-            "positionPrice": price[emit],
-            "tradePrice": events["price"][emit],
-            "buySell": events["buySell"][emit],
-            "positionQuantity": pd.array([int(x) for x in size[emit]], dtype="Int32"),
-        })
-
-        if len(positions):
-            newest = positions.iloc[-1]
-            last_seq, last_tomb = int(newest["seq"]), bool(newest["tombstone"])
-            last_price, last_pos = _text(newest["lastTradePrice"]), _int(newest["position"])
-            last_visible = int(newest["at"])
-        if last_seq is not None:
-            self._state.update((last_seq, last_tomb, last_price, last_pos, last_visible))
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
-def _text(v):
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v)
-
-
-def _int(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _events(trades: DataFrame, positions: DataFrame, copies: bool) -> DataFrame:
-    """Valid keyed trades and positions as one stream of keyed events.
-
-    Keys travel as bytes, as not every record key is valid UTF-8.  Copies of a
-    trade, if there can be any, are told by key and exact seq: a trade may well
-    arrive after later ones of its key.
-    """
-    from tidemark.operators import records
-
-    valid = records.keyed(records.valid_trades(trades))
-    t = (valid.dropDuplicates(["key", "seq"]) if copies else valid).select(
-        F.col("key").cast("binary").alias("key"), "seq", F.unix_micros("ts").alias("at"), F.lit(TRADE_SIDE).alias("side"),
-        F.lit(None).cast("boolean").alias("tombstone"), F.lit(None).cast("string").alias("lastTradePrice"),
-        F.lit(None).cast("int").alias("position"), "symbol", F.col("price").cast("string").alias("price"), "buySell",
-    )
-    p = records.keyed(records.valid_positions(positions)).select(
-        F.col("key").cast("binary").alias("key"), "seq", F.unix_micros("ts").alias("at"), F.lit(POSITION_SIDE).alias("side"),
-        "tombstone", F.col("lastTradePrice").cast("string").alias("lastTradePrice"), "position",
-        F.lit(None).cast("string").alias("symbol"), F.lit(None).cast("string").alias("price"),
-        F.lit(None).cast("string").alias("buySell"),
-    )
-    return t.unionByName(p)
-
-
-def seed_state(position_log: DataFrame) -> DataFrame:
-    """Starting state from a stored position log: the last valid row per key,
-    deletes and seq kept, with the key's greatest ts as its visible time.
-
-    A compacted log without ``ts`` serves as well: what it holds is visible to
-    every trade that comes later.
-    """
-    from tidemark.operators import records
+from pyspark.sql.streaming import DataStreamWriter
+
+from tidemark.operators import joins, records, tables
+from tidemark.session import path_exists, remove_folder
+from tidemark.streaming.tables import KeyedTable
+
+POSITION = ["seq", "tombstone", "lastTradePrice", "position"]
+ARRIVED = """side int, key string, seq bigint, ts timestamp, tombstone boolean, lastTradePrice double, position int,
+symbol string, price double, buySell string"""
+SEED_BATCH = -1
 
-    valid = records.keyed(records.valid_positions(position_log))
-    return valid.groupBy("key").agg(
-        F.max_by(F.struct("seq", "tombstone", "lastTradePrice", "position"), "seq").alias("_last"),
-        (F.max(F.unix_micros("ts")) if "ts" in position_log.columns else F.lit(0).cast("long")).alias("visible_at"),
-    ).select(
-        F.col("key").cast("binary").alias("key"), "_last.seq", "_last.tombstone",
-        F.col("_last.lastTradePrice").cast("string").alias("lastTradePrice"), "_last.position", "visible_at",
-    )
 
+def newest_positions(rows: DataFrame) -> DataFrame:
+    """One row per key: its position of greatest ``seq``, and ``latest``, the greatest time of all its rows."""
+    newest = rows.groupBy("key").agg(F.max_by(F.struct(*POSITION), "seq").alias("_last"), F.max("latest").alias("latest"))
+    return newest.select("key", "_last.*", "latest")
 
-def enrich_stream(trades: DataFrame, positions: DataFrame, seed: DataFrame | None = None, copies: bool = True) -> DataFrame:
-    """Opportunities of a trade stream against a position stream, as a stream.
 
-    ``seed`` (from ``seed_state``) loads existing positions before the first
-    trade; it is applied only when the query starts on a new checkpoint.
-    ``copies=False`` is for trades that hold each record once.
+def position_table(spark, checkpoint: str, **options) -> KeyedTable:
+    """The current positions of the live enrichment that runs under ``checkpoint``."""
+    return KeyedTable(spark, f"{checkpoint.rstrip('/')}-positions", combine=newest_positions, **options)
+
+
+def arrivals(trades: DataFrame, positions: DataFrame, copies: bool = True) -> DataFrame:
+    """Valid keyed trades (``side`` 1) and positions (``side`` 0) of two streams as one.
+
+    Copies of a trade, if there can be any, are told by key and ``seq``,
+    however late they come.
+    """
+    trades = records.keyed(records.valid_trades(trades)).select("key", "seq", "ts", "symbol", "price", "buySell")
+    if copies:
+        trades = trades.dropDuplicates(["key", "seq"])
+    positions = records.keyed(records.valid_positions(positions)).select("key", "ts", *POSITION)
+    return trades.withColumn("side", F.lit(1)).unionByName(positions.withColumn("side", F.lit(0)), allowMissingColumns=True)
+
+
+def enrich_batch(trades: DataFrame, positions: DataFrame, current: DataFrame | None) -> DataFrame:
+    """Opportunities of one micro-batch, given the positions ``current`` before it."""
+    history = tables.visible_times(positions.select("key", "ts", *POSITION)).withColumn("at", F.unix_micros("visible_at")).drop("ts", "visible_at")
+    if current is not None:
+        before = current.select("key", F.col("seq").alias("_newest"), "latest")
+        history = history.join(before, "key", "left").filter("_newest IS NULL OR seq > _newest").withColumn("at", F.greatest("at", "latest"))
+        known = current.join(trades.select("key").distinct(), "key", "left_semi").withColumn("at", F.lit(0).cast("long"))
+        history = history.select(*joins.HISTORY_COLUMNS).union(known.select(*joins.HISTORY_COLUMNS))
+    return joins.seen_opportunities(joins.seen_positions(trades, history.select(*joins.HISTORY_COLUMNS)))
+
+
+def live_writer(stream: DataFrame, out: str, checkpoint: str, seed: DataFrame | None = None,
+                encode: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataStreamWriter:
+    """A writer of the opportunities of ``stream``, from ``arrivals``, to ``out/batch_id=<n>``.
+
+    ``seed`` is a compacted position log, deletes included.  Its rows are known
+    before the first trade and are taken in only when the table is new.
     """
-    # Ship this module's code with the processor, so Python workers need not
-    # have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    grouped = _events(trades, positions, copies).groupBy("key")
-    matched = grouped.transformWithStateInPandas(
-        statefulProcessor=LivePositionJoin(),
-        outputStructType=MATCHES,
-        outputMode="Append",
-        timeMode="None",
-        initialState=seed.groupBy("key") if seed is not None else None,
-    )
-    return matched.select(
-        F.col("key").cast("string").alias("key"), "seq", "symbol", F.col("positionPrice").cast("double").alias("positionPrice"),
-        F.col("tradePrice").cast("double").alias("tradePrice"), "buySell", "positionQuantity",
-    )
+    spark = stream.sparkSession
+    table = position_table(spark, checkpoint)
+    if seed is not None and not table.exists():
+        table.merge(records.keyed(seed).select("key", *POSITION, F.lit(None).cast("long").alias("latest")), SEED_BATCH)
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        # Stored first: the stream is then read once, and the joins see real sizes.
+        arrived = f"{table.path}/arrived/{batch_id}"
+        batch.write.mode("overwrite").partitionBy("side").parquet(arrived)
+        rows = spark.read.schema(ARRIVED).parquet(arrived)
+        trades, positions = (rows.filter(F.col("side") == side) for side in (1, 0))
+        touched = {r.bucket for r in rows.select(table.bucket().alias("bucket")).distinct().collect()}  # at most all buckets
+        current = table.read(keep_deleted=True, before=batch_id, buckets=touched)
+        found = enrich_batch(trades.select("key", "seq", "ts", "symbol", "price", "buySell"), positions, current)
+        encode(found).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        table.merge(positions.select("key", *POSITION, F.unix_micros("ts").alias("latest")), batch_id)
+        remove_folder(spark, arrived)
+
+    return stream.writeStream.foreachBatch(enrich).option("checkpointLocation", checkpoint)
+
+
+def read_opportunities(spark, out: str) -> DataFrame:
+    """All opportunities written to ``out``; none if no micro-batch has run."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "key string, seq bigint, symbol string, positionPrice double, tradePrice double, buySell string, positionQuantity int")
+    return spark.read.parquet(out).drop("batch_id")

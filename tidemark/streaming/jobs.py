@@ -174,13 +174,15 @@ def start_live_enrichment(trades: DataFrame, positions: DataFrame, out: str, che
                           seed: DataFrame | None = None, framed: bool = False,
                           available_now: bool = True,
                           copies: bool = True) -> StreamingQuery:
-    """Trades enriched live with their key's position; see ``tidemark.streaming.enrichment``."""
+    """Trades enriched live with their key's position; see ``tidemark.streaming.enrichment``.
+
+    ``seed`` is a compacted position log, known before the first trade.
+    """
     use_rocksdb_state(trades.sparkSession)
-    matched = enrichment.enrich_stream(trades, positions, seed, copies)
-    if framed:
-        matched = wire.encode_records(matched, schemas.OPPORTUNITY, avro.registry_header_hex(schemas.OPPORTUNITY_ID))
-    writer = matched.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(out)
+    header = avro.registry_header_hex(schemas.OPPORTUNITY_ID)
+    encode = (lambda rows: wire.encode_records(rows, schemas.OPPORTUNITY, header)) if framed else (lambda rows: rows)
+    stream = enrichment.arrivals(trades, positions, copies)
+    return _trigger(enrichment.live_writer(stream, out, checkpoint, seed, encode), available_now).start()
 
 
 # ---------------------------------------------------------------- decoding
@@ -312,7 +314,7 @@ def start_app(trades: DataFrame, positions: DataFrame, out: str, mode: str = rec
 def read_app_outputs(spark: SparkSession, out: str) -> DataFrame:
     """The typed outputs of ``start_app`` as one frame, tagged by topic."""
     routed = read_routed(spark, f"{out}/routed")
-    opportunities = spark.read.parquet(f"{out}/opportunities")
+    opportunities = enrichment.read_opportunities(spark, f"{out}/opportunities")
     prices = compacted_prices(read_changelog(spark, f"{out}/prices"))
     return batch.app_outputs(routed, opportunities, prices)
 
