@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import joins, prices, records, routing, tables
+from tidemark.operators import audit, joins, prices, records, routing, tables
 from tidemark.sources import logs
 
 ROUTE_COLUMNS = ["key", "seq", "symbol", "price", "buySell", "quantity", "topic"]
@@ -89,6 +89,11 @@ def opportunities_asof(spark: SparkSession, folder: str) -> DataFrame:
     return joins.enrich_asof(read_trades(spark, folder), read_positions(spark, folder))
 
 
+def unmatched_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid trade without an opportunity as of its time, with the reason."""
+    return audit.unmatched_trades(read_trades(spark, folder), read_positions(spark, folder))
+
+
 def price_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """One price tick per valid trade record, keeping its record key."""
     return prices.price_ticks(read_trades(spark, folder))

@@ -142,3 +142,72 @@ FROM (SELECT *, visible_at AS valid_from,
       FROM ({VISIBLE_POSITIONS}))
 WHERE NOT tombstone
 """
+
+# Logs that arrive by half days: a day's positions come with its morning trades.
+HALF_DAY_TRADES = f"SELECT *, epoch_us(ts) // 43200000000 AS half FROM ({VALID_TRADES})"
+DAILY_POSITIONS = f"SELECT *, epoch_us(ts) // 86400000000 AS day FROM ({VALID_POSITIONS})"
+
+OPPORTUNITIES_BY_HALF_DAY = f"""
+SELECT key, seq, symbol, positionPrice, tradePrice, buySell, positionQuantity
+FROM (SELECT t.key, t.seq, t.symbol, p.lastTradePrice AS positionPrice, t.price AS tradePrice, t.buySell,
+             p.position AS positionQuantity, p.tombstone, row_number() OVER (PARTITION BY t.seq ORDER BY p.seq DESC) AS rn
+      FROM ({HALF_DAY_TRADES}) t
+      JOIN (SELECT p.*, (SELECT max(q.ts) FROM ({DAILY_POSITIONS}) q
+                         WHERE q.key = p.key AND q.seq <= p.seq AND q.day <= p.day) AS visible_at
+            FROM ({DAILY_POSITIONS}) p) p
+        ON t.key = p.key AND (p.day < t.half // 2 OR p.day = t.half // 2 AND (t.half % 2 = 1 OR p.visible_at <= t.ts)))
+WHERE rn = 1 AND NOT tombstone
+"""
+
+LIVE_DIFFERENCES = f"""
+SELECT key, seq, CASE WHEN l.positionQuantity IS NULL THEN 'missing' WHEN e.positionQuantity IS NULL THEN 'extra' ELSE 'changed' END AS problem,
+       l.positionPrice AS livePrice, l.positionQuantity AS liveQuantity,
+       e.positionPrice AS expectedPrice, e.positionQuantity AS expectedQuantity
+FROM ({OPPORTUNITIES_BY_HALF_DAY}) l FULL JOIN ({OPPORTUNITIES_ASOF}) e USING (key, seq)
+WHERE l.positionPrice IS DISTINCT FROM e.positionPrice OR l.positionQuantity IS DISTINCT FROM e.positionQuantity
+"""
+
+PRICE_UPDATES_BY_HALF_DAY = f"""
+SELECT make_timestamptz(t.half * 43200000000) AS slot, t.key, last.seq, last.symbol, last.price
+FROM (SELECT DISTINCT half, key FROM ({HALF_DAY_TRADES}) WHERE key IS NOT NULL) t,
+     LATERAL (SELECT seq, symbol, price FROM ({HALF_DAY_TRADES}) u WHERE u.key = t.key AND u.half <= t.half ORDER BY seq DESC LIMIT 1) last
+"""
+
+LATE_START = "TIMESTAMPTZ '2026-03-04 12:00:00+00'"
+TRADES_AFTER_START = f"""
+SELECT DISTINCT seq, key, ts, symbol, price, buySell, quantity FROM trade_log
+WHERE seq >= (SELECT min(seq) FROM trade_log WHERE ts >= {LATE_START})
+"""
+
+NEW_TRADES = f"SELECT * FROM ({VALID_TRADES}) WHERE seq >= (SELECT min(seq) FROM trade_log WHERE ts >= {LATE_START})"
+SPLIT_POSITIONS = f"""
+SELECT *, coalesce(seq >= (SELECT min(seq) FROM position_log WHERE ts >= {LATE_START}), false) AS appended FROM ({VALID_POSITIONS})
+"""
+
+OUTPUTS_AFTER_START = f"""
+SELECT CASE WHEN buySell = 'B' THEN 'trades.stream.buy' ELSE 'trades.stream.sell' END AS topic, key, seq, symbol, price, buySell, quantity,
+       CAST(NULL AS DOUBLE) AS positionPrice, CAST(NULL AS INTEGER) AS positionQuantity
+FROM ({NEW_TRADES})
+UNION ALL
+SELECT 'trades.stream.opportunities', key, seq, symbol, price, buySell, NULL, lastTradePrice, position
+FROM (SELECT t.*, p.lastTradePrice, p.position, p.tombstone, row_number() OVER (PARTITION BY t.seq ORDER BY p.seq DESC) AS rn
+      FROM ({NEW_TRADES}) t
+      JOIN (SELECT *, max(ts) OVER (PARTITION BY key, appended ORDER BY seq) AS visible_at FROM ({SPLIT_POSITIONS})) p
+        ON t.key = p.key AND (NOT p.appended OR p.visible_at <= t.ts))
+WHERE rn = 1 AND NOT tombstone
+UNION ALL
+SELECT 'prices', key, seq, symbol, price, NULL, NULL, NULL, NULL
+FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM ({NEW_TRADES}) WHERE key IS NOT NULL)
+WHERE rn = 1
+"""
+
+UNMATCHED_TRADES = f"""
+SELECT t.key, t.seq, t.symbol,
+       CASE WHEN t.key IS NULL THEN 'no_key'
+            WHEN t.key NOT IN (SELECT key FROM ({VALID_POSITIONS})) THEN 'no_position'
+            WHEN NOT EXISTS (SELECT 1 FROM ({VISIBLE_POSITIONS}) p WHERE p.key = t.key AND p.visible_at <= t.ts) THEN 'not_yet'
+            ELSE 'deleted' END AS reason,
+       coalesce((SELECT NOT arg_max(p.tombstone, p.seq) FROM ({VISIBLE_POSITIONS}) p WHERE p.key = t.symbol AND p.visible_at <= t.ts), false) AS bySymbol
+FROM ({VALID_TRADES}) t
+WHERE t.seq NOT IN (SELECT seq FROM ({OPPORTUNITIES_ASOF}))
+"""

@@ -66,6 +66,14 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
+def rename_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Give a working folder of this job its new name."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(to)
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"cannot rename {path} to {to}")
+
+
 def streaming_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
     """A session for this library's streaming jobs, sharing ``spark``'s context.
 

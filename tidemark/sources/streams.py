@@ -68,7 +68,7 @@ def start_marker(checkpoint: str) -> str:
     return checkpoint.rstrip("/") + "-start"
 
 
-def recorded_start(spark: SparkSession, source: str, checkpoint: str) -> int | None:
+def recorded_start(spark: SparkSession, source: str, checkpoint: str, schema: StructType = schemas.TRADE_LOG) -> int | None:
     """The greatest seq of the log when the query first started; recorded once.
 
     None means the log was empty then, so every row counts.  A record that a
@@ -77,7 +77,7 @@ def recorded_start(spark: SparkSession, source: str, checkpoint: str) -> int | N
     tries = (start_marker(checkpoint) + (f"-{k}" if k else "") for k in count())
     marker = next(m for m in tries if path_exists(spark, f"{m}/_SUCCESS") or not path_exists(spark, m))
     if not path_exists(spark, marker):
-        end = spark.read.schema(schemas.TRADE_LOG).parquet(source).agg(F.max("seq").alias("end"))
+        end = spark.read.schema(schema).parquet(source).agg(F.max("seq").alias("end"))
         end.coalesce(1).write.mode("errorifexists").json(marker)
     row = spark.read.schema("end bigint").json(marker).first()
     return None if row is None else row.end
@@ -117,6 +117,17 @@ def read_positions_stream(
     return read_log_stream(spark, source, schemas.POSITION_LOG, max_files_per_trigger, max_bytes_per_trigger)
 
 
+def read_positions_from_first_start(spark: SparkSession, source: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """The position log cut at its end when the app first started: the rows before as a table, those after as a stream.
+
+    The end is recorded once, so both stay the same after a restart.
+    """
+    end = recorded_start(spark, source, checkpoint, schemas.POSITION_LOG)
+    before = F.lit(False) if end is None else F.col("seq") <= end
+    existing = spark.read.schema(schemas.POSITION_LOG).parquet(source).filter(before)
+    return existing, read_positions_stream(spark, source).filter(~before)
+
+
 def read_wire_stream(
     spark: SparkSession,
     source: str,

@@ -14,7 +14,7 @@ checkpoint root) and return the final output read back as a batch frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -34,6 +34,7 @@ from tidemark.functions.framing import WriterCatalog
 from tidemark.operators import joins, records, routing, tables, wire
 from tidemark.plans import batch
 from tidemark.session import use_rocksdb_state
+from tidemark.sources import streams
 from tidemark.streaming import enrichment
 from tidemark.streaming.tables import KeyedTable
 
@@ -116,16 +117,20 @@ def price_changes(trades: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- price changelog
 
 def start_price_changelog(trades: DataFrame, out: str, checkpoint: str, framed: bool = False,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, slot: Column | None = None) -> StreamingQuery:
     """The latest-price table's updates: per micro-batch, one row per touched key
     with its newest price, written to ``out/batch_id=<id>``.
 
     The table lives in the query's state (one row per key); a late, older
-    trade of a key re-publishes the key's newest price.
+    trade of a key re-publishes the key's newest price.  ``slot`` adds a column
+    of that name with its greatest value among the key's trades so far: the
+    current slot, where trades arrive slot by slot.
     """
-    latest = price_changes(trades).groupBy("key").agg(
-        F.max_by(F.struct("seq", "symbol", "price"), "seq").alias("_last")
-    ).select("key", "_last.seq", "_last.symbol", "_last.price")
+    slots = [] if slot is None else ["slot"]
+    valid = records.keyed(records.valid_trades(trades if slot is None else trades.withColumn("slot", slot)))
+    latest = valid.groupBy("key").agg(
+        F.max_by(F.struct("seq", "symbol", "price"), "seq").alias("_last"), *map(F.max, slots)
+    ).select(*(F.col(f"max({c})").alias(c) for c in slots), "key", "_last.seq", "_last.symbol", "_last.price")
 
     writer = latest.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: publish_price_updates(df, batch_id, out, framed)
@@ -311,6 +316,20 @@ def start_app(trades: DataFrame, positions: DataFrame, out: str, mode: str = rec
     ]
 
 
+def start_app_on_existing_logs(spark: SparkSession, trade_source: str, position_source: str, out: str,
+                               available_now: bool = True) -> list[StreamingQuery]:
+    """Start the app on logs that already hold history, or resume it.
+
+    At the first start the ends of both logs are recorded.  Positions before
+    that end are known to every trade; trades before it give no output.
+    """
+    cp = f"{out}/_checkpoints"
+    trades = streams.read_trades_stream(spark, trade_source, f"{cp}/trades", streams.LATEST)
+    existing, positions = streams.read_positions_from_first_start(spark, position_source, f"{cp}/positions")
+    seed = tables.current_positions(existing, keep_deleted=True)
+    return start_app(trades, positions, out, seed=seed, available_now=available_now)
+
+
 def read_app_outputs(spark: SparkSession, out: str) -> DataFrame:
     """The typed outputs of ``start_app`` as one frame, tagged by topic."""
     routed = read_routed(spark, f"{out}/routed")
