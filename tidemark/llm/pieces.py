@@ -36,6 +36,10 @@ NORMAL, UNKNOWN, USER_DEFINED, UNUSED, BYTE = 1, 2, 4, 5, 6
 BPE = 2
 TOGETHER = 1 << 20
 KEPT = 200_000
+LONG = 40
+#: Code points stay below this, so a node and a letter fit one number.
+CODES = 1 << 21
+MIX = 0x1E3779B97F4A7C15
 
 
 class PieceModel:
@@ -62,6 +66,8 @@ class PieceModel:
         self.tails |= {piece: min(score, 0.0) for piece, (_, score) in self.pieces.items()}
         self.bytes = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(MARK, " ").encode() if p.type in (NORMAL, UNUSED)
                       else " ⁇ ".encode() if p.type == UNKNOWN else b"" for p in proto.pieces]
+        self.names = [p.piece for p in proto.pieces]
+        self._grow()
         self.border = self._borders()
         #: Numbers, as 32-bit integers, of the words met lately, and of those met before them.
         self.known: dict[str, bytes] = {}
@@ -72,6 +78,23 @@ class PieceModel:
     def __reduce__(self):
         return PieceModel, (self.model,)
 
+    def _grow(self) -> None:
+        """The trie of all pieces as arrays: its steps (node and letter, sorted), where they lead, and each node's piece and score."""
+        steps: dict[int, int] = {}
+        ends = {}
+        for piece, (number, score) in self.pieces.items():
+            node = 0
+            for letter in piece:
+                node = steps.setdefault(node * CODES + ord(letter), len(steps) + 1)
+            ends[node] = number, min(score, 0.0)
+        self.steps = np.array(sorted(steps), np.int64)
+        self.leads = np.array([steps[x] for x in self.steps.tolist()], np.int32)
+        self.piece_at, self.score_at = np.full(len(steps) + 1, -1), np.zeros(len(steps) + 1)
+        self.piece_at[[*ends]], self.score_at[[*ends]] = zip(*ends.values(), strict=True)
+        self.longest = max(map(len, self.pieces))
+        self.apart: dict[int, bool] = {}
+        self.asked, self.answers = np.full(1 << 20, -1), np.zeros(1 << 20, bool)
+
     def _borders(self) -> re.Pattern[str]:
         """Finds places between a letter and another sign, in either order, that no piece reaches over."""
         letters = {piece for piece in self.pieces if len(piece) == 1 and piece.isalpha()}
@@ -179,6 +202,76 @@ class PieceModel:
             yield word, pieces[::-1]
             before = word
 
+    def _together(self, last: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """For each pair of piece numbers: whether the second may follow the first.
+
+        Answers are looked up in a table of fixed size; only pairs that lost
+        their place there to another one go through the dictionary.
+        """
+        wide = len(self.names) + CODES
+        keys = last * wide + piece
+        place = ((keys * MIX) >> 43) & (len(self.asked) - 1)
+        found = self.answers[place]
+        for i in np.flatnonzero(self.asked[place] != keys).tolist():
+            key = int(keys[i])
+            open_ = self.apart.get(key)
+            if open_ is None:
+                if len(self.apart) >= KEPT:
+                    self.apart.clear()
+                open_ = self.apart[key] = self._open(*(self.names[x] if x < len(self.names) else chr(x - len(self.names)) for x in divmod(key, wide)))
+            self.asked[place[i]], self.answers[place[i]], found[i] = key, open_, open_
+        return found
+
+    def segment_all(self, words: list[str]) -> Iterator[tuple[str, bytes | None]]:
+        """Sorted distinct ``words`` of at most ``LONG`` letters, each with its piece numbers; null where a letter is no piece.
+
+        All nodes of one depth in the words' trie are scored together.  A node
+        is the first word with its prefix.
+        """
+        codes = np.array(words).view(np.uint32).reshape(len(words), -1).astype(np.int64)
+        sizes, place = np.fromiter(map(len, words), np.int64, len(words)), np.arange(len(words))
+        shared = np.r_[-1, (codes[1:] != codes[:-1]).argmax(axis=1)]
+        width = codes.shape[1]
+        score, last, size = np.zeros((width + 1, len(words))), np.zeros((width + 1, len(words)), np.int64), np.zeros((width + 1, len(words)), np.int64)
+        owner = np.zeros((width + 1, len(words)), np.int64)
+        at = np.full((width, len(words)), -1, np.int64)  # for each start: the node of the pieces' trie reached from there
+        for end in range(1, width + 1):
+            new = np.flatnonzero((shared < end) & (sizes >= end))
+            owner[end] = np.maximum.accumulate(np.where((shared < end) & (sizes >= end), place, 0))
+            before, letter = owner[end - 1, new], codes[new, end - 1]
+            best, final, length = np.full(len(new), -np.inf), letter + len(self.names), np.ones(len(new), np.int64)
+            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
+                node = at[start, before] if start < end - 1 else np.zeros(len(new), np.int64)
+                live = np.flatnonzero(node >= 0)
+                step = node[live] * CODES + letter[live]
+                found = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+                node[live] = np.where(self.steps[found] == step, self.leads[found], -1)
+                at[start, new] = node
+                piece = np.where(node >= 0, self.piece_at[node], -1)
+                own = self.score_at[node]
+                if start == end - 1:
+                    own, piece = np.where(piece < 0, self.lowest, own), np.where(piece < 0, letter + len(self.names), piece)
+                tried = np.flatnonzero((piece >= 0) & (np.isinf(best) if self.merges else True))
+                root = owner[start, new[tried]]
+                if self.merges and start:
+                    open_ = self._together(last[start, root], piece[tried])
+                    tried, root = tried[open_], root[open_]
+                total = score[start, root] + own[tried]
+                better = total > best[tried]
+                tried, total = tried[better], total[better]
+                best[tried], final[tried], length[tried] = total, piece[tried], end - start
+            score[end, new], last[end, new], size[end, new] = best, final, length
+        left, parts = sizes.copy(), []
+        while left.any():
+            root = owner[left, place]
+            parts.append(np.where(left > 0, last[left, root], -1))
+            left -= np.where(left > 0, size[left, root], 0)
+        ids = np.array(parts[::-1]).T
+        strange, real = (ids >= len(self.names)).any(axis=1), ids >= 0
+        flat, ends = ids[real].astype(np.int32).tobytes(), 4 * np.cumsum(real.sum(axis=1))
+        for word, lost, a, b in zip(words, strange.tolist(), [0, *ends.tolist()], ends.tolist(), strict=False):
+            yield word, None if lost else flat[a:b]
+
     def _ids(self, pieces: list[str]) -> Iterator[int]:
         lost = False
         for piece in pieces:
@@ -196,10 +289,15 @@ class PieceModel:
         if len(self.known) > KEPT // 2:
             self.known, self.older = {}, self.known
         cut = {word: self.border.split(word) for word in self._unknown(chain.from_iterable(found))}
-        for part, pieces in self.segment(self._unknown(chain.from_iterable(cut.values()))):
+        parts = self._unknown(chain.from_iterable(cut.values()))
+        short = sorted(p for p in parts if 0 < len(p) <= LONG and not p.startswith(MARK * 2) and "\0" not in p)
+        if short:
+            self.known.update((part, ids) for part, ids in self.segment_all(short) if ids is not None)
+        for part, pieces in self.segment(parts.difference(self.known)):
             self.known[part] = np.fromiter(self._ids(pieces), np.int32).tobytes()
         for word, parts in cut.items():
-            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+            if len(parts) > 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, parts))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in found]
 
     def _unknown(self, words: Iterable[str]) -> set[str]:
