@@ -32,6 +32,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tidemark.llm.grouped import groups
 from tidemark.llm.storage import stored
+from tidemark.session import fresh_folder, remove_folder
 
 ANCHOR = 32
 PART = 1 << 20
@@ -233,14 +234,17 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", key, F.col("text").cast("binary"))
     rows = texts.mapInArrow(partial(_fragment_rows, length=length), f"doc_id {kind}, text_key long, start long, windows int, anchor long, content long")
-    rows = stored(rows, "fragments")
+    spark, work = docs.sparkSession, fresh_folder(docs.sparkSession, "repeats")
+    rows = stored(rows, "fragments", work)
 
-    anchors = rows.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed"))
-    shared = stored(rows.join(anchors.where("times > 1").drop("times"), "anchor"), "shared")
+    anchors = rows.groupBy("anchor").agg(F.count("*").alias("times"), (F.min("content") != F.max("content")).alias("mixed")).where("times > 1")
+    shared = stored(_joined_evenly(rows, stored(anchors, "anchors", work), ["anchor"]), "shared", work)
+    for done in ("fragments", "anchors"):
+        remove_folder(spark, f"{work}/{done}")
     mixed = shared.where("mixed").groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct(*KEY, "start", "windows")).alias("one"))
-    mixed = stored(mixed, "mixed")
+    mixed = stored(mixed, "mixed", work)
     whole = shared.where("not mixed").drop("mixed").unionByName(
-        shared.where("mixed").drop("mixed").join(mixed.where("times > 1").select("anchor", "content"), ["anchor", "content"]))
+        _joined_evenly(shared.where("mixed").drop("mixed"), mixed.where("times > 1").select("anchor", "content", "times"), ["anchor", "content"]))
     whole = whole.select(*KEY, "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
     packed = texts.mapInArrow(partial(_packed, text=2), texts.schema)
@@ -250,17 +254,20 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         wanted = those.select("anchor", "one.*").groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("wanted"))
         return _with_key(packed, wanted, "inner").mapInArrow(partial(step, length=length), f"anchor long, doc_id {kind}, text_key long, start long, {columns}")
 
-    crowded = stored(mixed.groupBy("anchor").agg(F.sum("one.windows").alias("windows")).where(F.col("windows") > CROWDED).select("anchor"), "crowded")
+    crowded = stored(mixed.groupBy("anchor").agg(F.sum("one.windows").alias("windows")).where(F.col("windows") > CROWDED).select("anchor"), "crowded", work)
     edges = cut_out(mixed.join(crowded, "anchor", "left_anti"), _parts, "windows int, part binary")
     found = edges.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_repeat_rows, length=length), span)
     if not crowded.isEmpty():
-        hashes = stored(cut_out(mixed.join(crowded, "anchor", "left_semi"), _windows, "hashes array<long>"), "windows")
+        hashes = stored(cut_out(mixed.join(crowded, "anchor", "left_semi"), _windows, "hashes array<long>"), "windows", work)
         windows = hashes.select("anchor", *KEY, "start", F.posexplode("hashes").alias("offset", "window"))
         again = windows.groupBy("anchor", "window").agg(F.count("*").alias("times")).where("times > 1").drop("times")
         hits = windows.join(again, ["anchor", "window"]).groupBy(*KEY, "start").agg(F.collect_list(F.col("start") + F.col("offset")).alias("at"))
         found = found.union(hits.select(*KEY, "at").mapInArrow(partial(_joined, length=length), span))
 
-    spans = stored(found.union(whole), "spans").groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("removed"))
+    spans = stored(found.union(whole), "spans", work)
+    for done in ("shared", "mixed", "crowded", "windows"):
+        remove_folder(spark, f"{work}/{done}")
+    spans = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("removed"))
     place = docs.columns.index("text")
     packed = docs.withColumn("text_key", key).withColumn("text", F.col("text").cast("binary"))
     packed = packed.mapInArrow(partial(_packed, text=place), packed.schema)
@@ -269,6 +276,18 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     return joined.mapInArrow(partial(_without, text=place), result)
 
 
+def _joined_evenly(rows: DataFrame, found: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` whose key ``found`` holds, with its other columns but ``times``, the number of rows of the key.
+
+    Keys of over a thousandth of all rows, of which there are less than a
+    thousand, are looked up where their rows are; no task gets all rows of one.
+    """
+    often = F.col("times") > max(rows.count() // 1000, 1)
+    frequent = F.broadcast(found.where(often).drop("times"))
+    others = rows.join(frequent.select(*on), on, "left_anti").join(found.where(~often).drop("times"), on)
+    return rows.join(frequent, on).unionByName(others)
+
+
 def _with_key(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join on id and text, null ids included."""
     same = [F.col(f"d.{k}").eqNullSafe(F.col(f"f.{k}")) for k in KEY]
