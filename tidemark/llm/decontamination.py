@@ -12,10 +12,9 @@ is covered as well as a plain copy.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import partial
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import widened
 
 TOKEN = re.compile(r"[^\W_]+")
+MIX = 0x9E3779B97F4A7C15
 BLOCK_TOKENS = 2_000_000
 FOUND = "array<struct<item_id:long,coverage:double>>"
 
@@ -39,40 +39,70 @@ def _rolling(ids: np.ndarray, length: int) -> np.ndarray:
     with np.errstate(over="ignore"):
         out = np.zeros(max(0, len(ids) - length + 1), np.uint64)
         for k in range(length):
-            out = (out ^ (out >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + ids[k : k + len(out)]
+            out = (out ^ (out >> np.uint64(29))) * np.uint64(MIX) + ids[k : k + len(out)]
         return out
 
 
+class _Side:
+    """The tokens of one side at ``places``, which of them are free, and hashes of their runs of any length."""
+
+    def __init__(self, ids: np.ndarray, places: np.ndarray):
+        self.places, self.ids, self.free = places, ids[places], np.ones(len(places), bool)
+        mixed = (self.ids + np.uint64(1)) * np.uint64(MIX)
+        mixed ^= mixed >> np.uint64(31)
+        self.powers, self.inverse = (np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(places), base, np.uint64)]) for base in (MIX, pow(MIX, -1, 1 << 64)))
+        self.sums = np.r_[np.uint64(0), np.cumsum(mixed * self.powers[:-1])]
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of every free run of ``length`` neighbouring tokens."""
+        taken = np.r_[0, np.cumsum(~self.free)]
+        whole = (taken[length:] == taken[:-length]) & (self.places[length - 1 :] - self.places[: len(self.places) - length + 1] == length - 1)
+        at = np.flatnonzero(whole)
+        return at, (self.sums[at + length] - self.sums[at]) * self.inverse[at]
+
+    def is_free(self, at: int, length: int) -> bool:
+        """Whether the run is still free, given that all tiles taken since it was listed are as long."""
+        return bool(self.free[at] and self.free[at + length - 1])
+
+
 def tile(doc: np.ndarray, item: np.ndarray, starts: np.ndarray, match: int) -> list[tuple[int, int, int]]:
     """Greedy string tiles ``(start in doc, start in item, length)`` of at least ``match`` tokens.
 
     ``starts`` are the document positions where a shared run may begin.  Of
     equally long runs the first in the document, then in the item, is marked
-    first.
+    first.  The greatest length at which both sides share a free run is found
+    by comparing the hashes of all runs of one length, so memory grows with the
+    two texts and not with the pairs of places where they agree.
     """
-    places = defaultdict(list)
-    for j in range(len(item) - match + 1):
-        places[item[j : j + match].tobytes()].append(j)
-    pairs = {(i - j, i) for i in starts.tolist() for j in places.get(doc[i : i + match].tobytes(), ())}
-    runs: list[tuple[int, int, int]] = []
-    for shift, i in sorted(pairs):
-        if runs and runs[-1][1] - runs[-1][2] == shift and runs[-1][1] - runs[-1][0] - match + 1 == i:
-            runs[-1] = (runs[-1][0] - 1, runs[-1][1], runs[-1][2])
-        else:
-            runs.append((-match, i, i - shift))
-    heapify(runs)
-    doc_free, item_free, tiles = np.ones(len(doc), bool), np.ones(len(item), bool), []
-    while runs:
-        size, i, j = heappop(runs)
-        free = doc_free[i : i - size] & item_free[j : j - size]
-        if free.all():
-            tiles.append((i, j, -size))
-            doc_free[i : i - size] = item_free[j : j - size] = False
-            continue
-        edges = np.flatnonzero(np.diff(np.r_[False, free, False]))
-        for a, b in edges.reshape(-1, 2).tolist():
-            if b - a >= match:
-                heappush(runs, (a - b, i + a, j + a))
+    left = _Side(doc, np.unique(np.add.outer(starts, np.arange(match))))
+    right, tiles, most = _Side(item, np.arange(len(item))), [], min(len(doc), len(item))
+
+    def share(length: int) -> bool:
+        return length <= min(len(left.ids), len(right.ids)) and bool(np.isin(left.runs(length)[1], right.runs(length)[1]).any())
+
+    while share(match):
+        size, step = match, 1
+        while size + step <= most and share(size + step):
+            size, step = size + step, 2 * step
+        while step := step // 2:
+            if size + step <= most and share(size + step):
+                size += step
+        (at, own), (places, keys) = left.runs(size), right.runs(size)
+        waiting: dict[int, deque[int]] = defaultdict(deque)
+        for key, j in zip(keys.tolist(), places.tolist(), strict=True):
+            waiting[key].append(j)
+        shared, before = np.isin(own, keys), len(tiles)
+        for i, key in zip(at[shared].tolist(), own[shared].tolist(), strict=True):
+            found = waiting[key]
+            while found and not right.is_free(found[0], size):
+                found.popleft()
+            if found and left.is_free(i, size) and (left.ids[i : i + size] == right.ids[found[0] : found[0] + size]).all():
+                j = found.popleft()
+                tiles.append((int(left.places[i]), j, size))
+                left.free[i : i + size] = right.free[j : j + size] = False
+        if len(tiles) == before:  # different runs of equal hash
+            break
+        most = size
     return tiles
 
 
@@ -89,8 +119,10 @@ class Items:
             own = [k for k, m in enumerate(self.match) if m == length]
             keys = [_rolling(self.items[k], length) for k in own]
             owner, keys = np.repeat(own, [len(x) for x in keys]), np.concatenate(keys)
-            order = np.argsort(keys, kind="stable")
-            self.seeds[length] = keys[order], owner[order]
+            order = np.lexsort((owner, keys))
+            keys, owner = keys[order], owner[order]
+            once = np.r_[True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])]  # runs that an item repeats
+            self.seeds[length] = keys[once], owner[once]
 
     def number(self, found: list[str]) -> np.ndarray:
         return np.fromiter(map(self.numbers.get, found, [0] * len(found)), np.uint64, len(found))
@@ -107,7 +139,7 @@ class Items:
             known, low, high = known[high > low], low[high > low], high[high > low]
             shared = defaultdict(list)
             for i, a, b in zip(known.tolist(), low.tolist(), high.tolist(), strict=True):
-                for k in set(owner[a:b].tolist()):
+                for k in owner[a:b].tolist():
                     shared[k].append(i)
             for k, starts in shared.items():
                 covered = sum(size for _, _, size in tile(doc, self.items[k], np.array(starts), length))

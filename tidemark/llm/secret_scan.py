@@ -32,7 +32,10 @@ from tidemark.llm.storage import widened
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{12,}={0,2}")
 #: Where a value starts, and the value itself: in quotes, or up to white space or the next assignment.
 GIVEN = re.compile(r"(?:[=:]+>?(?!//)|(?:passw(?:or)?d|passphrase|pwd|secret|token|api.?key|access.?key|private.?key|credential|bearer)\w*[\"']?(?:\s+(?:is|was)\b)?)\s*", re.I)
-VALUE = re.compile(r"""\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|[\"']?([^\s\"'=:][^\s\"]*?)(?=[\"']?[,;.]?(?:[\s\"]|$)|[&,;|][\w.-]+[=:])""")
+QUOTED = re.compile(r"""\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'""")
+BARE = re.compile(r"""[\"']?([^\s\"'=:])""")
+#: Where a value without quotes ends.
+STOP = re.compile(r"""(?=[\"']?[,;.]?(?:[\s\"]|$)|[&,;|][\w.-]+[=:])""")
 BEFORE, AFTER = 48, 24
 LIKELY = 0.5
 FOUND = "array<struct<start:int,length:int,score:double>>"
@@ -96,11 +99,30 @@ def features(value: str, before: str, after: str) -> list[float]:
     ]
 
 
+def _values(text: str) -> set[tuple[int, int]]:
+    """Where the values after assignments stand.
+
+    Of bare values inside each other, as in ``a=b:c:d``, the longest and the
+    shortest count, so that their total length grows with the text only.
+    """
+    spans: set[tuple[int, int]] = set()
+    bare: dict[int, list[int]] = {}
+    stops, stop = STOP.finditer(text), -1
+    for given in GIVEN.finditer(text):
+        if m := QUOTED.match(text, given.end()):
+            spans.add(m.span(m.lastindex))
+        elif m := BARE.match(text, given.end()):
+            while stop <= m.start(1):
+                stop = next(stops).start()  # the end of the text is one
+            bare.setdefault(stop, []).append(m.start(1))
+    return spans | {(start, end) for end, starts in bare.items() for start in (starts[0], starts[-1])}
+
+
 def candidates(text: str | None) -> Iterator[tuple[int, int, list[float]]]:
     """``(start, length, features)`` of every candidate, offsets in characters; some may overlap."""
     text = text or ""
     spans = {m.span() for m in CANDIDATE.finditer(text) if re.search("[0-9]", m.group()) and re.search("[A-Za-z]", m.group())}
-    spans |= {m.span(m.lastindex) for start in GIVEN.finditer(text) if (m := VALUE.match(text, start.end()))}
+    spans |= _values(text)
     for start, end in sorted(spans):
         around = text[max(0, start - BEFORE) : start], text[end : end + AFTER]
         yield start, end - start, features(text[start:end], *around)
