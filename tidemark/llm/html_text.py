@@ -2,13 +2,18 @@
 
 A tree builder opens and closes elements as browsers do, end tags that pages
 leave out included.  Invisible elements say nothing; blocks stand on lines of
-their own, list items get their marks and indents, table cells are aligned.
+their own, list items get their marks and indents, table cells are aligned in
+the columns and rows that they span.
+
+Time and size grow with the page, however deep it is nested: indents stop
+growing after ``DEEPEST`` levels, and tables that are nested deeper than
+``TABLES`` or have more than ``COLUMNS`` columns are not aligned.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from html.parser import HTMLParser
 
@@ -21,7 +26,8 @@ VOID = set("area base basefont bgsound br col embed hr img input link meta param
 UNSEEN = set("head script style template noscript title iframe object audio video canvas svg math datalist".split())
 #: What a head can hold; any other start tag ends it.
 IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template".split())
-HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+GONE = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 BLOCKS = SPACED | set("address article aside body center dd details dialog div dt figcaption footer form header hgroup html legend li main menu nav option section summary tr caption".split())
 
@@ -40,69 +46,114 @@ ENDS = {
 ENDS |= {"thead": ENDS["tbody"], "tfoot": ENDS["tbody"]}
 SCOPE = {"td", "th", "caption", "table", "li", "button", "object"}
 
-# Layout marks inside a text: kept line end, kept space, start of a line, start of a paragraph.
-LINE, SPACE, BREAK, GAP = "\x01\x02\x03\x04"
-MARKS = str.maketrans("", "", "\x00" + LINE + SPACE + BREAK + GAP)
-WIDEST = 60
+# Layout marks inside a text: kept line end, kept space, start of a line, start of a paragraph, start (its sign follows) and end of an indent.
+LINE, SPACE, BREAK, GAP, IN, BEGUN, OUT = "\x01\x02\x03\x04\x05\x06\x07"
+MARKS = str.maketrans("", "", "\x00" + LINE + SPACE + BREAK + GAP + IN + BEGUN + OUT)
+WIDEST, DEEPEST, TABLES, COLUMNS = 60, 32, 6, 40
 
 
 def _laid_out(parts: list[str]) -> str:
-    """Join parts: white space collapses, breaks in a row count once, kept spaces and line ends stay."""
+    """Join parts: white space collapses, breaks in a row count once, kept spaces and line ends stay, indented lines move right."""
     text = re.sub(r"[ \t\r\n\f]+", " ", "".join(parts))
-    text = re.sub(f" ?[{BREAK}{GAP}][ {BREAK}{GAP}]*", lambda m: "\n\n" if GAP in m.group() else "\n", text)
-    return re.sub(f" ?{LINE} ?", "\n", text.strip(" \n")).replace(SPACE, " ")
-
-
-def _indented(text: str, by: int) -> str:
-    """All lines but the first moved right, empty ones left empty."""
-    return re.sub(r"\n(?=[^\n])", "\n" + " " * by, text)
+    text = re.sub(f"(?<=[{BEGUN}])[ {BREAK}{GAP}]+|(?<![ {BREAK}{GAP}])[ {BREAK}{GAP}]+(?=[{OUT}])", "", text)
+    text = re.sub(f"(?<! ) ?[{BREAK}{GAP}][ {BREAK}{GAP}]*", lambda m: "\n\n" if GAP in m.group() else "\n", text)
+    text = re.sub(f"(?<! ) ?{LINE} ?", "\n", text.strip(" \n")).replace(SPACE, " ")
+    if IN not in text:
+        return text
+    out, indents, by, fresh = [], [], 0, False
+    for piece in re.split(f"({IN}[^{BEGUN}]*{BEGUN}|{OUT}|\n)", text):
+        if piece == OUT:
+            by -= indents.pop()
+        elif piece == "\n":
+            out.append(piece)
+            fresh = True
+        elif piece:
+            sign = piece[1:-1] if piece[0] == IN else piece
+            out.append(" " * by + sign if fresh else sign)
+            fresh = False
+            if piece[0] == IN:
+                indents.append(len(sign) if len(indents) < DEEPEST else 0)
+                by += indents[-1]
+    return "".join(out)
 
 
 def _kept(text: str) -> str:
     return text.replace("\n", LINE).replace(" ", SPACE)
 
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Rows of cells in columns, two spaces apart; columns wider than ``WIDEST`` are not filled up."""
-    lines = [[cell.split("\n") for cell in row] for row in rows]
-    width: dict[int, int] = {}
-    for row in lines:
-        for k, cell in enumerate(row):
-            width[k] = max(width.get(k, 0), *map(len, cell))
+def _aligned(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Rows of cells ``(text, columns, rows)`` in columns, two spaces apart; columns wider than ``WIDEST`` are not filled up."""
+    placed, below, last = [], {}, 0
+    for row in rows:
+        line, at = [], 0
+        for text, across, down in row:
+            while below.get(at, 0):
+                at += 1
+            across = min(across, COLUMNS + 1)
+            line.append((at, across, text.split("\n")))
+            for k in range(at, at + across):
+                below[k] = down
+            at += across
+        last = max(last, at)
+        if last > COLUMNS:
+            return "\n".join("  ".join(text.replace("\n", " ") for text, *_ in row) for row in rows)
+        below = {k: n - 1 for k, n in below.items() if n > 1}
+        placed.append(line)
+    width = [0] * last
+    for across in range(1, last + 1):  # narrow cells first: wide ones stretch their last column where needed
+        for at, own, lines in (cell for line in placed for cell in line if cell[1] == across):
+            wide = max(map(len, lines)) - sum(width[at : at + own - 1]) - 2 * (own - 1)
+            width[at + own - 1] = max(width[at + own - 1], wide)
+    starts = [0]
+    for w in width:
+        starts.append(starts[-1] + (w if w <= WIDEST else 0) + 2)
     out = []
-    for row in lines:
-        for i in range(max(map(len, row), default=0)):
-            line = ((cell[i] if i < len(cell) else "").ljust(width[k] if width[k] <= WIDEST else 0) for k, cell in enumerate(row))
-            out.append("  ".join(line).rstrip())
+    for line in placed:
+        for i in range(max((len(lines) for *_, lines in line), default=0)):
+            text = ""
+            for at, _, lines in line:
+                if i < len(lines) and lines[i]:
+                    text = (text + "  " if len(text) + 2 > starts[at] and text else text.ljust(starts[at])) + lines[i]
+            out.append(text)
     return "\n".join(out)
 
 
 class _Element:
-    __slots__ = ("tag", "seen", "parts", "rows", "count", "pre")
+    """An open element; ``shown``: something inside can be seen, ``seen``: text right inside is, ``around``: ``shown`` of what it stands in."""
+
+    __slots__ = ("tag", "shown", "seen", "visible", "around", "parts", "rows", "count", "pre", "span", "indented")
+
+    def __init__(self, tag: str, parts: list[str], shown: bool = True, visible: bool = True, around: bool = True, pre: bool = False):
+        self.tag, self.parts, self.shown, self.visible, self.around, self.pre = tag, parts, shown, visible, around, pre
+        self.seen = shown and visible
+        self.rows: list[list[tuple[str, int, int]]] = []
+        self.count, self.span, self.indented = 0, (1, 1), False
 
-    def __init__(self, tag: str, seen: bool, parts: list[str], pre: bool):
-        self.tag, self.seen, self.parts, self.pre = tag, seen, parts, pre
-        self.rows: list[list[str]] = []
-        self.count = 0
+
+def _number(given: str | None) -> int:
+    return max(1, int(given[:5])) if (given or "").isdecimal() else 1
 
 
 class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", True, [], False)]
+        self.open = [_Element("", [])]
+        self.places: dict[str, list[int]] = {"": [0]}
+
+    def _last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element of ``tags``, -1 if there is none."""
+        return max((found[-1] for t in tags if (found := self.places.get(t))), default=-1)
 
     def _end(self, tags: set[str], until: set[str]) -> None:
         """Close the nearest open element of ``tags``, and all inside it, unless one of ``until`` comes first."""
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in tags:
-                while len(self.open) > k:
-                    self._close()
-                return
-            if self.open[k].tag in until:
-                return
+        k = self._last(tags)
+        if k > 0 and k >= self._last(until):
+            while len(self.open) > k:
+                self._close()
 
     def _around(self, *tags: str) -> _Element | None:
-        return next((e for e in reversed(self.open) if e.tag in tags), None)
+        k = self._last(tags)
+        return self.open[k] if k >= 0 else None
 
     def _gap(self, tag: str) -> str:
         """What separates a block from its neighbours; lists inside lists stand close."""
@@ -117,23 +168,40 @@ class _Page(HTMLParser):
             self._end({"p"}, SCOPE)
         if tag in ENDS:
             self._end(*ENDS[tag])
-        if tag in ("td", "th") and not self._around("tr", "table", "").tag == "tr" and self._around("table"):
+        if tag in ("td", "th") and self._around("table") and self._around("tr", "table").tag != "tr":
             self.handle_starttag("tr", [])
         around, given = self.open[-1], dict(attrs)
+        style = given.get("style") or ""
+        # A closed <details> shows its first line only.
+        shown = (around.around if tag == "summary" and around.tag == "details" else around.shown) and tag not in UNSEEN and "hidden" not in given
+        shown = shown and not GONE.search(style) and (tag != "dialog" or "open" in given)
         if tag == "br":
-            around.parts.append(LINE)
-        elif tag in BLOCKS:
+            if around.seen:
+                around.parts.append(LINE)
+        elif tag in BLOCKS and shown:
             around.parts.append(self._gap(tag))
         if tag in VOID:
             return
-        seen = around.seen and tag not in UNSEEN and "hidden" not in given and not HIDING.search(given.get("style") or "")
-        own = not seen or tag in ("li", "td", "th", "table", "blockquote")
-        element = _Element(tag, seen, [] if own else around.parts, around.pre or tag in ("pre", "textarea"))
+        visible = VISIBILITY.findall(style)
+        visible = visible[-1].lower() == "visible" if visible else around.visible
+        inside = shown and (tag != "details" or "open" in given)
+        aligned = tag in ("td", "th", "table") and len(self.places.get("table", ())) < TABLES + (tag != "table")
+        element = _Element(tag, [] if aligned else around.parts, inside, visible, shown, around.pre or tag in ("pre", "textarea"))
         if tag == "ol" and (given.get("start") or "").isdecimal():
             element.count = int(given["start"][:9]) - 1
+        if tag in ("td", "th"):
+            element.span = _number(given.get("colspan")), _number(given.get("rowspan"))
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(element)
-        if tag == "tr" and seen and (table := self._around("table")):
+        if tag == "tr" and inside and (table := self._around("table")):
             table.rows.append([])
+        if element.seen and tag in ("li", "blockquote"):
+            holder = self._around("ul", "ol", "menu") if tag == "li" else None
+            if holder and holder.tag == "ol":
+                holder.count += 1
+            sign = "  " if tag == "blockquote" else f"{holder.count}. " if holder and holder.tag == "ol" else "- "
+            element.parts.append(IN + _kept(sign) + BEGUN)
+            element.indented = True
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -148,31 +216,24 @@ class _Page(HTMLParser):
 
     def _close(self) -> None:
         element = self.open.pop()
+        self.places[element.tag].pop()
         around = self.open[-1]
-        if not element.seen:
+        if element.indented:
+            element.parts.append(OUT)
+        if not element.around:
             return
-        text = None
-        if element.tag == "li":
-            holder = self._around("ul", "ol", "menu")
-            if holder and holder.tag == "ol":
-                holder.count += 1
-            mark = f"{holder.count}. " if holder and holder.tag == "ol" else "- "
-            text = mark + _indented(_laid_out(element.parts), len(mark))
-        elif element.tag == "blockquote":
-            text = "  " + _indented(_laid_out(element.parts), 2)
-        elif element.tag in ("td", "th"):
-            table = self._around("table")
-            if table and table.rows:
-                table.rows[-1].append(_laid_out(element.parts))
-                return
+        if element.parts is not around.parts:
             text = _laid_out(element.parts)
-        elif element.tag == "table":
-            caption = _laid_out(element.parts)
-            text = "\n".join(x for x in (caption, _aligned([row for row in element.rows if any(row)])) if x)
-        if text is not None:
+            if element.tag == "table":
+                text = "\n".join(x for x in (text, _aligned([row for row in element.rows if any(cell[0] for cell in row)])) if x)
+            elif (table := self._around("table")) and table.rows and table.parts is not self.open[self._last(("table",)) - 1].parts:
+                table.rows[-1].append((text, *element.span))
+                return
             around.parts.append(_kept(text))
         if element.tag in BLOCKS:
             around.parts.append(self._gap(element.tag))
+        elif element.tag in ("td", "th"):
+            around.parts.append(" ")
 
     def handle_data(self, data):
         if self.open[-1].tag == "head" and data.strip(" \t\r\n\f"):
@@ -200,6 +261,10 @@ def _texts(batches: Iterator[pa.RecordBatch], html: int) -> Iterator[pa.RecordBa
 
 
 def extract(pages: DataFrame, into: str = "text") -> DataFrame:
-    """``pages`` with the visible text of their ``html`` in ``into``; a column of that name is replaced."""
+    """``pages`` with the visible text of their ``html`` in ``into``; a column of that name is replaced.
+
+    Null and empty pages have an empty text.  Every row is read by itself, so
+    repeated rows give equal texts.
+    """
     pages = pages.drop(into)
     return pages.mapInArrow(partial(_texts, html=pages.columns.index("html")), widened(pages, into, "string"))
