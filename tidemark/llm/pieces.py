@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 from itertools import chain, pairwise
 
@@ -35,7 +35,7 @@ WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 NORMAL, UNKNOWN, USER_DEFINED, UNUSED, BYTE = 1, 2, 4, 5, 6
 BPE = 2
 TOGETHER = 1 << 20
-KEPT = 200_000
+KEPT, PAIRS = 400_000, 200_000
 LONG = 40
 #: Code points stay below this, so a node and a letter fit one number.
 CODES = 1 << 21
@@ -61,9 +61,6 @@ class PieceModel:
         self.unknown = next(k for k, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.of_byte = {int(p.piece[1:-1], 16): k for k, p in enumerate(proto.pieces) if p.type == BYTE}
         self.lowest = min(score for _, score in self.pieces.values()) - 10
-        #: Every ending of a piece: its score if it is a piece itself, else 1 (scores are at most 0).
-        self.tails = {piece[i:]: 1.0 for piece in self.pieces for i in range(1, len(piece))}
-        self.tails |= {piece: min(score, 0.0) for piece, (_, score) in self.pieces.items()}
         self.bytes = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(MARK, " ").encode() if p.type in (NORMAL, UNUSED)
                       else " ⁇ ".encode() if p.type == UNKNOWN else b"" for p in proto.pieces]
         self.names = [p.piece for p in proto.pieces]
@@ -75,6 +72,12 @@ class PieceModel:
         self.pairs: dict[tuple[str, str], bool] = {}
         self.edges: dict[tuple[str, bool], list[tuple[str, float, float]]] = {}
 
+    @cached_property
+    def tails(self) -> dict[str, float]:
+        """Every ending of a piece: its score if it is a piece itself, else 1 (scores are at most 0)."""
+        tails = {piece[i:]: 1.0 for piece in self.pieces for i in range(1, len(piece))}
+        return tails | {piece: min(score, 0.0) for piece, (_, score) in self.pieces.items()}
+
     def __reduce__(self):
         return PieceModel, (self.model,)
 
@@ -93,7 +96,7 @@ class PieceModel:
         self.piece_at[[*ends]], self.score_at[[*ends]] = zip(*ends.values(), strict=True)
         self.longest = max(map(len, self.pieces))
         self.apart: dict[int, bool] = {}
-        self.asked, self.answers = np.full(1 << 20, -1), np.zeros(1 << 20, bool)
+        self.asked, self.answers = np.full(1 << 18, -1), np.zeros(1 << 18, bool)
 
     def _borders(self) -> re.Pattern[str]:
         """Finds places between a letter and another sign, in either order, that no piece reaches over."""
@@ -174,7 +177,7 @@ class PieceModel:
                     if start:
                         joins = pairs.get((last, piece))
                         if joins is None:
-                            if len(pairs) >= KEPT:
+                            if len(pairs) >= PAIRS:
                                 pairs.clear()
                             joins = pairs[last, piece] = not self._open(last, piece)
                         if joins:
@@ -209,21 +212,21 @@ class PieceModel:
         their place there to another one go through the dictionary.
         """
         wide = len(self.names) + CODES
-        keys = last * wide + piece
+        keys = last * np.int64(wide) + piece
         place = ((keys * MIX) >> 43) & (len(self.asked) - 1)
         found = self.answers[place]
         for i in np.flatnonzero(self.asked[place] != keys).tolist():
             key = int(keys[i])
             open_ = self.apart.get(key)
             if open_ is None:
-                if len(self.apart) >= KEPT:
+                if len(self.apart) >= PAIRS:
                     self.apart.clear()
                 open_ = self.apart[key] = self._open(*(self.names[x] if x < len(self.names) else chr(x - len(self.names)) for x in divmod(key, wide)))
             self.asked[place[i]], self.answers[place[i]], found[i] = key, open_, open_
         return found
 
-    def segment_all(self, words: list[str]) -> Iterator[tuple[str, bytes | None]]:
-        """Sorted distinct ``words`` of at most ``LONG`` letters, each with its piece numbers; null where a letter is no piece.
+    def segment_all(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Sorted distinct ``words`` of at most ``LONG`` letters, each with its piece numbers as 32-bit integers.
 
         All nodes of one depth in the words' trie are scored together.  A node
         is the first word with its prefix.
@@ -232,18 +235,18 @@ class PieceModel:
         sizes, place = np.fromiter(map(len, words), np.int64, len(words)), np.arange(len(words))
         shared = np.r_[-1, (codes[1:] != codes[:-1]).argmax(axis=1)]
         width = codes.shape[1]
-        score, last, size = np.zeros((width + 1, len(words))), np.zeros((width + 1, len(words)), np.int64), np.zeros((width + 1, len(words)), np.int64)
-        owner = np.zeros((width + 1, len(words)), np.int64)
-        at = np.full((width, len(words)), -1, np.int64)  # for each start: the node of the pieces' trie reached from there
+        score = np.zeros((width + 1, len(words)))
+        last, size, owner = (np.zeros((width + 1, len(words)), np.int32) for _ in range(3))
+        at = np.full((width, len(words)), -1, np.int32)  # for each start: the node of the pieces' trie reached from there
         for end in range(1, width + 1):
             new = np.flatnonzero((shared < end) & (sizes >= end))
             owner[end] = np.maximum.accumulate(np.where((shared < end) & (sizes >= end), place, 0))
             before, letter = owner[end - 1, new], codes[new, end - 1]
             best, final, length = np.full(len(new), -np.inf), letter + len(self.names), np.ones(len(new), np.int64)
             for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                node = at[start, before] if start < end - 1 else np.zeros(len(new), np.int64)
+                node = at[start, before] if start < end - 1 else np.zeros(len(new), np.int32)
                 live = np.flatnonzero(node >= 0)
-                step = node[live] * CODES + letter[live]
+                step = node[live] * np.int64(CODES) + letter[live]
                 found = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
                 node[live] = np.where(self.steps[found] == step, self.leads[found], -1)
                 at[start, new] = node
@@ -269,8 +272,12 @@ class PieceModel:
         ids = np.array(parts[::-1]).T
         strange, real = (ids >= len(self.names)).any(axis=1), ids >= 0
         flat, ends = ids[real].astype(np.int32).tobytes(), 4 * np.cumsum(real.sum(axis=1))
-        for word, lost, a, b in zip(words, strange.tolist(), [0, *ends.tolist()], ends.tolist(), strict=False):
-            yield word, None if lost else flat[a:b]
+        for i, (word, lost, a, b) in enumerate(zip(words, strange.tolist(), [0, *ends.tolist()], ends.tolist(), strict=False)):
+            if lost:  # letters that are no piece
+                names = [self.names[x] if x < len(self.names) else chr(x - len(self.names)) for x in ids[i, real[i]].tolist()]
+                yield word, np.fromiter(self._ids(names), np.int32).tobytes()
+            else:
+                yield word, flat[a:b]
 
     def _ids(self, pieces: list[str]) -> Iterator[int]:
         lost = False
@@ -292,7 +299,7 @@ class PieceModel:
         parts = self._unknown(chain.from_iterable(cut.values()))
         short = sorted(p for p in parts if 0 < len(p) <= LONG and not p.startswith(MARK * 2) and "\0" not in p)
         if short:
-            self.known.update((part, ids) for part, ids in self.segment_all(short) if ids is not None)
+            self.known.update(self.segment_all(short))
         for part, pieces in self.segment(parts.difference(self.known)):
             self.known[part] = np.fromiter(self._ids(pieces), np.int32).tobytes()
         for word, parts in cut.items():
