@@ -134,6 +134,44 @@ def quarantine_messages(wire: DataFrame, catalog: WriterCatalog) -> DataFrame:
     )
 
 
+TARGETS = {  # topic: current record, its schema id, whether a null value is a delete
+    schemas.TRADES_TOPIC: (schemas.TRADE, schemas.TRADE_ID, False),
+    schemas.POSITIONS_TOPIC: (schemas.POSITION, schemas.POSITION_ID, True),
+}
+
+
+def migrate_messages(wire: DataFrame, catalog: WriterCatalog) -> tuple[DataFrame, DataFrame]:
+    """Every readable trade and position message under its topic's current schema, and the unreadable rest.
+
+    Message id, time and key stay as they are, bytes and nulls included; a
+    delete keeps its null value.  All others are registry-framed.  Migrating
+    the result again changes nothing.
+    """
+    migrated, broken = [], []
+    for topic, (record, schema_id, deletes) in TARGETS.items():
+        found = classify(one_per_message(wire.filter(F.col("topic") == topic)), catalog, record, deletes)
+        value = avro.encode_message(avro.registry_header_hex(schema_id), avro.record_hex(avro.record_fields(record)))
+        migrated.append(found.filter("reason IS NULL").select(*MESSAGE_ID, "timestamp", "key", F.when(~F.col("tombstone"), value).alias("value")))
+        broken.append(found.filter("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
+    return migrated[0].unionByName(migrated[1]), broken[0].unionByName(broken[1])
+
+
+def retry_messages(quarantined: DataFrame, catalog: WriterCatalog) -> tuple[DataFrame, DataFrame]:
+    """Quarantined messages that can be read by now, as typed rows, and the rest with its present reason.
+
+    Typed rows carry the message id, the writer's ``schema_id``, the key as
+    text and the fields of both records; those of the other record are null.
+    """
+    recovered, rest = [], []
+    for topic, (record, _, deletes) in TARGETS.items():
+        messages = one_per_message(quarantined.filter(F.col("topic") == topic).select(*MESSAGE_ID, "timestamp", "key", "value"))
+        found = classify(messages, catalog, record, deletes)
+        recovered.append(found.filter("reason IS NULL").select(*MESSAGE_ID, F.col("_writer").alias("schema_id"), F.col("key").cast("string").alias("key"), *record.fieldNames()))
+        rest.append(found.filter("reason IS NOT NULL").select(*QUARANTINE_COLUMNS))
+    both = recovered[0].unionByName(recovered[1], allowMissingColumns=True)
+    return both.select(*MESSAGE_ID, "schema_id", "key", *schemas.TRADE_FIELDS, *schemas.POSITION_FIELDS[1:]), rest[0].unionByName(rest[1])
+
+
 def unify_versions(wire: DataFrame, catalog: WriterCatalog, target: StructType = schemas.TRADE,
                    topic: str = schemas.TRADES_TOPIC) -> DataFrame:
     """Messages under any registered writer version that decode, with ``readable``.

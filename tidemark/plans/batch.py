@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -112,16 +112,26 @@ def price_changelog(spark: SparkSession, folder: str, out: str | None = None) ->
     return changelog
 
 
-def check_required_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Trade records that miss a required field: key, seq, errors."""
-    return records.required_field_errors(read_trades(spark, folder), schemas.TRADE_FIELDS)
+def _checked(log: DataFrame, fields: list[str], mode: str, out: str | None, exempt: Column | None = None) -> DataFrame:
+    """Records of ``log`` that miss a field.  With ``out``, the complete ones are passed on and the others written apart."""
+    if out or mode == records.FAIL:
+        good, bad = records.check_required(records.one_per_seq(log), fields, mode, exempt)
+        if out:
+            good.write.mode("errorifexists").parquet(f"{out}/passed")
+            bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
+        else:
+            good.write.format("noop").mode("overwrite").save()  # stops at the first bad record
+    return records.required_field_errors(log, fields, exempt=exempt)
 
 
-def check_required_positions(spark: SparkSession, folder: str) -> DataFrame:
-    """Position records, deletes exempt, that miss a required field: key, seq, errors."""
-    return records.required_field_errors(
-        read_positions(spark, folder), schemas.POSITION_FIELDS, exempt=F.col("tombstone")
-    )
+def check_required_trades(spark: SparkSession, folder: str, mode: str = records.QUARANTINE, out: str | None = None) -> DataFrame:
+    """Trade records that miss a required field: key, seq, errors.  In fail mode the first one stops the job."""
+    return _checked(read_trades(spark, folder), schemas.TRADE_FIELDS, mode, out)
+
+
+def check_required_positions(spark: SparkSession, folder: str, mode: str = records.QUARANTINE, out: str | None = None) -> DataFrame:
+    """Position records, deletes exempt, that miss a required field: key, seq, errors; see ``check_required_trades``."""
+    return _checked(read_positions(spark, folder), schemas.POSITION_FIELDS, mode, out, F.col("tombstone"))
 
 
 def app_outputs(routed: DataFrame, opportunities_df: DataFrame, changelog: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tidemark.functions import avro
 from tidemark.functions.framing import WriterCatalog
 from tidemark.operators import compatibility, joins, prices, records, wire
 from tidemark.plans import batch
+from tidemark.session import fresh_folder, path_exists
 from tidemark.sources import logs
 from tidemark.streaming.sinks import write_routed, write_topic
 
@@ -31,16 +32,58 @@ def catalog(spark: SparkSession, folder: str) -> WriterCatalog:
     return WriterCatalog.load(_registry(spark, folder))
 
 
-def decode_trades(spark: SparkSession, folder: str, mode: str = records.QUARANTINE) -> DataFrame:
-    """Typed trades from the raw trades topic; undecodable messages are left out."""
-    good, _ = wire.decode_trades(_wire(spark, folder), catalog(spark, folder), mode=mode)
+def _write_both(good: DataFrame, bad: DataFrame, out: str | None) -> DataFrame:
+    """Write the result of a job and what it set aside to new folders under ``out``, if given."""
+    if out:
+        good.write.mode("errorifexists").parquet(f"{out}/accepted")
+        bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
     return good
 
 
-def decode_positions(spark: SparkSession, folder: str, mode: str = records.QUARANTINE) -> DataFrame:
-    """Typed position updates and deletes from the raw positions topic."""
-    good, _ = wire.decode_positions(_wire(spark, folder), catalog(spark, folder), mode=mode)
-    return good
+def decode_trades(spark: SparkSession, folder: str, mode: str = records.QUARANTINE, out: str | None = None) -> DataFrame:
+    """Typed trades from the raw trades topic; undecodable messages go to ``out/quarantine``, or stop the job in fail mode."""
+    return _write_both(*wire.decode_trades(_wire(spark, folder), catalog(spark, folder), mode=mode), out)
+
+
+def decode_positions(spark: SparkSession, folder: str, mode: str = records.QUARANTINE, out: str | None = None) -> DataFrame:
+    """Typed position updates and deletes from the raw positions topic; see ``decode_trades``."""
+    return _write_both(*wire.decode_positions(_wire(spark, folder), catalog(spark, folder), mode=mode), out)
+
+
+def migrate_wire_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The raw log with every readable message under its topic's current schema."""
+    return _write_both(*wire.migrate_messages(_wire(spark, folder), catalog(spark, folder)), out)
+
+
+def redrive_quarantine_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Messages that fail while only first schema versions are registered and can be read with the whole registry.
+
+    First the log is decoded with version 1 of each subject and all failures
+    are written, bytes unchanged, to ``out/quarantine``.  These are tried again
+    with the whole registry.  What can be read now is merged into the table
+    ``out/recovered``, each message once; the rest is written to
+    ``out/remaining`` with its present reason.  ``out`` defaults to a new folder
+    under the session's checkpoint root.
+    """
+    out = out or fresh_folder(spark, "redrive")
+    first = WriterCatalog.load(_registry(spark, folder).filter("version = 1"))
+    wire.quarantine_messages(_wire(spark, folder), first).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return retry_quarantine(spark, f"{out}/quarantine", catalog(spark, folder), out)
+
+
+def retry_quarantine(spark: SparkSession, quarantine: str, known: WriterCatalog, out: str) -> DataFrame:
+    """Try the quarantined messages again and merge those that can be read by now; returns all recovered so far.
+
+    Trying again under the same registry adds nothing.
+    """
+    recovered, rest = wire.retry_messages(spark.read.parquet(quarantine), known)
+    table = f"{out}/recovered"
+    if path_exists(spark, table):
+        merged = spark.read.schema(recovered.schema).parquet(table).select(*wire.MESSAGE_ID)
+        recovered = recovered.join(merged, wire.MESSAGE_ID, "left_anti")
+    recovered.write.mode("append").parquet(table)
+    rest.write.mode("overwrite").parquet(f"{out}/remaining")
+    return spark.read.parquet(table)
 
 
 def quarantine_wire_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -61,33 +104,30 @@ def schema_compatibility(spark: SparkSession, folder: str) -> DataFrame:
     return compatibility.readable_as_subject(_registry(spark, folder))
 
 
-def _valid_trades(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = records.check_required(
-        records.one_per_seq(batch.read_trades(spark, folder)), schemas.TRADE_FIELDS, records.QUARANTINE
-    )
-    return good
+def _valid(log: DataFrame, fields: list[str], mode: str, exempt=None) -> tuple[DataFrame, DataFrame]:
+    return records.check_required(records.one_per_seq(log), fields, mode, exempt)
 
 
-def encode_trades(spark: SparkSession, folder: str, schema_id: int = schemas.TRADE_ID) -> DataFrame:
-    """Valid trade records as registry-framed messages: seq, key bytes, value bytes."""
-    return wire.encode_records(_valid_trades(spark, folder), schemas.TRADE, avro.registry_header_hex(schema_id))
+def encode_trades(spark: SparkSession, folder: str, schema_id: int = schemas.TRADE_ID, mode: str = records.QUARANTINE, out: str | None = None) -> DataFrame:
+    """Valid trade records as registry-framed messages: seq, key bytes, value bytes.
 
+    Records that miss a field go to ``out/quarantine``, or stop the job in fail mode.
+    """
+    good, bad = _valid(batch.read_trades(spark, folder), schemas.TRADE_FIELDS, mode)
+    return _write_both(wire.encode_records(good, schemas.TRADE, avro.registry_header_hex(schema_id)), bad, out)
 
-def encode_trades_single_object(spark: SparkSession, folder: str, schema_id: int = schemas.TRADE_ID) -> DataFrame:
-    """Valid trade records as single-object messages carrying the schema's fingerprint."""
-    fingerprint = catalog(spark, folder).fingerprint_of(schema_id)
-    return wire.encode_records(
-        _valid_trades(spark, folder), schemas.TRADE, avro.single_object_header_hex(fingerprint)
-    )
 
+def encode_trades_single_object(spark: SparkSession, folder: str, schema_id: int = schemas.TRADE_ID, mode: str = records.QUARANTINE, out: str | None = None) -> DataFrame:
+    """Valid trade records as single-object messages carrying the schema's fingerprint; see ``encode_trades``."""
+    header = avro.single_object_header_hex(catalog(spark, folder).fingerprint_of(schema_id))
+    good, bad = _valid(batch.read_trades(spark, folder), schemas.TRADE_FIELDS, mode)
+    return _write_both(wire.encode_records(good, schemas.TRADE, header), bad, out)
 
-def encode_positions(spark: SparkSession, folder: str, schema_id: int = schemas.POSITION_ID) -> DataFrame:
-    """Position updates as registry-framed messages and deletes as null values."""
-    good, _ = records.check_required(
-        records.one_per_seq(batch.read_positions(spark, folder)), schemas.POSITION_FIELDS,
-        records.QUARANTINE, exempt=F.col("tombstone"),
-    )
-    return wire.encode_records(good, schemas.POSITION, avro.registry_header_hex(schema_id), tombstone="tombstone")
+
+def encode_positions(spark: SparkSession, folder: str, schema_id: int = schemas.POSITION_ID, mode: str = records.QUARANTINE, out: str | None = None) -> DataFrame:
+    """Position updates as registry-framed messages and deletes as null values; see ``encode_trades``."""
+    good, bad = _valid(batch.read_positions(spark, folder), schemas.POSITION_FIELDS, mode, F.col("tombstone"))
+    return _write_both(wire.encode_records(good, schemas.POSITION, avro.registry_header_hex(schema_id), tombstone="tombstone"), bad, out)
 
 
 def export_routed_topics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -125,7 +165,6 @@ def land_wire_log(spark: SparkSession, folder: str, table: str | None = None) ->
 
     ``table`` defaults to a new folder under the session's checkpoint root.
     """
-    from tidemark.session import fresh_folder
     from tidemark.sources.landing import land_messages
 
     return land_messages(spark, _wire(spark, folder), table or fresh_folder(spark, "landed-wire-log"))
