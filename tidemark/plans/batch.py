@@ -8,13 +8,14 @@ optional output folder.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import audit, joins, prices, records, routing, tables
+from tidemark.operators import audit, book, joins, prices, records, routing, tables
+from tidemark.session import fresh_folder
 from tidemark.sources import logs
 
 ROUTE_COLUMNS = ["key", "seq", "symbol", "price", "buySell", "quantity", "topic"]
@@ -94,6 +95,19 @@ def unmatched_trades(spark: SparkSession, folder: str) -> DataFrame:
     return audit.unmatched_trades(read_trades(spark, folder), read_positions(spark, folder))
 
 
+def daily_book_job(spark: SparkSession, folder: str, out: str | None = None, dates: list[date] | None = None) -> DataFrame:
+    """Close the book of every trading date, or only of ``dates``, and return the stored book.
+
+    Closing a date again replaces its rows and no others.  ``out`` defaults to
+    a new folder under the session's checkpoint root.
+    """
+    out = out or fresh_folder(spark, "daily-book")
+    trades = read_trades(spark, folder)
+    closed = book.trading_dates(trades) if dates is None else spark.createDataFrame([(d,) for d in dates], "date date")
+    book.store_closing(book.daily_book(trades, read_positions(spark, folder), dates), closed, out)
+    return book.read_book(spark, out)
+
+
 def price_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """One price tick per valid trade record, keeping its record key."""
     return prices.price_ticks(read_trades(spark, folder))

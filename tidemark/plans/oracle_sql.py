@@ -211,3 +211,20 @@ SELECT t.key, t.seq, t.symbol,
 FROM ({VALID_TRADES}) t
 WHERE t.seq NOT IN (SELECT seq FROM ({OPPORTUNITIES_ASOF}))
 """
+
+VISIBLE_TRADES = f"""
+SELECT *, max(ts) OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visible_at
+FROM ({VALID_TRADES}) WHERE key IS NOT NULL
+"""
+
+TRADING_DATES = f"SELECT DISTINCT CAST(floor(epoch_us(ts) / 86400000000) AS INTEGER) AS day FROM ({VALID_TRADES})"
+
+DAILY_BOOK = f"""
+SELECT DATE '1970-01-01' + p.day AS date, p.key, p.position, p.lastTradePrice, t.price, p.position * t.price AS value
+FROM (SELECT d.day, p.*, row_number() OVER (PARTITION BY d.day, p.key ORDER BY p.seq DESC) AS rn
+      FROM ({TRADING_DATES}) d JOIN ({VISIBLE_POSITIONS}) p ON epoch_us(p.visible_at) < (d.day + 1) * 86400000000) p
+LEFT JOIN (SELECT d.day, t.*, row_number() OVER (PARTITION BY d.day, t.key ORDER BY t.seq DESC) AS rn
+           FROM ({TRADING_DATES}) d JOIN ({VISIBLE_TRADES}) t ON epoch_us(t.visible_at) < (d.day + 1) * 86400000000) t
+  ON t.day = p.day AND t.key = p.key AND t.rn = 1
+WHERE p.rn = 1 AND NOT p.tombstone
+"""
