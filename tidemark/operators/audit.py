@@ -23,6 +23,27 @@ def opportunity_differences(live: DataFrame, expected: DataFrame, by: tuple[str,
         *by, "problem", "livePrice", "liveQuantity", "expectedPrice", "expectedQuantity")
 
 
+def opportunity_corrections(published: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+    """What must change for ``published`` opportunities to equal the ``right`` ones, one row per trade ``by``.
+
+    ``change`` is ``added``, ``removed`` or ``changed`` (price or size of the
+    position differ, compared as in ``opportunity_differences``).  The other
+    columns are those of ``right``, null if removed, but for the key.
+    """
+    fields = [c for c in right.columns if c not in by]
+    old, new = published.select(*by, F.struct(*fields).alias("_old")), right.select(*by, F.struct(*fields).alias("_new"))
+    same = F.col("_old.positionPrice").eqNullSafe(F.col("_new.positionPrice")) & F.col("_old.positionQuantity").eqNullSafe(F.col("_new.positionQuantity"))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~same, "changed")
+    return old.join(new, by, "full").withColumn("change", change).filter("change IS NOT NULL").select(
+        *by, F.coalesce("_new.key", "_old.key").alias("key"), "change", *(F.col(f"_new.{c}") for c in fields if c != "key"))
+
+
+def apply_corrections(published: DataFrame, corrections: DataFrame, by: list[str]) -> DataFrame:
+    """``published`` opportunities with ``corrections`` applied; applying them again changes nothing."""
+    put = corrections.filter("change <> 'removed'").select(*published.columns)
+    return published.join(corrections.select(*by), by, "left_anti").select(*published.columns).unionByName(put)
+
+
 def unmatched_trades(trades: DataFrame, positions: DataFrame) -> DataFrame:
     """Valid trades that see no position as of their time, with the reason.
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tidemark import schemas
 from tidemark.functions import avro
-from tidemark.functions.framing import WriterCatalog, frame_columns
+from tidemark.functions.framing import REGISTRY, WriterCatalog, frame_columns
 from tidemark.operators import records
 
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -65,7 +65,7 @@ def classify(
     )
 
 
-def typed_rows(classified: DataFrame, target: StructType, with_tombstone: bool) -> DataFrame:
+def typed_rows(classified: DataFrame, target: StructType, with_tombstone: bool, *more: str) -> DataFrame:
     envelope = [
         F.col("key").cast("string").alias("key"),
         F.col("offset").alias("seq"),
@@ -74,7 +74,7 @@ def typed_rows(classified: DataFrame, target: StructType, with_tombstone: bool)
     ]
     if with_tombstone:
         envelope.append("tombstone")
-    return classified.select(*envelope, *target.fieldNames())
+    return classified.select(*envelope, *target.fieldNames(), *more)
 
 
 def fail_on_reason(classified: DataFrame) -> DataFrame:
@@ -172,6 +172,19 @@ def retry_messages(quarantined: DataFrame, catalog: WriterCatalog) -> tuple[Data
     return both.select(*MESSAGE_ID, "schema_id", "key", *schemas.TRADE_FIELDS, *schemas.POSITION_FIELDS[1:]), rest[0].unionByName(rest[1])
 
 
+def decode_with_history(wire: DataFrame, catalog: WriterCatalog, older: WriterCatalog, topic: str) -> DataFrame:
+    """Typed rows of one topic, with ``known``: whether the message could be read under the ``older`` catalog too.
+
+    ``older`` is an earlier state of the same registry, so one pass over the
+    log serves both.
+    """
+    record, _, deletes = TARGETS[topic]
+    found = classify(one_per_message(wire.filter(F.col("topic") == topic)), catalog, record, deletes).filter("reason IS NULL")
+    by_print = [catalog.fingerprints[p] for p in older.fingerprints if p in catalog.fingerprints]
+    known = F.when(F.col("_framing") == REGISTRY, F.col("_writer").isin([*older.subjects])).otherwise(F.col("_writer").isin(by_print))
+    return typed_rows(found.withColumn("_known", F.col("tombstone") | known), record, deletes, "_known").withColumnRenamed("_known", "known")
+
+
 def unify_versions(wire: DataFrame, catalog: WriterCatalog, target: StructType = schemas.TRADE,
                    topic: str = schemas.TRADES_TOPIC) -> DataFrame:
     """Messages under any registered writer version that decode, with ``readable``.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions import avro
 from tidemark.functions.framing import WriterCatalog
-from tidemark.operators import compatibility, joins, prices, records, wire
+from tidemark.operators import audit, compatibility, joins, prices, records, wire
 from tidemark.plans import batch
 from tidemark.session import fresh_folder, path_exists
 from tidemark.sources import logs
@@ -86,6 +86,48 @@ def retry_quarantine(spark: SparkSession, quarantine: str, known: WriterCatalog,
     return spark.read.parquet(table)
 
 
+MESSAGE = ["partition", "seq"]
+
+
+def restate_opportunities_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Corrections of opportunities published while only first schema versions were registered.
+
+    The raw log is decoded once; messages of later writer schemas are those
+    recovered since.  Opportunities as of each trade's time are first formed
+    without them (``out/published``).  Only keys with a recovered trade or
+    position can come out differently, so only these are formed again.  The
+    corrections go to ``out/corrections`` and, applied, give
+    ``out/opportunities``.  ``out`` defaults to a new folder under the
+    session's checkpoint root.
+    """
+    out = out or fresh_folder(spark, "restated")
+    known = catalog(spark, folder)
+    first = WriterCatalog.load(_registry(spark, folder).filter("version = 1"))
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    log = _wire(spark, folder)
+    trades, positions = (
+        stored(records.keyed(wire.decode_with_history(log, known, first, topic)), f"decoded/{topic}") for topic in wire.TARGETS)
+    widest = trades.select("partition").union(positions.select("partition")).agg(F.max("partition")).first()[0]
+    partitions = (widest or 0) + 1
+
+    def formed(trades: DataFrame, positions: DataFrame) -> DataFrame:
+        """Opportunities by partition and offset; messages are ordered by offset, then partition."""
+        order = F.col("seq") * F.lit(partitions) + F.col("partition")
+        found = joins.enrich_asof(trades.withColumn("seq", order), positions.withColumn("seq", order), seq_block=partitions << 20)
+        return found.withColumn("partition", (F.col("seq") % partitions).cast("int")).withColumn("seq", F.expr(f"seq DIV {partitions}"))
+
+    published = stored(formed(trades.filter("known"), positions.filter("known")), "published")
+    touched = trades.filter("NOT known").select("key").union(positions.filter("NOT known").select("key")).distinct()
+    trades, positions, old = (df.join(touched, "key", "left_semi") for df in (trades, positions, published))
+    corrections = stored(audit.opportunity_corrections(old, formed(trades, positions), MESSAGE), "corrections")
+    stored(audit.apply_corrections(published, corrections, MESSAGE), "opportunities")
+    return corrections.withColumn("key", F.col("key").cast("binary"))
+
+
 def quarantine_wire_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every raw message that cannot become a current Trade or Position, with its reason."""
     bad = wire.quarantine_messages(_wire(spark, folder), catalog(spark, folder))
