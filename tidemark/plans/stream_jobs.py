@@ -173,3 +173,18 @@ def wire_market_job(spark: SparkSession, folder: str) -> DataFrame:
     positions = jobs.read_decoded_stream(spark, decoded, schemas.POSITIONS_TOPIC)
     jobs.run_to_end(*jobs.start_app(trades, positions, f"{work}/app", framed=True, copies=False))
     return jobs.read_framed_app_outputs(spark, f"{work}/app", cat)
+
+
+def broker_market_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole app between topics: raw messages in, framed buy, sell, opportunity and price messages out.
+
+    Stored messages stand in for the bus here.  On a bus, give
+    ``jobs.publish_market`` a stream of ``streams.read_bus_stream`` and
+    ``format="kafka"``.
+    """
+    spark = streaming_session(spark)
+    work = fresh_folder(spark, "bus-app")
+    widest = logs.read_wire_log(spark, _wire_source(folder)).agg({"partition": "max"}).first()[0]
+    raw = streams.read_wire_stream(spark, _wire_source(folder))
+    jobs.publish_market(raw, catalog(spark, folder), work, f"{work}/topics", (widest or 0) + 1)
+    return jobs.read_published(spark, f"{work}/topics")

@@ -146,3 +146,8 @@ def kafka_options(servers: str, topics: str, start: str = LATEST, **extra: str)
     apply unchanged.  Options such as ``kafka.security.protocol`` pass through.
     """
     return {"kafka.bootstrap.servers": servers, "subscribe": topics, "startingOffsets": start, **extra}
+
+
+def read_bus_stream(spark: SparkSession, servers: str, topics: str, start: str = EARLIEST, **options: str) -> DataFrame:
+    """Raw messages of the comma-separated ``topics`` of a message bus, with the columns of ``read_wire_stream``."""
+    return spark.readStream.format("kafka").options(**kafka_options(servers, topics, start, **options)).load().select(*schemas.WIRE_LOG.fieldNames())

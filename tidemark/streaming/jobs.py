@@ -33,9 +33,9 @@ from tidemark.functions import avro
 from tidemark.functions.framing import WriterCatalog
 from tidemark.operators import joins, records, routing, tables, wire
 from tidemark.plans import batch
-from tidemark.session import use_rocksdb_state
+from tidemark.session import path_exists, use_rocksdb_state
 from tidemark.sources import streams
-from tidemark.streaming import enrichment
+from tidemark.streaming import enrichment, sinks
 from tidemark.streaming.tables import KeyedTable
 
 QUARANTINE_TOPIC = "quarantine"
@@ -330,6 +330,50 @@ def start_app_on_existing_logs(spark: SparkSession, trade_source: str, position_
     return start_app(trades, positions, out, seed=seed, available_now=available_now)
 
 
+def log_order(rows: DataFrame, partitions: int) -> DataFrame:
+    """``rows`` of a topic with one ``seq`` for all its partitions: by offset, then partition.
+
+    A row of partition ``partitions`` or beyond stops the job.
+    """
+    wrong = F.raise_error(F.concat(F.lit("unexpected topic partition "), F.col("partition").cast("string")))
+    partition = F.when(F.col("partition") < partitions, F.col("partition")).otherwise(wrong.cast("int"))
+    return rows.withColumn("seq", F.col("seq") * F.lit(partitions) + partition)
+
+
+def publish_market(raw: DataFrame, catalog: WriterCatalog, work: str, target: str, partitions: int,
+                   format: str = sinks.PARQUET, options: dict[str, str] | None = None) -> None:
+    """Run the app on all raw messages that have arrived and publish its outputs to the topics of a bus.
+
+    Four steps run one after the other, each from its own checkpoint under
+    ``work``: decoding (bad messages stay in the decoded log with a reason),
+    the app's three queries, and publishing.  Call it again, on a schedule or
+    after a stop, and it goes on where it was.  ``partitions`` is the number of
+    partitions of the widest input topic and must stay the same.  ``target``,
+    ``format`` and ``options`` are those of ``sinks.write_routed``.
+    """
+    spark, decoded, app = raw.sparkSession, f"{work}/decoded", f"{work}/app"
+    run_to_end(start_decoding(raw, catalog, decoded, f"{work}/_checkpoints/decoded"))
+    trades, positions = (log_order(read_decoded_stream(spark, decoded, t), partitions) for t in (schemas.TRADES_TOPIC, schemas.POSITIONS_TOPIC))
+    run_to_end(*start_app(trades, positions, app, framed=True, copies=False))
+    for name, topic in (("routed", None), ("opportunities", schemas.OPPORTUNITIES_TOPIC), ("prices", schemas.PRICES_TOPIC)):
+        if path_exists(spark, f"{app}/{name}"):
+            messages = spark.readStream.schema("topic string, seq bigint, key binary, value binary").parquet(f"{app}/{name}")
+            if topic:
+                messages = messages.withColumn("topic", F.lit(topic))
+            place = target if format == sinks.KAFKA else f"{target}/{name}"
+            run_to_end(sinks.write_routed(messages, place, f"{work}/_checkpoints/publish-{name}", format, True, options))
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """Messages that ``publish_market`` wrote to Parquet topics; of the compacted prices only the last per key."""
+    shape = "key binary, value binary, seq bigint, topic string"
+    routed, opportunities, prices = (
+        spark.read.schema(shape).parquet(f"{target}/{name}") if path_exists(spark, f"{target}/{name}") else spark.createDataFrame([], shape)
+        for name in ("routed", "opportunities", "prices"))
+    parts = [df.select("topic", "key", "value") for df in (routed, opportunities, tables.latest_by_key(prices, tombstone=None))]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def read_app_outputs(spark: SparkSession, out: str) -> DataFrame:
     """The typed outputs of ``start_app`` as one frame, tagged by topic."""
     routed = read_routed(spark, f"{out}/routed")
