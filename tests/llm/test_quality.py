@@ -24,3 +24,18 @@ def test_both_views_count(spark):
     assert quality.score(empty, model).count() == 2 and quality.score(docs.limit(0), model).count() == 0
     base = quality.fit(docs.limit(0), labels)
     assert all(0 <= r.score <= 1 for r in quality.score(empty, base).collect())
+
+
+def test_odd_rows_and_one_pass_over_the_texts(spark):
+    """Made-up documents: repeated rows, a null id, contradictory labels, a very long text, a clashing column."""
+    rows = [(i, "plain words here " * 9 if i % 2 else "$$$ !!! " * 9, "en", "site", 100, 7.5) for i in range(200)]
+    rows += [rows[3], rows[3], (None, "plain words", None, None, None, None), (900, "word " * 200_000, "en", "site", 10**6, 1.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, score double")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)] + [(7, 0)], "doc_id long, quality int")
+    judged = quality.judged(docs, labels)
+    got = [(r.doc_id, r.score) for r in judged.collect()]
+    assert len(got) == len(rows) and len({s for i, s in got if i == 3}) == 1
+    assert all((s > 0.5) == bool(i % 2) for i, s in got if i is not None and i < 200)
+    scored = quality.score(docs, quality.fit(docs, labels))
+    assert scored.columns == docs.columns
+    assert sorted(((r.doc_id or -1, round(r.score, 9)) for r in scored.collect())) == sorted((i or -1, round(s, 9)) for i, s in got)

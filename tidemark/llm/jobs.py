@@ -75,8 +75,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score and whether to keep it; held-out documents' labels are not learned from."""
-    docs = _table(spark, folder, "documents")
-    scored = quality.score(docs, quality.fit(docs, _table(spark, folder, "labels").where(~held_out())))
+    scored = quality.judged(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(~held_out()))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).alias("keep"))
 
 
