@@ -149,7 +149,7 @@ def _matrices(text: list[bytes], page: list[bytes]) -> list[np.ndarray]:
 
 
 def _marks(batches: Iterator[pa.RecordBatch], model: Model, sure: float) -> Iterator[pa.RecordBatch]:
-    """For each unlabelled document the class each view is sure of, else null."""
+    """For each document the class each view is sure of, else null."""
     for batch in batches:
         rows, marks = _matrices(*(batch.column(k).to_pylist() for k in (1, 2))), []
         for view, x in zip(model.views, rows, strict=True):
@@ -158,10 +158,13 @@ def _marks(batches: Iterator[pa.RecordBatch], model: Model, sure: float) -> Iter
         yield pa.RecordBatch.from_arrays([batch.column(0), *marks], ["doc_id", "by_text", "by_page"])
 
 
-def _sampled_marks(free: DataFrame, model: Model, sure: float, most: int, step: int) -> list:
-    """Marks of all unlabelled documents, brought down to about ``most`` for each view, evenly over each class."""
-    marks = free.mapInArrow(partial(_marks, model=model, sure=sure), "doc_id long, by_text int, by_page int").where("by_text is not null or by_page is not null")
-    marks = stored(marks, "quality-marks")
+def _sampled_marks(seen: DataFrame, labels: DataFrame, model: Model, sure: float, most: int, step: int) -> list:
+    """Marks of all unlabelled documents, brought down to about ``most`` for each view, evenly over each class.
+
+    Only ids and marks are shuffled; the views stay where they are.
+    """
+    marks = seen.where("doc_id is not null").mapInArrow(partial(_marks, model=model, sure=sure), "doc_id long, by_text int, by_page int").where("by_text is not null or by_page is not null")
+    marks = stored(marks.join(labels, "doc_id", "left_anti"), "quality-marks")
     chance, chosen = F.pmod(F.xxhash64("doc_id", F.lit(step)), F.lit(1 << 30)) / (1 << 30), []
     counts = {(r.by_text, r.by_page): r["count"] for r in marks.groupBy("by_text", "by_page").count().collect()}
     for k, name in enumerate(("by_text", "by_page")):
@@ -171,7 +174,7 @@ def _sampled_marks(free: DataFrame, model: Model, sure: float, most: int, step:
             share = F.when(F.col(name) == label, min(1.0, most / 2 / max(1, found))).otherwise(share)
         chosen.append(F.when(chance < share, F.col(name)).alias(name))
     picked = marks.select("doc_id", *chosen).where("by_text is not null or by_page is not null").dropDuplicates(["doc_id"])
-    return free.join(F.broadcast(picked), "doc_id").collect()
+    return seen.join(F.broadcast(picked), "doc_id").collect()
 
 
 def co_train(seen: DataFrame, labels: DataFrame, most: int = 6000, rounds: int = 3, sure: float = 0.95) -> Model:
@@ -201,9 +204,8 @@ def co_train(seen: DataFrame, labels: DataFrame, most: int = 6000, rounds: int =
         return _learned(k, np.vstack([rows[k][own], more]), np.r_[y[own], [float(r[3]) for r in taught]], rows[k][~own], y[~own], base)
 
     model = Model([learned(k, []) for k in range(2)], base)
-    free = seen.where("doc_id is not null").join(labels, "doc_id", "left_anti")
     for step in range(rounds):
-        marked = _sampled_marks(free, model, sure, most, step)
+        marked = _sampled_marks(seen, labels, model, sure, most, step)
         model = Model([learned(k, marked) for k in range(2)], base)
     return model
 
