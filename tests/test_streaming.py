@@ -109,6 +109,40 @@ def test_routing_survives_restarts(spark, root, small):
     assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
 
 
+def test_copies_are_told_without_state_for_each_record(spark, root):
+    log = Log(spark, root, schemas.TRADE_LOG)
+    broken = (4, "A", _ts(4), "A", None, "B", 1)
+    parts = [[trade(1, "A", 1), trade(2, "A", 2), trade(2, "A", 2)], [trade(3, None, 3, symbol="A"), trade(1, "A", 1), broken], [broken, trade(5, "B", 5), trade(2, "A", 2)]]
+    for part in parts:
+        log.add(part)
+        stream = streams.read_trades_stream(spark, log.path, f"{root}/cp", start=streams.EARLIEST)
+        query = jobs.start_routing(stream, f"{root}/out", f"{root}/cp")
+        jobs.run_to_end(query)
+        assert not query.lastProgress.stateOperators
+    assert sorted(r.seq for r in jobs.read_routed(spark, f"{root}/out").collect()) == [1, 2, 3, 5]
+    assert sorted(r.seq for r in spark.read.parquet(f"{root}/out").collect()) == [1, 2, 3, 4, 5]
+
+
+def test_replayed_batch_is_not_written_again(spark, root):
+    log = Log(spark, root, schemas.TRADE_LOG)
+    log.add([trade(1, "A", 1), trade(1, "A", 1), trade(2, "A", 2)])
+    for checkpoint in ("cp", "lost"):  # the second run starts over at batch 0
+        stream = streams.read_trades_stream(spark, log.path, f"{root}/{checkpoint}", start=streams.EARLIEST)
+        jobs.run_to_end(jobs.start_copy(stream, f"{root}/out", f"{root}/{checkpoint}", ["seq"]))
+    assert sorted(r.seq for r in spark.read.parquet(f"{root}/out").collect()) == [1, 2]
+
+
+def test_live_enrichment_keeps_no_state_for_each_trade(spark, root):
+    trades, positions = _logs(spark, root)
+    positions.add([position(1, "A", 1, price=10.0)])
+    trades.add([trade(100, "A", 5), trade(100, "A", 5)])
+    query = jobs.start_live_enrichment(streams.read_trades_stream(spark, trades.path, f"{root}/cp", start=streams.EARLIEST),
+                                       streams.read_positions_stream(spark, positions.path), f"{root}/out", f"{root}/cp")
+    jobs.run_to_end(query)
+    assert not query.lastProgress.stateOperators
+    assert spark.read.parquet(f"{root}/out").count() == 1
+
+
 def _live(spark, root, trade_log, position_log, seed=None):
     out, cp = f"{root}/out", f"{root}/cp"
     trades = streams.read_trades_stream(spark, trade_log.path, cp, start=streams.EARLIEST, max_files_per_trigger=1)

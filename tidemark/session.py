@@ -59,6 +59,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a working folder, if it is not there yet."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a working folder that the running job itself has written."""
     jvm = spark.sparkContext._jvm

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.operators import joins, records, tables
 from tidemark.session import path_exists, remove_folder
+from tidemark.streaming.once import SeenRecords
 from tidemark.streaming.tables import KeyedTable
 
 POSITION = ["seq", "tombstone", "lastTradePrice", "position"]
@@ -42,15 +43,9 @@ def position_table(spark, checkpoint: str, **options) -> KeyedTable:
     return KeyedTable(spark, f"{checkpoint.rstrip('/')}-positions", combine=newest_positions, **options)
 
 
-def arrivals(trades: DataFrame, positions: DataFrame, copies: bool = True) -> DataFrame:
-    """Valid keyed trades (``side`` 1) and positions (``side`` 0) of two streams as one.
-
-    Copies of a trade, if there can be any, are told by key and ``seq``,
-    however late they come.
-    """
+def arrivals(trades: DataFrame, positions: DataFrame) -> DataFrame:
+    """Valid keyed trades (``side`` 1) and positions (``side`` 0) of two streams as one."""
     trades = records.keyed(records.valid_trades(trades)).select("key", "seq", "ts", "symbol", "price", "buySell")
-    if copies:
-        trades = trades.dropDuplicates(["key", "seq"])
     positions = records.keyed(records.valid_positions(positions)).select("key", "ts", *POSITION)
     return trades.withColumn("side", F.lit(1)).unionByName(positions.withColumn("side", F.lit(0)), allowMissingColumns=True)
 
@@ -67,11 +62,13 @@ def enrich_batch(trades: DataFrame, positions: DataFrame, current: DataFrame | N
 
 
 def live_writer(stream: DataFrame, out: str, checkpoint: str, seed: DataFrame | None = None,
-                encode: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataStreamWriter:
+                encode: Callable[[DataFrame], DataFrame] = lambda rows: rows, copies: bool = True) -> DataStreamWriter:
     """A writer of the opportunities of ``stream``, from ``arrivals``, to ``out/batch_id=<n>``.
 
     ``seed`` is a compacted position log, deletes included.  Its rows are known
-    before the first trade and are taken in only when the table is new.
+    before the first trade and are taken in only when the table is new.  Copies
+    of a trade, if there can be any, are told by key and ``seq``, however late
+    they come.
     """
     spark = stream.sparkSession
     table = position_table(spark, checkpoint)
@@ -86,6 +83,8 @@ def live_writer(stream: DataFrame, out: str, checkpoint: str, seed: DataFrame |
         trades, positions = (rows.filter(F.col("side") == side) for side in (1, 0))
         touched = {r.bucket for r in rows.select(table.bucket().alias("bucket")).distinct().collect()}  # at most all buckets
         current = table.read(keep_deleted=True, before=batch_id, buckets=touched)
+        if copies:
+            trades = SeenRecords(spark, checkpoint, ["key", "seq"]).unseen(trades, batch_id)
         found = enrich_batch(trades.select("key", "seq", "ts", "symbol", "price", "buySell"), positions, current)
         encode(found).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         table.merge(positions.select("key", *POSITION, F.unix_micros("ts").alias("latest")), batch_id)

@@ -2,10 +2,8 @@
 
 Each ``start_*`` function starts one streaming query and returns its handle;
 outputs go to folders under an output root, each query with its own
-checkpoint.  File outputs are exactly-once: the file sink commits each
-micro-batch through its metadata log, and ``foreachBatch`` outputs are
-written to a folder named by the batch id, so a replayed batch overwrites
-itself.
+checkpoint.  File outputs are exactly-once: each micro-batch is written to a
+folder named by the batch id, so a replayed batch leaves the output as it was.
 
 The functions taking (spark, folder) run a job once over the stored logs
 (``trigger(availableNow=True)``, fresh checkpoints under the session's
@@ -33,9 +31,10 @@ from tidemark.functions import avro
 from tidemark.functions.framing import WriterCatalog
 from tidemark.operators import joins, records, routing, tables, wire
 from tidemark.plans import batch
-from tidemark.session import path_exists, use_rocksdb_state
+from tidemark.session import path_exists
 from tidemark.sources import streams
 from tidemark.streaming import enrichment, sinks
+from tidemark.streaming.once import once_writer
 from tidemark.streaming.tables import KeyedTable
 
 QUARANTINE_TOPIC = "quarantine"
@@ -57,43 +56,46 @@ def run_to_end(*queries: StreamingQuery) -> None:
 
 def start_copy(stream: DataFrame, out: str, checkpoint: str, key_columns: list[str], available_now: bool = True) -> StreamingQuery:
     """Copy a stream to Parquet once per distinct ``key_columns`` (copies dropped)."""
-    writer = stream.dropDuplicates(key_columns).writeStream.format("parquet").option(
-        "checkpointLocation", checkpoint
-    ).outputMode("append")
-    return _trigger(writer, available_now).start(out)
+    return _trigger(once_writer(stream, out, checkpoint, key_columns), available_now).start()
 
 
 # ---------------------------------------------------------------- routing
 
-def routed_stream(trades: DataFrame, mode: str = records.QUARANTINE, copies: bool = True) -> DataFrame:
-    """Trades with their destination: buy, sell, or the quarantine for broken records.
-
-    Rows sharing a ``seq`` are copies; ``copies=False`` is for trades that hold
-    each record once, where partitions may share a ``seq``.
-    """
-    unique = trades.dropDuplicates(["seq"]) if copies else trades
+def routed_trades(trades: DataFrame, mode: str = records.QUARANTINE) -> DataFrame:
+    """Trades with their destination: buy, sell, or the quarantine for broken records."""
     if mode == records.FAIL:
-        good, _ = records.check_required(unique, schemas.TRADE_FIELDS, records.FAIL)
+        good, _ = records.check_required(trades, schemas.TRADE_FIELDS, records.FAIL)
         return routing.route(good).withColumn("errors", F.lit(None).cast("array<string>"))
-    marked = unique.withColumn("errors", records.missing_fields(schemas.TRADE_FIELDS))
+    marked = trades.withColumn("errors", records.missing_fields(schemas.TRADE_FIELDS))
     return marked.withColumn(
         "topic", F.when(F.size("errors") > 0, F.lit(QUARANTINE_TOPIC)).otherwise(routing.side_topic())
     )
 
 
 def start_routing(trades: DataFrame, out: str, checkpoint: str, mode: str = records.QUARANTINE,
-                  available_now: bool = True, copies: bool = True) -> StreamingQuery:
-    """Buy, sell and quarantine outputs as folders ``out/topic=<destination>``."""
-    routed = routed_stream(trades, mode, copies).select(*TRADE_COLUMNS, "errors", "topic")
-    writer = routed.writeStream.format("parquet").partitionBy("topic").option(
-        "checkpointLocation", checkpoint
-    ).outputMode("append")
-    return _trigger(writer, available_now).start(out)
+                  available_now: bool = True, copies: bool = True, framed: bool = False) -> StreamingQuery:
+    """Buy, sell and quarantine outputs as folders ``out/batch_id=<n>/topic=<destination>``.
+
+    Rows sharing a ``seq`` are copies; ``copies=False`` is for trades that hold
+    each record once, where partitions may share a ``seq``.  ``framed`` writes
+    registry-framed messages of the buy and sell trades.
+    """
+    def shape(rows: DataFrame) -> DataFrame:
+        routed = routed_trades(rows, mode)
+        if not framed:
+            return routed.select(*TRADE_COLUMNS, "errors", "topic")
+        return routed.filter(F.col("topic") != QUARANTINE_TOPIC).select(
+            "topic", "seq", F.col("key").cast("binary").alias("key"),
+            avro.encode_message(avro.registry_header_hex(schemas.TRADE_ID), avro.record_hex(avro.record_fields(schemas.TRADE))).alias("value"),
+        )
+
+    return _trigger(once_writer(trades, out, checkpoint, ["seq"] if copies else None, shape, ["topic"]), available_now).start()
 
 
 def read_routed(spark: SparkSession, out: str) -> DataFrame:
     """Buy and sell rows of a routing output."""
-    return spark.read.parquet(out).filter(F.col("topic") != QUARANTINE_TOPIC).select(*batch.ROUTE_COLUMNS)
+    shape = "key string, seq bigint, symbol string, price double, buySell string, quantity int, topic string"
+    return spark.read.schema(shape).parquet(out).filter(F.col("topic") != QUARANTINE_TOPIC).select(*batch.ROUTE_COLUMNS)
 
 
 # ---------------------------------------------------------------- keyed tables
@@ -183,11 +185,10 @@ def start_live_enrichment(trades: DataFrame, positions: DataFrame, out: str, che
 
     ``seed`` is a compacted position log, known before the first trade.
     """
-    use_rocksdb_state(trades.sparkSession)
     header = avro.registry_header_hex(schemas.OPPORTUNITY_ID)
     encode = (lambda rows: wire.encode_records(rows, schemas.OPPORTUNITY, header)) if framed else (lambda rows: rows)
-    stream = enrichment.arrivals(trades, positions, copies)
-    return _trigger(enrichment.live_writer(stream, out, checkpoint, seed, encode), available_now).start()
+    stream = enrichment.arrivals(trades, positions)
+    return _trigger(enrichment.live_writer(stream, out, checkpoint, seed, encode, copies), available_now).start()
 
 
 # ---------------------------------------------------------------- decoding
@@ -210,21 +211,18 @@ DECODED = StructType([
 ])
 
 
-def decoded_messages(wire_stream: DataFrame, catalog: WriterCatalog,
+def decoded_messages(messages: DataFrame, catalog: WriterCatalog,
                      topics: tuple[str, ...] = (schemas.TRADES_TOPIC, schemas.POSITIONS_TOPIC),
                      mode: str = records.QUARANTINE) -> DataFrame:
     """Raw messages of the trade and position topics as one typed log.
 
     Good messages carry their record's fields with ``status = 'typed'``;
     bad ones keep their bytes and a reason with ``status = 'quarantine'``.
-    Copies of a message (same topic, partition, offset) count once.
     """
     parts = []
     for topic in topics:
         target, deletes = (schemas.TRADE, False) if topic == schemas.TRADES_TOPIC else (schemas.POSITION, True)
-        # Each topic keeps its own copy-removal state, holding only its messages.
-        messages = wire_stream.filter(F.col("topic") == topic).dropDuplicates(wire.MESSAGE_ID)
-        classified = wire.classify(messages, catalog, target, deletes)
+        classified = wire.classify(messages.filter(F.col("topic") == topic), catalog, target, deletes)
         if mode == records.FAIL:
             classified = wire.fail_on_reason(classified)
         good = F.col("reason").isNull()
@@ -251,14 +249,13 @@ def start_decoding(wire_stream: DataFrame, catalog: WriterCatalog, out: str, che
                    mode: str = records.QUARANTINE, available_now: bool = True) -> StreamingQuery:
     """Decode raw messages into a typed log at ``out``, partitioned by topic and status.
 
-    The file sink makes the output exactly-once; later queries can stream
-    from it (``read_decoded_stream``) without decoding again.
+    Copies of a message (same topic, partition, offset) count once.  Later
+    queries can stream from the output (``read_decoded_stream``) without
+    decoding again.
     """
-    use_rocksdb_state(wire_stream.sparkSession)
-    decoded = decoded_messages(wire_stream, catalog, topics, mode)
-    writer = decoded.writeStream.format("parquet").partitionBy("topic", "status").option(
-        "checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(out)
+    writer = once_writer(wire_stream.filter(F.col("topic").isin(*topics)), out, checkpoint, wire.MESSAGE_ID,
+                         lambda rows: decoded_messages(rows, catalog, topics, mode), ["topic", "status"])
+    return _trigger(writer, available_now).start()
 
 
 def _typed_columns(topic: str) -> list[str]:
@@ -297,20 +294,8 @@ def start_app(trades: DataFrame, positions: DataFrame, out: str, mode: str = rec
     already removed, as the decoding query does by partition and offset.
     """
     cp = f"{out}/_checkpoints"
-    if framed:
-        routed = routed_stream(trades, mode, copies)
-        good = routed.filter(F.col("topic") != QUARANTINE_TOPIC)
-        messages = good.select(
-            "topic", "seq", F.col("key").cast("binary").alias("key"),
-            avro.encode_message(avro.registry_header_hex(schemas.TRADE_ID), avro.record_hex(avro.record_fields(schemas.TRADE))).alias("value"),
-        )
-        writer = messages.writeStream.format("parquet").partitionBy("topic").option(
-            "checkpointLocation", f"{cp}/routed").outputMode("append")
-        routing_query = _trigger(writer, available_now).start(f"{out}/routed")
-    else:
-        routing_query = start_routing(trades, f"{out}/routed", f"{cp}/routed", mode, available_now, copies)
     return [
-        routing_query,
+        start_routing(trades, f"{out}/routed", f"{cp}/routed", mode, available_now, copies, framed),
         start_live_enrichment(trades, positions, f"{out}/opportunities", f"{cp}/opportunities", seed, framed, available_now, copies),
         start_price_changelog(trades, f"{out}/prices", f"{cp}/prices", framed, available_now),
     ]
