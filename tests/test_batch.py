@@ -183,3 +183,10 @@ def test_outputs_go_to_topic_folders_and_never_replace_a_folder(spark, small, tm
         schemas.BUY_TOPIC, schemas.SELL_TOPIC, schemas.OPPORTUNITIES_TOPIC, schemas.PRICES_TOPIC))
     with pytest.raises(Exception, match="already exists"):
         batch.replay_outputs(spark, small, out=out)
+
+
+def test_asof_join_does_not_move_trades_to_look_for_crowded_hours(spark, small, capsys):
+    batch.opportunities_asof(spark, small).explain()
+    plan = capsys.readouterr().out
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(key" in line and "_hour" in line]
+    assert len(moved) == plan.count("partial_count(1)") > 0  # only the counts of each hour

@@ -89,6 +89,7 @@ def seen_positions(trades: DataFrame, history: DataFrame, bucket_seconds: int =
     pos = history.select("key", F.col("at").alias("_at"), F.lit(0).alias("_side"), "seq", F.struct("seq", "tombstone", "lastTradePrice", "position").alias("_pos"))
     hour = (F.col("_at") - F.pmod("_at", F.lit(whole))).alias("_hour")
     busy = trd.groupBy("key", hour).agg(F.ceil(F.count("*") / F.lit(crowded)).alias("_parts")).where("_parts > 1")
+    busy = F.broadcast(busy)  # at most one row for every ``crowded`` trades
 
     def bucketed(rows: DataFrame) -> DataFrame:
         part = F.floor(F.lit(whole) / F.coalesce("_parts", F.lit(1)))
