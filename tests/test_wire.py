@@ -218,3 +218,26 @@ def test_stored_registry_compatibility(spark, small):
     flags = {r.schema_id: r.readable for r in wire_jobs.schema_compatibility(spark, small).collect()}
     assert {k for k, v in flags.items() if not v} == {105, 106, 107}
     assert all(flags[k] for k in (101, 102, 103, 104, 201, 202, 301, 401))
+
+
+def test_decoding_plan_does_not_grow_with_writer_schemas(spark, capsys):
+    def steps(fields: int) -> int:
+        layout = [*avro.record_fields(schemas.TRADE), *((f"more{n}", "long") for n in range(fields))]
+        known = WriterCatalog({101: "trades-value"}, {}, {101: layout})
+        wire.classify(spark.createDataFrame([], schemas.WIRE_LOG), known, schemas.TRADE).explain(True)
+        return capsys.readouterr().out.count("Project")
+
+    assert steps(30) == steps(0)
+
+
+def test_broken_bodies_and_promoted_fields(spark):
+    layouts = {1: [("a", "int"), ("b", "string"), ("c", "float"), ("d", "boolean"), ("n", "null")], 2: [("b", "bytes")]}
+    good = bytes([3]) + bytes([4]) + "é".encode() + struct.pack("<f", 0.5) + b"\x01"
+    bodies = [(1, good), (1, good[:-1]), (1, good + b"\x00"), (1, b"\x80" * 5 + b"\x01"), (1, b"\x03\x03ab"), (1, b""),
+              (2, b"\x02x"), (3, good), (None, good), (1, None)]
+    df = spark.createDataFrame([(n, w, b and bytearray(b)) for n, (w, b) in enumerate(bodies)], "n int, w int, v binary").coalesce(1)
+    target = [("a", "double"), ("b", "string"), ("c", "double"), ("d", "boolean")]
+    found = avro.decode_bodies(df, F.col("v"), F.col("w"), F.lit(0), layouts, target, {1: True, 2: False})
+    rows = {r.n: (bool(r._decoded), r.a, r.b, r.c, r.d) for r in found.collect()}
+    nothing = (None,) * 4
+    assert rows == {0: (True, -2.0, "é", 0.5, True), 6: (True, *nothing), **{n: (False, *nothing) for n in (1, 2, 3, 4, 5, 7, 8, 9)}}

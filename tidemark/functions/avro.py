@@ -6,25 +6,21 @@ varints, ``float`` and ``double`` are IEEE 754 bits in little-endian order,
 ``string`` and ``bytes`` are a varint length followed by the bytes,
 ``boolean`` is one byte and ``null`` is nothing.
 
-Everything here runs inside the JVM; no row goes through Python.  Encoding
-builds upper-case hex text (``hex``, ``lpad``) and ends with ``unhex``,
-because Spark SQL has no byte-level functions on binary values.  Doubles are
+Encoding runs inside the JVM.  It builds upper-case hex text (``hex``,
+``lpad``) and ends with ``unhex``, because Spark SQL has no byte-level functions on binary values.  Doubles are
 converted to and from their IEEE 754 bits with exact arithmetic on powers of
 two, so NaN, infinities, subnormals and -0.0 keep their bits.
 
-Decoding turns a message into an array of byte values once and walks the
-fields of the writer schema in order.  Step ``i`` reads the i-th field of
-whichever writer schema a row names, at the byte position the previous step
-left, and advances the position; a null position means the body is broken.
-Each step is a few projections written as SQL text, so every position is
-evaluated once instead of being re-derived inside later expressions, and a
-plan for many writer schemas is built with a handful of calls.
+Decoding reads whole Arrow batches of messages field by field, see
+``tidemark.functions.bodies``; its cost does not depend on how many writer
+schemas are registered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -38,6 +34,8 @@ from pyspark.sql.types import (
     StringType,
 )
 
+from tidemark.functions import bodies
+
 # Avro primitive type names and the Spark types they decode to.
 AVRO_TO_SPARK: dict[str, DataType] = {
     "null": StringType(),
@@ -60,9 +58,6 @@ PROMOTIONS = {
     "float": {"double"},
 }
 
-# Step type codes, one per Avro primitive; 0 means the writer has no such field.
-_CODES = {"null": 1, "boolean": 2, "int": 3, "long": 4, "float": 5, "double": 6, "string": 7, "bytes": 8}
-
 
 # ---------------------------------------------------------------- encoding
 
@@ -193,19 +188,6 @@ def encode_message(header_hex: str, body_hex: Column) -> Column:
 
 # ---------------------------------------------------------------- decoding
 
-def byte_values(value: Column) -> Column:
-    """The bytes of a binary value as an array of ints from 0 to 255 (empty for no bytes)."""
-    h = F.hex(value)
-    n = F.octet_length(value)
-    return F.when(
-        n > 0,
-        F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.conv(F.substring(h, i * 2 + 1, 2), 16, 10).cast("int")),
-    ).otherwise(F.array().cast("array<int>"))
-
-
-# SQL text of the decoding steps.  Each step is a few projections written as
-# SQL, so building a plan for many writer schemas takes a handful of calls.
-
 def _magnitude_sql(bits: str, exp_bits: int, frac_bits: int) -> str:
     """SQL: absolute value of an IEEE 754 number with the given field widths.
 
@@ -229,117 +211,6 @@ def double_from_bits_sql(bits: str) -> str:
     return f"(CASE WHEN shiftrightunsigned({bits}, 63) = 1 AND NOT isnan({mag}) THEN -{mag} ELSE {mag} END)"
 
 
-def _sql_fixed_le(look: str, n_bytes: int) -> str:
-    parts = [f"shiftleft(CAST(get({look}, {k}) AS BIGINT), {8 * k})" for k in range(n_bytes)]
-    return "(" + " | ".join(parts) + ")"
-
-
-def _unzigzag_sql(raw: str) -> str:
-    return f"(shiftrightunsigned({raw}, 1) ^ -({raw} & 1))"
-
-
-def _unzigzag32_sql(raw: str) -> str:
-    low = f"({raw} & 4294967295)"
-    return f"CAST((shiftright({low}, 1) ^ -({low} & 1)) AS INT)"
-
-
-def _step(df: DataFrame, i: int, codes: set[int]) -> DataFrame:
-    """Read field ``i`` of each row's writer schema at ``_p{i}`` and advance it.
-
-    Step codes: 0 no field, 1 null, 2 boolean, 3 int, 4 long, 5 float,
-    6 double, 7 string, 8 bytes.  Only the codes some writer schema has at
-    position ``i`` (``codes``) get decoding expressions, which keeps the
-    generated code small.
-    """
-    pos = f"_p{i}"
-    varint = codes & {3, 4, 7, 8}
-    fixed = codes & {5, 6}
-    texts = codes & {7, 8}
-    sizes = {3: 5, 4: 10, 5: 4, 6: 8, 7: 10, 8: 10}
-    width = max(sizes.get(code, 1) for code in codes | {0})
-    temps = ["_t", "_look"]
-    df = df.selectExpr(
-        "*",
-        f"coalesce(get(_types, {i}), 0) AS _t",
-        f"slice(_body, CAST({pos} + 1 AS INT), {width}) AS _look",
-    )
-    if varint:
-        # A varint ends at its first byte below 128 (null if cut short).
-        ends = " ".join(
-            f"WHEN get(_look, {k}) IS NULL THEN CAST(NULL AS INT) WHEN get(_look, {k}) < 128 THEN {k + 1}"
-            for k in range(width)
-        )
-        groups = " | ".join(
-            f"CASE WHEN _vlen > {k} THEN shiftleft(CAST(get(_look, {k}) & 127 AS BIGINT), {7 * k}) ELSE 0 END"
-            for k in range(width)
-        )
-        df = df.selectExpr("*", f"CASE {ends} END AS _vlen")
-        df = df.selectExpr("*", f"CASE WHEN _vlen IS NOT NULL THEN ({groups}) END AS _raw")
-        temps += ["_vlen", "_raw"]
-    if fixed:
-        bits = " ".join(
-            f"WHEN _t = {c} AND get(_look, {n - 1}) IS NOT NULL THEN {_sql_fixed_le('_look', n)}"
-            for c, n in ((6, 8), (5, 4)) if c in fixed
-        )
-        mags = " ".join(
-            f"WHEN _t = {c} THEN {_magnitude_sql('_bits', e, f)}"
-            for c, e, f in ((6, 11, 52), (5, 8, 23)) if c in fixed
-        )
-        signs = " ".join(
-            f"WHEN _t = {c} THEN (shiftrightunsigned(_bits, {w - 1}) & 1) = 1"
-            for c, w in ((6, 64), (5, 32)) if c in fixed
-        )
-        df = df.selectExpr("*", f"CASE {bits} END AS _bits")
-        df = df.selectExpr("*", f"CASE {mags} END AS _mag", f"CASE {signs} END AS _neg")
-        df = df.selectExpr("*", "CASE WHEN _neg AND NOT isnan(_mag) THEN -_mag ELSE _mag END AS _dbl")
-        temps += ["_bits", "_mag", "_neg", "_dbl"]
-    if texts:
-        df = df.selectExpr("*", f"{_unzigzag_sql('_raw')} AS _len")
-        df = df.selectExpr("*", f"(_vlen IS NOT NULL AND _len >= 0 AND {pos} + _vlen + _len <= _n) AS _str_ok")
-        temps += ["_len", "_str_ok"]
-    str_bytes = f"substring(_value, CAST({pos} + _vlen + 1 AS INT), CAST(_len AS INT))"
-    moves = {
-        2: f"CASE WHEN get(_look, 0) IS NOT NULL THEN {pos} + 1 END",
-        3: f"CASE WHEN _vlen <= 5 THEN {pos} + _vlen END",
-        4: f"{pos} + _vlen",
-        5: f"CASE WHEN _dbl IS NOT NULL THEN {pos} + 4 END",
-        6: f"CASE WHEN _dbl IS NOT NULL THEN {pos} + 8 END",
-        7: f"CASE WHEN _str_ok THEN {pos} + _vlen + _len END",
-        8: f"CASE WHEN _str_ok THEN {pos} + _vlen + _len END",
-    }
-    new_pos = f"CASE WHEN _t IN (0, 1) THEN {pos} " + " ".join(
-        f"WHEN _t = {c} THEN {moves[c]}" for c in sorted(codes) if c in moves
-    ) + " END"
-    longs = {
-        2: "CAST(CASE WHEN get(_look, 0) = 1 THEN 1 ELSE 0 END AS BIGINT)",
-        3: f"CAST({_unzigzag32_sql('_raw')} AS BIGINT)",
-        4: _unzigzag_sql("_raw"),
-    }
-    long_value = " ".join(f"WHEN _t = {c} THEN {longs[c]}" for c in sorted(codes) if c in longs)
-    value = (
-        "named_struct("
-        f"'l', {f'CASE {long_value} END' if long_value else 'CAST(NULL AS BIGINT)'}, "
-        f"'d', {'_dbl' if fixed else 'CAST(NULL AS DOUBLE)'}, "
-        f"'s', {f'CASE WHEN _t = 7 AND _str_ok THEN CAST({str_bytes} AS STRING) END' if 7 in codes else 'CAST(NULL AS STRING)'}, "
-        f"'b', {f'CASE WHEN _t = 8 AND _str_ok THEN {str_bytes} END' if 8 in codes else 'CAST(NULL AS BINARY)'})"
-    )
-    keep = [c for c in df.columns if c not in temps]
-    return df.selectExpr(*[f"`{c}`" for c in keep], f"{value} AS _v{i}", f"CAST({new_pos} AS BIGINT) AS _p{i + 1}")
-
-
-_SQL_TYPES = {"boolean": "BOOLEAN", "int": "INT", "long": "BIGINT", "float": "FLOAT",
-              "double": "DOUBLE", "bytes": "BINARY", "string": "STRING", "null": "STRING"}
-
-
-def _value_sql(i: int, writer_type: str, target_type: str) -> str:
-    """SQL: step ``i``'s value as the reader's type, after an allowed promotion."""
-    source = {
-        "boolean": f"(_v{i}.l = 1)", "int": f"CAST(_v{i}.l AS INT)", "long": f"_v{i}.l",
-        "float": f"_v{i}.d", "double": f"_v{i}.d", "string": f"_v{i}.s", "bytes": f"_v{i}.b",
-    }[writer_type]
-    return f"CAST({source} AS {_SQL_TYPES[target_type]})"
-
-
 def resolvable(writer: Sequence[tuple[str, str]], target: Sequence[tuple[str, str]]) -> bool:
     """Whether data written with ``writer`` reads as ``target`` (fields by name)."""
     by_name = dict(writer)
@@ -369,46 +240,15 @@ def decode_bodies(
     Writers with other than primitive field types must be left out of
     ``layouts``; their rows do not decode.
     """
-    target_names = [name for name, _ in target]
-    base = df.select(
-        "*",
-        value.alias("_value"),
-        byte_values(value).alias("_body"),
-        F.octet_length(value).cast("bigint").alias("_n"),
-        writer.alias("_wid"),
-        body_start.cast("bigint").alias("_p0"),
-    )
-    if layouts:
-        types = " ".join(
-            f"WHEN _wid = {w} THEN array({', '.join(str(_CODES[t]) for _, t in fields) or 'CAST(NULL AS INT)'})"
-            for w, fields in layouts.items()
-        )
-        known = f"_wid IN ({', '.join(str(w) for w in layouts)})"
-        base = base.selectExpr("*", f"CASE {types} END AS _types")
-    else:
-        known = "false"
-        base = base.selectExpr("*", "CAST(NULL AS ARRAY<INT>) AS _types")
-    steps = max((len(f) for f in layouts.values()), default=0)
-    out = base
-    for i in range(steps):
-        codes = {_CODES[fields[i][1]] for fields in layouts.values() if i < len(fields)}
-        out = _step(out, i, codes)
-    decoded = f"({known} AND coalesce(_p{steps} = _n, false))"
-    outputs = []
-    for name, t in target:
-        branches = []
-        for w, fields in layouts.items():
-            if readable.get(w, False):
-                index = [f for f, _ in fields].index(name)
-                branches.append(f"WHEN _wid = {w} THEN {_value_sql(index, fields[index][1], t)}")
-        value_sql = f"CASE {' '.join(branches)} END" if branches else f"CAST(NULL AS {_SQL_TYPES[t]})"
-        outputs.append(f"CASE WHEN {decoded} THEN {value_sql} END AS `{name}`")
-    # Every output depends on positions built step by step; a filter pushed
-    # below this projection would inline all steps into itself, growing
-    # exponentially.  The partition-id test is always true; being
-    # non-deterministic, it keeps filters above this projection.
-    barrier = f"CASE WHEN spark_partition_id() >= 0 THEN {decoded} END AS _decoded"
-    helpers = {"_value", "_body", "_n", "_p0", "_types", *[f"_v{i}" for i in range(steps)],
-               *[f"_p{i + 1}" for i in range(steps)], *target_names}
-    keep = [f"`{c}`" for c in out.columns if c not in helpers]
-    return out.selectExpr(*keep, barrier, *outputs)
+    names = [name for name, _ in target]
+    shape = ", ".join(["_decoded boolean", *(f"`{name}` {AVRO_TO_SPARK[kind].simpleString()}" for name, kind in target)])
+
+    def decode(values: pa.Array, writers: pa.Array, starts: pa.Array) -> pa.Array:
+        return bodies.decode(values, writers, starts, layouts, target, readable)
+
+    keep = [c for c in df.columns if c not in names]
+    found = df.select(*keep, F.arrow_udf(decode, shape)(value, writer.cast("int"), body_start.cast("bigint")).alias("_body"))
+    # The partition-id test is always true; being non-deterministic, it keeps
+    # filters above this projection, so that no body is decoded twice.
+    whole = F.when(F.spark_partition_id() >= 0, F.col("_body._decoded")).alias("_decoded")
+    return found.select(*keep, whole, *(F.col("_body")[name].alias(name) for name in names))
