@@ -89,6 +89,12 @@ def flat_layout(schema_json: str) -> list[tuple[str, str]] | None:
     return out
 
 
+def _looked_up(ids: dict, name: Column, kind: str) -> Column:
+    """The schema id that ``ids`` holds for ``name``, which is evaluated once however many there are; null if none."""
+    known = F.create_map(*(F.lit(v).cast(t) for pair in sorted(ids.items()) for v, t in zip(pair, (kind, "int"))))
+    return F.try_element_at(known, name) if ids else F.lit(None).cast("int")
+
+
 def frame_columns(value: Column, catalog: WriterCatalog) -> list[Column]:
     """Columns describing each message's frame.
 
@@ -105,13 +111,8 @@ def frame_columns(value: Column, catalog: WriterCatalog) -> list[Column]:
     )
     header_ok = F.when(framing == REGISTRY, n >= 5).when(framing == SINGLE_OBJECT, n >= 10)
     frame_id = F.conv(F.substring(h, 3, 8), 16, 10).cast("bigint")
-    registered = F.lit(None).cast("int")
-    for sid in sorted(catalog.subjects):
-        registered = F.when(frame_id == F.lit(sid), F.lit(sid)).otherwise(registered)
-    fp = F.substring(h, 5, 16)
-    by_fingerprint = F.lit(None).cast("int")
-    for hexfp, sid in sorted(catalog.fingerprints.items()):
-        by_fingerprint = F.when(fp == F.lit(hexfp), F.lit(sid)).otherwise(by_fingerprint)
+    registered = _looked_up({sid: sid for sid in catalog.subjects}, frame_id, "bigint")
+    by_fingerprint = _looked_up(catalog.fingerprints, F.substring(h, 5, 16), "string")
     writer = F.when(header_ok & (framing == REGISTRY), registered).when(
         header_ok & (framing == SINGLE_OBJECT), by_fingerprint
     )
