@@ -186,7 +186,11 @@ def test_outputs_go_to_topic_folders_and_never_replace_a_folder(spark, small, tm
 
 
 def test_asof_join_does_not_move_trades_to_look_for_crowded_hours(spark, small, capsys):
-    batch.opportunities_asof(spark, small).explain()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of unknown size
+    try:
+        batch.opportunities_asof(spark, small).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plan = capsys.readouterr().out
-    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(key" in line and "_hour" in line]
-    assert len(moved) == plan.count("partial_count(1)") > 0  # only the counts of each hour
+    assert "_hour" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(key" in line and "_hour" in line]
