@@ -17,7 +17,7 @@ from tidemark import schemas
 from tidemark.operators import records, tables
 from tidemark.plans import batch
 from tidemark.sources import streams
-from tidemark.streaming import jobs
+from tidemark.streaming import enrichment, jobs
 from tidemark.streaming.tables import KeyedTable
 
 EPOCH = 1772438400  # 2026-03-02 08:00:00 UTC
@@ -176,6 +176,42 @@ def test_live_trades_may_arrive_out_of_order_and_repeated(spark, root):
     assert spark.read.parquet(f"{root}/out").count() == 3
 
 
+def _one_batch(spark):
+    """Trades and positions of one micro-batch and the positions known before it, for the keys A, B and C."""
+    at = "timestamp_seconds({}) AS ts"
+    trades = spark.range(60).selectExpr("substr('ABC', id % 3 + 1, 1) AS key", "1000 + id AS seq", at.format("id * 400"), "'X' AS symbol", "1.0D AS price", "'B' AS buySell")
+    positions = spark.range(5, 25).selectExpr("substr('AB', id % 2 + 1, 1) AS key", "id AS seq", at.format("id * 900 - id % 5 * 1000"),
+                                              "id % 7 = 0 AS tombstone", "id * 1.0D AS lastTradePrice", "int(id) AS position")
+    current = spark.createDataFrame([("A", 9, False, 9.0, 9, 5_000_000_000), ("C", 3, False, 3.0, 3, None)],
+                                    "key string, seq long, tombstone boolean, lastTradePrice double, position int, latest long")
+    return trades, positions, current
+
+
+def test_live_crowded_keys_see_the_same_positions(spark):
+    trades, positions, current = _one_batch(spark)
+    log, known = positions.collect(), {r.key: r for r in current.collect()}
+    expected = {}
+    for t in trades.collect():
+        seen = [known[t.key]] if t.key in known else []
+        for p in (p for p in log if p.key == t.key and (t.key not in known or p.seq > known[t.key].seq)):
+            if all(q.ts <= t.ts for q in log if q.key == p.key and q.seq <= p.seq) and (t.key not in known or t.ts.timestamp() * 1e6 >= known[t.key].latest):
+                seen.append(p)
+        last = max(seen, key=lambda p: p.seq, default=None)
+        if last and not last.tombstone:
+            expected[t.seq] = last.position
+    assert len(set(expected.values())) > 5
+    for crowded in ([], ["A"], ["A", "B", "C"]):
+        found = enrichment.enrich_batch(trades.union(trades), positions, current, crowded, tasks=2).collect()
+        assert sorted((r.seq, r.positionQuantity) for r in found) == sorted(expected.items())
+
+
+def test_live_trades_of_a_batch_are_read_once(spark, root, capsys):
+    trades, positions, current = _one_batch(spark)
+    trades.write.parquet(f"{root}/trades-of-batch")
+    enrichment.enrich_batch(spark.read.parquet(f"{root}/trades-of-batch"), positions, current).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+
+
 def test_live_key_need_not_be_utf8(spark, root):
     trades, positions = _logs(spark, root)
     for log, row in ((positions, position(1, "A", 1, price=10.0)), (trades, trade(100, "A", 5))):

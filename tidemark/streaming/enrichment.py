@@ -8,16 +8,17 @@ revise earlier output.
 
 The current position of each key is kept in a ``KeyedTable`` beside the
 checkpoint.  Every micro-batch is an as-of join of its trades to that table and
-to its own positions, cut by key and time, so no task holds a hot key.  Table
-and output are filed by batch number: a replayed batch writes the same again,
-and a restart goes on from the table without the seed.
+to its own positions: one sort by key and time.  Only keys with too many rows
+for one task are also cut by time.  Table and output are filed by batch number:
+a replayed batch writes the same again, and a restart goes on from the table
+without the seed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,6 +31,8 @@ POSITION = ["seq", "tombstone", "lastTradePrice", "position"]
 ARRIVED = """side int, key string, seq bigint, ts timestamp, tombstone boolean, lastTradePrice double, position int,
 symbol string, price double, buySell string"""
 SEED_BATCH = -1
+CROWDED = 1 << 20  # rows of a key in one micro-batch above which several tasks share them
+TASK_ROWS = 1 << 17  # rows sorted in one task: small enough to keep all cores busy to the end
 
 
 def newest_positions(rows: DataFrame) -> DataFrame:
@@ -50,25 +53,63 @@ def arrivals(trades: DataFrame, positions: DataFrame) -> DataFrame:
     return trades.withColumn("side", F.lit(1)).unionByName(positions.withColumn("side", F.lit(0)), allowMissingColumns=True)
 
 
-def enrich_batch(trades: DataFrame, positions: DataFrame, current: DataFrame | None) -> DataFrame:
-    """Opportunities of one micro-batch, given the positions ``current`` before it."""
+def _seen_by_key(trades: DataFrame, positions: DataFrame, current: DataFrame | None, tasks: int) -> DataFrame:
+    """``trades`` with ``seen``, the position that each sees; one task takes all rows of a key."""
+    def shaped(rows: DataFrame, time: Column, known: bool) -> DataFrame:
+        return rows.select("key", time.alias("_time"), F.struct(*POSITION).alias("_pos"), F.lit(known).alias("_known"))
+
+    log = shaped(positions, F.unix_micros("ts"), False)
+    if current is not None:
+        log = log.unionByName(shaped(current, F.col("latest"), True))
+    visible = F.max("_time").over(Window.partitionBy("key").orderBy("_pos.seq"))
+    # Known positions have no time and so come before every trade.
+    log = log.select("key", F.when(~F.col("_known"), visible).alias("_at"), F.lit(0).alias("_side"), F.col("_pos.seq").alias("seq"), "_pos")
+    trades = trades.select("key", F.unix_micros("ts").alias("_at"), F.lit(1).alias("_side"), "seq", F.struct("symbol", "price", "buySell").alias("_trade"))
+    order = Window.partitionBy("key").orderBy("_at", "_side", "seq")
+    return (
+        log.unionByName(trades, allowMissingColumns=True).repartition(tasks, "key")
+        .withColumn("seen", F.max("_pos").over(order.rowsBetween(Window.unboundedPreceding, 0)))  # the greatest seq
+        .withColumn("_copy", F.lag(F.struct("_side", "seq")).over(order) == F.struct("_side", "seq"))
+        .filter((F.col("_side") == 1) & ~F.coalesce("_copy", F.lit(False)))
+        .select("key", "seq", "_trade.*", "seen")
+    )
+
+
+def _seen_by_time(trades: DataFrame, positions: DataFrame, current: DataFrame | None) -> DataFrame:
+    """The same for a few keys with many rows, which are cut by time."""
     history = tables.visible_times(positions.select("key", "ts", *POSITION)).withColumn("at", F.unix_micros("visible_at")).drop("ts", "visible_at")
     if current is not None:
-        before = current.select("key", F.col("seq").alias("_newest"), "latest")
+        before = F.broadcast(current.select("key", F.col("seq").alias("_newest"), "latest"))
         history = history.join(before, "key", "left").filter("_newest IS NULL OR seq > _newest").withColumn("at", F.greatest("at", "latest"))
-        known = current.join(trades.select("key").distinct(), "key", "left_semi").withColumn("at", F.lit(0).cast("long"))
+        known = current.withColumn("at", F.lit(0).cast("long"))
         history = history.select(*joins.HISTORY_COLUMNS).union(known.select(*joins.HISTORY_COLUMNS))
-    return joins.seen_opportunities(joins.seen_positions(trades, history.select(*joins.HISTORY_COLUMNS)))
+    return joins.seen_positions(trades, history.select(*joins.HISTORY_COLUMNS)).drop("ts")
+
+
+def enrich_batch(trades: DataFrame, positions: DataFrame, current: DataFrame | None, crowded: Sequence[str] = (), tasks: int = 1) -> DataFrame:
+    """Opportunities of one micro-batch, given the positions ``current`` before it.
+
+    ``crowded`` names the keys that one task cannot hold; the others are dealt out to ``tasks``.
+    """
+    if not crowded:
+        return joins.seen_opportunities(_seen_by_key(trades, positions, current, tasks))
+    many = F.col("key").isin(*crowded)
+
+    def only(those: Column) -> list[DataFrame | None]:
+        return [None if rows is None else rows.filter(those) for rows in (trades, positions, current)]
+
+    return joins.seen_opportunities(_seen_by_key(*only(~many), tasks).unionByName(_seen_by_time(*only(many))))
 
 
 def live_writer(stream: DataFrame, out: str, checkpoint: str, seed: DataFrame | None = None,
-                encode: Callable[[DataFrame], DataFrame] = lambda rows: rows, copies: bool = True) -> DataStreamWriter:
+                encode: Callable[[DataFrame], DataFrame] = lambda rows: rows, copies: bool = True, crowded: int = CROWDED) -> DataStreamWriter:
     """A writer of the opportunities of ``stream``, from ``arrivals``, to ``out/batch_id=<n>``.
 
     ``seed`` is a compacted position log, deletes included.  Its rows are known
     before the first trade and are taken in only when the table is new.  Copies
     of a trade, if there can be any, are told by key and ``seq``, however late
-    they come.
+    they come.  Keys with more than ``crowded`` rows in a micro-batch are spread
+    over several tasks.
     """
     spark = stream.sparkSession
     table = position_table(spark, checkpoint)
@@ -78,14 +119,16 @@ def live_writer(stream: DataFrame, out: str, checkpoint: str, seed: DataFrame |
     def enrich(batch: DataFrame, batch_id: int) -> None:
         # Stored first: the stream is then read once, and the joins see real sizes.
         arrived = f"{table.path}/arrived/{batch_id}"
-        batch.write.mode("overwrite").partitionBy("side").parquet(arrived)
+        batch.write.mode("overwrite").parquet(arrived)
         rows = spark.read.schema(ARRIVED).parquet(arrived)
         trades, positions = (rows.filter(F.col("side") == side) for side in (1, 0))
-        touched = {r.bucket for r in rows.select(table.bucket().alias("bucket")).distinct().collect()}  # at most all buckets
-        current = table.read(keep_deleted=True, before=batch_id, buckets=touched)
+        many = F.collect_list(F.when(F.col("count") > crowded, F.col("key"))).alias("many")
+        touched = rows.groupBy("key").count().groupBy(table.bucket().alias("bucket")).agg(many, F.sum("count").alias("rows")).collect()  # at most all buckets
+        current = table.read(keep_deleted=True, before=batch_id, buckets={r.bucket for r in touched})
         if copies:
             trades = SeenRecords(spark, checkpoint, ["key", "seq"]).unseen(trades, batch_id)
-        found = enrich_batch(trades.select("key", "seq", "ts", "symbol", "price", "buySell"), positions, current)
+        found = enrich_batch(trades.select("key", "seq", "ts", "symbol", "price", "buySell"), positions, current,
+                             [key for r in touched for key in r.many], 1 + sum(r.rows for r in touched) // TASK_ROWS)
         encode(found).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         table.merge(positions.select("key", *POSITION, F.unix_micros("ts").alias("latest")), batch_id)
         remove_folder(spark, arrived)

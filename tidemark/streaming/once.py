@@ -51,7 +51,10 @@ class SeenRecords:
             return rows
         first, last = self.spark.read.schema(ids.schema).parquet(f"{self.path}/batch_id={batch_id}").agg(F.min(offset), F.max(offset)).first()
         earlier = self.spark.read.schema(ids.schema).parquet(self.path).filter(F.col("batch_id") < batch_id)
-        return _matching(rows, earlier.filter(F.col(offset).isNull() | F.col(offset).between(first, last)), self.by, "left_anti")
+        # Stored, as they are few as a rule: the join then knows their size and need not shuffle the rows.
+        near = f"{self.path}/_near-{batch_id}"
+        earlier.filter(F.col(offset).isNull() | F.col(offset).between(first, last)).select(*self.by).write.mode("overwrite").parquet(near)
+        return _matching(rows, self.spark.read.schema(ids.schema).parquet(near), self.by, "left_anti")
 
 
 def once_writer(stream: DataFrame, out: str, checkpoint: str, by: Sequence[str] | None,
